@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import gold, silver
+from touchline.plans import gold, reports, silver
 from touchline.sources import tables
 
 
@@ -75,3 +75,71 @@ def comeback_matches(spark: SparkSession, base: str) -> DataFrame:
 def player_of_tournament(spark: SparkSession, base: str) -> DataFrame:
     """Twenty best outfield players by weighted score per game."""
     return gold.player_of_tournament(_silver_players(spark, base))
+
+
+# ----------------------------------------------------------------- reports
+
+def team_options(spark: SparkSession, base: str) -> DataFrame:
+    """Team filter choices: the teams of the points table."""
+    return reports.team_options(_silver_matches(spark, base))
+
+
+def round_options(spark: SparkSession, base: str) -> DataFrame:
+    """Round filter choices: distinct non-NULL rounds."""
+    return reports.round_options(tables.raw_matches(spark, base))
+
+
+def standings_report(spark: SparkSession, base: str, team: str | None = None) -> DataFrame:
+    """Labelled points table, optionally one team."""
+    return reports.standings_report(team_standings(spark, base), team=team)
+
+
+def scorer_report(spark: SparkSession, base: str, team: str | None = None, k: int = 10) -> DataFrame:
+    """First k golden boot rows with labels, team filter after the cut."""
+    return reports.scorer_report(golden_boot_race(spark, base), team=team, k=k)
+
+
+def efficiency_report(spark: SparkSession, base: str, team: str | None = None, k: int = 10) -> DataFrame:
+    """k teams with the best shot conversion, team filter after the cut."""
+    return reports.efficiency_report(most_efficient_teams(spark, base), team=team, k=k)
+
+
+def comeback_report(spark: SparkSession, base: str, team: str | None = None,
+                    round_name: str | None = None) -> DataFrame:
+    """Comeback matches newest first, optional winner and round filters."""
+    return reports.comeback_report(comeback_matches(spark, base), team=team, round_name=round_name)
+
+
+def player_report(spark: SparkSession, base: str, team: str | None = None, k: int = 10) -> DataFrame:
+    """First k rated players with labels, team filter after the cut."""
+    return reports.player_report(_silver_players(spark, base), team=team, k=k)
+
+
+def discipline_report(spark: SparkSession, base: str, team: str | None = None, k: int = 10) -> DataFrame:
+    """k teams with most yellow cards, team filter after the cut."""
+    return reports.discipline_report(discipline_table(spark, base), team=team, k=k)
+
+
+def scorer_series(spark: SparkSession, base: str, team: str | None = None, n: int = 5) -> DataFrame:
+    """Chart data of the scorer report."""
+    return reports.scorer_series(scorer_report(spark, base, team=team), n=n)
+
+
+def efficiency_series(spark: SparkSession, base: str, team: str | None = None, n: int = 8) -> DataFrame:
+    """Chart data of the efficiency report."""
+    return reports.efficiency_series(efficiency_report(spark, base, team=team), n=n)
+
+
+def discipline_series(spark: SparkSession, base: str, team: str | None = None, n: int = 8) -> DataFrame:
+    """Chart data of the discipline report."""
+    return reports.discipline_series(discipline_report(spark, base, team=team), n=n)
+
+
+def match_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Five rows of the silver team-match table."""
+    return reports.match_preview(_silver_matches(spark, base))
+
+
+def scorer_preview(spark: SparkSession, base: str) -> DataFrame:
+    """Five top scorers of the silver player table."""
+    return reports.scorer_preview(_silver_players(spark, base))
