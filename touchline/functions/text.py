@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.expressions import col
 
@@ -46,7 +47,7 @@ def parse_score(score: str | Column) -> Column:
     shoot = s.rlike(SHOOTOUT_SCORE)
 
     def num(pattern: str, idx: int, cond: Column) -> Column:
-        return F.when(cond, _group(s, pattern, idx).cast("bigint"))
+        return F.when(cond, _group(s, pattern, idx).try_cast("bigint"))
 
     home = F.coalesce(num(PLAIN_SCORE, 1, plain), num(SHOOTOUT_SCORE, 2, shoot))
     away = F.coalesce(num(PLAIN_SCORE, 2, plain), num(SHOOTOUT_SCORE, 3, shoot))
@@ -63,19 +64,19 @@ def parse_score(score: str | Column) -> Column:
 def attendance_number(text: str | Column) -> Column:
     """Crowd text such as "48,213" as bigint; NULL unless it is digits and commas."""
     digits = F.regexp_replace(col(text), ",", "")
-    return F.when(digits.rlike(r"^[0-9]+$"), digits.cast("decimal(38,0)").cast("bigint"))
+    return F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
 
 
 def age_years(text: str | Column) -> Column:
     """Whole years of a years-days age text; NULL for other text."""
     t = col(text)
-    return F.when(t.rlike(AGE_TEXT), _group(t, AGE_TEXT, 1).cast("int"))
+    return F.when(t.rlike(AGE_TEXT), _group(t, AGE_TEXT, 1).try_cast("int"))
 
 
 def calendar_date(text: str | Column) -> Column:
     """The date of a yyyy-MM-dd text, NULL if it is not a real calendar date."""
     t = col(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def kickoff_utc(date: str | Column, start_time: str | Column) -> Column:
@@ -110,7 +111,7 @@ def clean_header_text(name: str) -> str:
     return out
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_name(names: pd.Series) -> pd.Series:
     """Team-name key: Unicode NFC, trimmed of white space, case-folded."""
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().casefold())

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import gold, reports, silver
+from touchline.plans import competitions, gold, reports, silver
 from touchline.sources import tables
 
 
@@ -143,3 +143,95 @@ def match_preview(spark: SparkSession, base: str) -> DataFrame:
 def scorer_preview(spark: SparkSession, base: str) -> DataFrame:
     """Five top scorers of the silver player table."""
     return reports.scorer_preview(_silver_players(spark, base))
+
+
+# ------------------------------------------------- version-aware analytics
+
+def latest_match_versions(spark: SparkSession, base: str) -> DataFrame:
+    """One row per match_id: its latest delivery and how many distinct"""
+    return competitions.latest_match_versions(tables.raw_matches(spark, base))
+
+
+def standings_by_competition(spark: SparkSession, base: str) -> DataFrame:
+    """Points table per competition and team over played current versions."""
+    return competitions.standings_by_competition(tables.raw_matches(spark, base))
+
+
+def head_to_head(spark: SparkSession, base: str) -> DataFrame:
+    """Record of every unordered pair of teams that met in a played match."""
+    return competitions.head_to_head(tables.raw_matches(spark, base))
+
+
+def team_form_last5(spark: SparkSession, base: str) -> DataFrame:
+    """Each team's last ``n`` results as a W/D/L string, oldest first, with"""
+    return competitions.team_form_last5(tables.raw_matches(spark, base))
+
+
+def cumulative_points(spark: SparkSession, base: str) -> DataFrame:
+    """Points per team and match date with the running total up to that date."""
+    return competitions.cumulative_points(tables.raw_matches(spark, base))
+
+
+def attendance_by_venue(spark: SparkSession, base: str) -> DataFrame:
+    """Crowd figures per venue from the attendance text of current versions."""
+    return competitions.attendance_by_venue(tables.raw_matches(spark, base))
+
+
+def referee_discipline(spark: SparkSession, base: str) -> DataFrame:
+    """Cards and fouls per referee over played current versions."""
+    return competitions.referee_discipline(tables.raw_matches(spark, base))
+
+
+def team_match_stat_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Per-team totals and mean possession over home and away appearances."""
+    return competitions.team_match_stat_totals(tables.raw_matches(spark, base))
+
+
+def possession_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Results by band of own possession (56 falls in band 50)."""
+    return competitions.possession_bands(tables.raw_matches(spark, base))
+
+
+def formation_records(spark: SparkSession, base: str) -> DataFrame:
+    """Record of each formation a side lined up in."""
+    return competitions.formation_records(tables.raw_matches(spark, base))
+
+
+def manager_records(spark: SparkSession, base: str) -> DataFrame:
+    """Win, draw and loss record, points and teams managed per manager."""
+    return competitions.manager_records(tables.raw_matches(spark, base))
+
+
+def clean_sheets(spark: SparkSession, base: str) -> DataFrame:
+    """Matches without conceding per team."""
+    return competitions.clean_sheets(tables.raw_matches(spark, base))
+
+
+def biggest_wins(spark: SparkSession, base: str) -> DataFrame:
+    """The ``k`` widest winning margins, numbered 1..k."""
+    return competitions.biggest_wins(tables.raw_matches(spark, base))
+
+
+def goals_per_round(spark: SparkSession, base: str) -> DataFrame:
+    """Goals per match in each round."""
+    return competitions.goals_per_round(tables.raw_matches(spark, base))
+
+
+def home_advantage(spark: SparkSession, base: str) -> DataFrame:
+    """Share of home wins, draws and away wins per competition."""
+    return competitions.home_advantage(tables.raw_matches(spark, base))
+
+
+def competition_goal_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """Played matches and goals by year and round, with year subtotals"""
+    return competitions.competition_goal_rollup(tables.raw_matches(spark, base))
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """Matches whose first result landed more than ``max_hours`` after kick-off."""
+    return competitions.late_arrivals(tables.raw_matches(spark, base))
+
+
+def shootout_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Points table over current versions that keeps penalty shoot-outs as"""
+    return competitions.shootout_standings(tables.raw_matches(spark, base))
