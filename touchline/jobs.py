@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import competitions, gold, reports, silver
+from touchline.plans import checks, competitions, gold, players, reconcile, reports, silver
 from touchline.sources import tables
 
 
@@ -235,3 +235,102 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
 def shootout_standings(spark: SparkSession, base: str) -> DataFrame:
     """Points table over current versions that keeps penalty shoot-outs as"""
     return competitions.shootout_standings(tables.raw_matches(spark, base))
+
+
+# ------------------------------------------------------------------ checks
+
+MATCH_REQUIRED_COLUMNS = ("date", "round", "home_team", "away_team")
+
+
+def layer_row_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Row counts of the three bronze and two silver tables."""
+    m, t, p = tables.raw_matches(spark, base), tables.raw_teams(spark, base), tables.raw_players(spark, base)
+    return checks.layer_row_counts({
+        "bronze_matches": m, "bronze_teams": t, "bronze_players": p,
+        "silver_team_matches": silver.silver_team_matches(m), "silver_players": silver.silver_players(p)})
+
+
+def check_unique_match_id(spark: SparkSession, base: str) -> DataFrame:
+    """Match ids delivered in more than one row, with how often."""
+    return checks.check_unique(tables.raw_matches(spark, base), "match_id")
+
+
+def check_not_null(spark: SparkSession, base: str) -> DataFrame:
+    """Each delivered row and required match column holding NULL."""
+    return checks.check_not_null(tables.raw_matches(spark, base), MATCH_REQUIRED_COLUMNS,
+                                 ["match_id", "loaded_at"])
+
+
+def parse_score_text(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered score texts parsed into goals and shoot-out penalties."""
+    return checks.parse_score_text(tables.raw_matches(spark, base))
+
+
+def score_consistency_check(spark: SparkSession, base: str) -> DataFrame:
+    """Deliveries whose score text disagrees with the score columns."""
+    return checks.score_consistency_check(tables.raw_matches(spark, base))
+
+
+# ----------------------------------------------------------------- players
+
+def player_per90(spark: SparkSession, base: str) -> DataFrame:
+    """Goals and assists per ninety minutes, players with 270 minutes or more."""
+    return players.player_per90(tables.raw_players(spark, base))
+
+
+def club_contributions(spark: SparkSession, base: str) -> DataFrame:
+    """Goals and assists of players from each club."""
+    return players.club_contributions(tables.raw_players(spark, base))
+
+
+def squad_age_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Average, youngest and oldest age per team and competition."""
+    return players.squad_age_profile(tables.raw_players(spark, base))
+
+
+def position_goals(spark: SparkSession, base: str) -> DataFrame:
+    """Goals and shots per playing position."""
+    return players.position_goals(tables.raw_players(spark, base))
+
+
+def top3_scorers_per_team(spark: SparkSession, base: str) -> DataFrame:
+    """Three leading scorers of every team."""
+    return players.top3_scorers_per_team(tables.raw_players(spark, base))
+
+
+def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate distinct player names per team."""
+    return players.approx_distinct_players(tables.raw_players(spark, base))
+
+
+def duplicate_player_names(spark: SparkSession, base: str) -> DataFrame:
+    """Player names standing for more than one row in a team and competition."""
+    return players.duplicate_player_names(tables.raw_players(spark, base))
+
+
+def approx_goal_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate goal quantiles per played match and per player row."""
+    return players.approx_goal_quantiles(tables.raw_matches(spark, base), tables.raw_players(spark, base))
+
+
+# ---------------------------------------------------------- reconciliation
+
+def team_totals_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Team-file goals against goals in current match versions."""
+    return reconcile.team_totals_reconciliation(tables.raw_teams(spark, base), tables.raw_matches(spark, base))
+
+
+def player_team_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Team-file goals, assists and shots against the sums of its players."""
+    return reconcile.player_team_reconciliation(tables.raw_teams(spark, base), tables.raw_players(spark, base))
+
+
+def team_metrics_unpivot(spark: SparkSession, base: str) -> DataFrame:
+    """The wide team file as one row per team, competition and metric."""
+    return reconcile.team_metrics_unpivot(tables.raw_teams(spark, base))
+
+
+def team_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Team names spelled in more than one way across the tables."""
+    return reconcile.team_name_variants(tables.raw_matches(spark, base), tables.raw_players(spark, base),
+                                        tables.raw_teams(spark, base))
