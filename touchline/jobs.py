@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import checks, competitions, gold, players, reconcile, reports, silver
+from touchline.plans import checks, competitions, gold, pipeline, players, reconcile, reports, silver
+from touchline.session import fresh_work_dir
 from touchline.sources import tables
 
 
@@ -334,3 +335,27 @@ def team_name_variants(spark: SparkSession, base: str) -> DataFrame:
     """Team names spelled in more than one way across the tables."""
     return reconcile.team_name_variants(tables.raw_matches(spark, base), tables.raw_players(spark, base),
                                         tables.raw_teams(spark, base))
+
+
+# ------------------------------------------------------- writing pipelines
+
+def full_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Rebuild bronze, silver and gold from the raw tables into a new folder
+    of the shared work area; report each written table's row count.
+    """
+    return pipeline.full_refresh(spark, tables.raw_matches(spark, base), tables.raw_teams(spark, base),
+                                 tables.raw_players(spark, base), fresh_work_dir(spark, "full_refresh"))
+
+
+def quarantine_bad_matches(spark: SparkSession, base: str) -> DataFrame:
+    """Split deliveries into clean and quarantined tables; return the
+    quarantined rows with the first rule each breaks.
+    """
+    return pipeline.quarantine_load(spark, tables.raw_matches(spark, base),
+                                    fresh_work_dir(spark, "quarantine"))
+
+
+def match_upsert_merge(spark: SparkSession, base: str, days_per_commit: int = 1000) -> DataFrame:
+    """Upsert deliveries day by day into a current-matches table; return it."""
+    return pipeline.match_upsert_merge(spark, tables.raw_matches(spark, base),
+                                       fresh_work_dir(spark, "current_matches"), days_per_commit=days_per_commit)

@@ -137,6 +137,15 @@ def accepted_matches(matches: DataFrame, columns: Sequence[str] = MATCH_RECORD_C
 
 # ----------------------------------------------------------- reference SQL
 
+LAYER_ROW_COUNTS_SQL = """
+SELECT 'bronze_matches' AS table_name, COUNT(*) AS n_rows FROM raw_matches
+UNION ALL SELECT 'bronze_teams', COUNT(*) FROM raw_teams
+UNION ALL SELECT 'bronze_players', COUNT(*) FROM raw_players
+UNION ALL SELECT 'silver_team_matches',
+  (SELECT COUNT(*) FROM raw_matches WHERE home_score IS NOT NULL) + (SELECT COUNT(*) FROM raw_matches WHERE away_score IS NOT NULL)
+UNION ALL SELECT 'silver_players', COUNT(*) FROM raw_players WHERE goals IS NOT NULL
+"""
+
 CHECK_UNIQUE_MATCH_ID_SQL = """
 SELECT match_id, COUNT(*) AS n FROM raw_matches WHERE match_id IS NOT NULL GROUP BY match_id HAVING COUNT(*) > 1
 """

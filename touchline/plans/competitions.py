@@ -363,6 +363,11 @@ SELECT match_id, loaded_at, competition, date, round, home_team, away_team, scor
 FROM d QUALIFY ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1
 """
 
+CURRENT_MATCHES_SQL = f"""
+SELECT match_id, loaded_at, competition, date, round, home_team, away_team, home_score, away_score
+FROM ({_LATEST_SQL})
+"""
+
 STANDINGS_BY_COMPETITION_SQL = f"""
 SELECT competition, team, COUNT(*) AS matches_played,
        COUNT(*) FILTER (WHERE result = 'W') AS wins, COUNT(*) FILTER (WHERE result = 'D') AS draws,
