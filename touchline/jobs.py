@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import checks, competitions, gold, pipeline, players, reconcile, reports, silver
 from touchline.session import fresh_work_dir
-from touchline.sources import tables
+from touchline.sources import landed_csv, tables
 
 
 def _silver_matches(spark: SparkSession, base: str) -> DataFrame:
@@ -359,3 +359,15 @@ def match_upsert_merge(spark: SparkSession, base: str, days_per_commit: int = 10
     """Upsert deliveries day by day into a current-matches table; return it."""
     return pipeline.match_upsert_merge(spark, tables.raw_matches(spark, base),
                                        fresh_work_dir(spark, "current_matches"), days_per_commit=days_per_commit)
+
+
+def normalize_headers(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned header names of every delivered file, with collisions flagged."""
+    return landed_csv.normalize_headers(tables.landed_lines(spark, base))
+
+
+def csv_ingest_bronze(spark: SparkSession, base: str) -> DataFrame:
+    """Parse delivered CSV files into the typed bronze match table, setting
+    bad files and lines aside; return the bronze rows as stored.
+    """
+    return pipeline.landed_bronze_load(spark, tables.landed_lines(spark, base), fresh_work_dir(spark, "landed"))

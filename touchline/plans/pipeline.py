@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.plans import checks, gold, silver
+from touchline.sources import landed_csv
 from touchline.sources.catalog import LayerStore, new_run_id, path_exists
 
 BRONZE = ("bronze_matches", "bronze_teams", "bronze_players")
@@ -76,6 +77,21 @@ def quarantine_load(spark: SparkSession, matches: DataFrame, root: str) -> DataF
     return spark.read.parquet(written[1][1])
 
 
+def landed_bronze_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
+    """Parse delivered CSV lines and replace the bronze match table, the
+    rejected-file table (file and reason) and the rejected-line table (file,
+    line and reason) under ``root`` together; return bronze as stored.
+    """
+    store = LayerStore(spark, root)
+    run_id = new_run_id()
+    rows, bad_files, bad_lines = landed_csv.ingest_landed_matches(lines)
+    written = [("bronze_matches", *store.write("bronze_matches", rows, run_id)),
+               ("rejected_files", *store.write("rejected_files", bad_files, run_id)),
+               ("rejected_lines", *store.write("rejected_lines", bad_lines, run_id))]
+    store.commit(run_id, written)
+    return spark.read.parquet(written[0][1])
+
+
 # ------------------------------------------------------------ upsert merge
 
 CURRENT_COLUMNS = ("competition", "date", "round", "home_team", "away_team", "home_score", "away_score")
