@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans import checks, competitions, gold, pipeline, players, reconcile, reports, silver
 from touchline.session import fresh_work_dir
+from touchline.streaming import matches as streams
 from touchline.sources import landed_csv, tables
 
 
@@ -371,3 +372,23 @@ def csv_ingest_bronze(spark: SparkSession, base: str) -> DataFrame:
     bad files and lines aside; return the bronze rows as stored.
     """
     return pipeline.landed_bronze_load(spark, tables.landed_lines(spark, base), fresh_work_dir(spark, "landed"))
+
+
+# --------------------------------------------------------------- streaming
+
+def streaming_match_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Stream deliveries into validated bronze and quarantine tables; return bronze."""
+    return streams.streaming_match_ingest(spark, tables.table_path(base, tables.RAW_MATCHES),
+                                          fresh_work_dir(spark, "stream_ingest"))
+
+
+def streaming_standings(spark: SparkSession, base: str) -> DataFrame:
+    """Keep a points table over current match versions from the delivery stream."""
+    return streams.streaming_standings(spark, tables.table_path(base, tables.RAW_MATCHES),
+                                       fresh_work_dir(spark, "stream_standings"))
+
+
+def daily_goals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Keep goals and played matches per match day from the delivery stream."""
+    return streams.daily_goals_stream(spark, tables.table_path(base, tables.RAW_MATCHES),
+                                      fresh_work_dir(spark, "stream_daily_goals"))

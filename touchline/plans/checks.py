@@ -193,6 +193,35 @@ SELECT match_id, loaded_at, score, home_score, away_score, issue FROM (
 ) WHERE issue IS NOT NULL
 """
 
+_VALIDATED_SQL = """
+WITH d AS (
+  SELECT DISTINCT match_id, loaded_at, competition, date, round, home_team, away_team, score, home_score, away_score
+  FROM raw_matches
+), e AS (
+  SELECT *, CAST(CAST(home_score AS BIGINT) AS VARCHAR) || '–' || CAST(CAST(away_score AS BIGINT) AS VARCHAR) AS x
+  FROM d
+)
+SELECT *, CASE
+    WHEN home_team IS NULL OR away_team IS NULL THEN 'missing_team'
+    WHEN home_team = away_team THEN 'same_team'
+    WHEN date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         OR TRY_STRPTIME(date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+    WHEN (home_score IS NULL) <> (away_score IS NULL) THEN 'one_score'
+    WHEN home_score < 0 OR away_score < 0 OR home_score <> FLOOR(home_score) OR away_score <> FLOOR(away_score)
+         THEN 'bad_score'
+    WHEN home_score IS NOT NULL AND away_score IS NOT NULL
+         AND NOT COALESCE(score = x OR (regexp_full_match(score, '\\([0-9]+\\).*\\([0-9]+\\)')
+                                        AND regexp_extract(score, '^\\([0-9]+\\)(.*)\\([0-9]+\\)$', 1) = x), FALSE)
+         THEN 'score_text'
+  END AS reason
+FROM e
+"""
+
+ACCEPTED_MATCHES_SQL = f"""
+SELECT match_id, loaded_at, competition, date, round, home_team, away_team, home_score, away_score
+FROM ({_VALIDATED_SQL}) WHERE reason IS NULL
+"""
+
 QUARANTINE_BAD_MATCHES_SQL = """
 WITH d AS (
   SELECT DISTINCT match_id, loaded_at, date, home_team, away_team, score, home_score, away_score FROM raw_matches

@@ -368,6 +368,25 @@ SELECT match_id, loaded_at, competition, date, round, home_team, away_team, home
 FROM ({_LATEST_SQL})
 """
 
+CURRENT_STANDINGS_SQL = f"""
+SELECT team, COUNT(*) AS matches_played,
+       COUNT(*) FILTER (WHERE result = 'W') AS wins, COUNT(*) FILTER (WHERE result = 'D') AS draws,
+       COUNT(*) FILTER (WHERE result = 'L') AS losses, CAST(SUM(pts) AS BIGINT) AS points,
+       CAST(SUM(gf) AS BIGINT) AS goals_scored, CAST(SUM(ga) AS BIGINT) AS goals_conceded,
+       CAST(SUM(gf) - SUM(ga) AS BIGINT) AS goal_difference
+FROM ({_RESULT_SQL}) GROUP BY team
+"""
+
+DAILY_GOALS_SQL = f"""
+SELECT date, COUNT(*) AS matches, CAST(SUM(home_score + away_score) AS BIGINT) AS goals,
+       COUNT(*) FILTER (WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                          AND TRY_STRPTIME(date || ' ' || COALESCE(start_time, '00:00'), '%Y-%m-%d %H:%M') IS NOT NULL
+                          AND epoch_us(CAST(loaded_at AS TIMESTAMP))
+                              - epoch_us(TRY_STRPTIME(date || ' ' || COALESCE(start_time, '00:00'), '%Y-%m-%d %H:%M'))
+                              > 168 * 3600000000) AS late_matches
+FROM ({_PLAYED_SQL}) GROUP BY date
+"""
+
 STANDINGS_BY_COMPETITION_SQL = f"""
 SELECT competition, team, COUNT(*) AS matches_played,
        COUNT(*) FILTER (WHERE result = 'W') AS wins, COUNT(*) FILTER (WHERE result = 'D') AS draws,
