@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import checks, competitions, gold, pipeline, players, reconcile, reports, silver
+from touchline.plans import checks, competitions, gold, models, pipeline, players, ratings, reconcile, reports, silver
 from touchline.session import fresh_work_dir
 from touchline.streaming import matches as streams
 from touchline.sources import landed_csv, tables
@@ -392,3 +392,25 @@ def daily_goals_stream(spark: SparkSession, base: str) -> DataFrame:
     """Keep goals and played matches per match day from the delivery stream."""
     return streams.daily_goals_stream(spark, tables.table_path(base, tables.RAW_MATCHES),
                                       fresh_work_dir(spark, "stream_daily_goals"))
+
+
+# ------------------------------------------------------ ratings and models
+
+def pagerank_teams(spark: SparkSession, base: str) -> DataFrame:
+    """PageRank of teams over the loser-to-winner graph of played matches."""
+    return ratings.pagerank_teams(spark, tables.raw_matches(spark, base))
+
+
+def team_strength_model(spark: SparkSession, base: str) -> DataFrame:
+    """Attack and defence strength per team from a multiplicative goals model."""
+    return ratings.team_strength_model(spark, tables.raw_matches(spark, base))
+
+
+def match_outcome_model(spark: SparkSession, base: str) -> DataFrame:
+    """Home win, draw and away win probabilities from both teams' earlier form."""
+    return models.match_outcome_model(tables.raw_matches(spark, base))
+
+
+def player_role_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Playing roles of players from k-means on per-ninety rates."""
+    return models.player_role_clusters(tables.raw_players(spark, base))
