@@ -12,6 +12,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import types as T
 
+from touchline.operators.ranking import presented
 from touchline.plans import gold, reports, silver
 
 MATCH_SCHEMA = T.StructType([
@@ -77,7 +78,7 @@ def test_silver_team_matches_keeps_each_scored_side(matches):
 
 
 def test_team_standings_golden(matches):
-    got = [tuple(r) for r in gold.team_standings(silver.silver_team_matches(matches)).collect()]
+    got = [tuple(r) for r in presented(gold.team_standings(silver.silver_team_matches(matches)), gold.STANDINGS_ORDER).collect()]
     assert got == [
         ("Avon", 3, 2, 1, 0, 7, 3, 0, 3),
         ("Brae", 3, 1, 1, 1, 4, 3, 3, 0),
@@ -88,7 +89,7 @@ def test_team_standings_golden(matches):
 
 
 def test_comeback_matches_golden(matches):
-    got = [tuple(r) for r in gold.comeback_matches(matches).collect()]
+    got = [tuple(r) for r in presented(gold.comeback_matches(matches), gold.COMEBACK_ORDER).collect()]
     assert got == [("2030-06-02", "Group", "Dun–Esk", "Côte d'Or", 3, 1),
                    ("2030-06-03", "Group", "Brae", "Dun–Esk", 2, 1)]
 
@@ -114,7 +115,7 @@ def test_top_scorers_golden(players):
 
 
 def test_top_attackers_golden(players):
-    got = [tuple(r) for r in gold.top_attackers(players).collect()]
+    got = [tuple(r) for r in presented(gold.top_attackers(players), gold.ATTACKERS_ORDER).collect()]
     assert got == [
         ("Brae", 5, 1, 16, 5, 31.3, 31.3),
         ("Avon", 3, 1, 10, 6, 30.0, 60.0),
@@ -125,7 +126,7 @@ def test_top_attackers_golden(players):
 
 
 def test_most_efficient_teams_golden(players):
-    got = [tuple(r) for r in gold.most_efficient_teams(players).collect()]
+    got = [tuple(r) for r in presented(gold.most_efficient_teams(players), gold.EFFICIENCY_ORDER).collect()]
     assert got == [
         ("Dun–Esk", 3, 6, 0, 50.0, 0.0, None),
         ("Brae", 5, 16, 5, 31.3, 31.3, 100.0),
@@ -134,7 +135,7 @@ def test_most_efficient_teams_golden(players):
 
 
 def test_discipline_table_golden(players):
-    got = [tuple(r) for r in gold.discipline_table(players).collect()]
+    got = [tuple(r) for r in presented(gold.discipline_table(players), gold.DISCIPLINE_ORDER).collect()]
     assert got == [
         ("Avon", 4, 1, 3, 1.0, 3),
         ("Brae", 1, 0, 9, 2.3, 4),

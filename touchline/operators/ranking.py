@@ -22,6 +22,11 @@ def sort_columns(keys: Sequence[SortKey | str]) -> list[Column]:
     return out
 
 
+def presented(df: DataFrame, keys: Sequence[SortKey | str]) -> DataFrame:
+    """Rows in presentation order (a distributed range-partitioned sort)."""
+    return df.orderBy(*sort_columns(keys))
+
+
 def top_k(df: DataFrame, keys: Sequence[SortKey | str], k: int) -> DataFrame:
     """The first ``k`` rows in ``keys`` order.
 

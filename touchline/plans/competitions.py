@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.expressions import safe_divide
 from touchline.functions.text import attendance_number, calendar_date, kickoff_utc, parse_score
-from touchline.operators.ranking import sort_columns, top_k_numbered, top_per_group
+from touchline.operators.ranking import top_k_numbered, top_per_group
 from touchline.operators.sides import side_rows
 from touchline.operators.standings import points_table
 from touchline.operators.versions import latest_versions, played, played_latest
@@ -50,8 +50,7 @@ def latest_match_versions(matches: DataFrame) -> DataFrame:
 def standings_by_competition(matches: DataFrame) -> DataFrame:
     """Points table per competition and team over played current versions."""
     sides = side_rows(played_latest(matches), keep=["competition"])
-    return points_table(sides, ["competition", "team"]).orderBy(
-        *sort_columns(["competition", ("points", True), ("goal_difference", True), "team"]))
+    return points_table(sides, ["competition", "team"])
 
 
 def head_to_head(matches: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import pct, round_half_up, safe_divide, weighted_score
-from touchline.operators.ranking import sort_columns, top_k, top_k_numbered
+from touchline.operators.ranking import top_k, top_k_numbered
 from touchline.operators.standings import points_table
 
 
@@ -30,11 +30,12 @@ def team_standings(team_matches: DataFrame, win: int = 3, draw: int = 1) -> Data
     """Points table per team over every silver team-match row.
 
     All rounds count together, knockout wins too; a NULL team is one row.
-    Presented by points, then goal difference, descending, then team.
+    The rows are a set; reports present them in ``STANDINGS_ORDER`` (points,
+    then goal difference, descending, then team), so the model itself pays
+    for no global sort.
     """
-    table = points_table(team_matches, ["team"], scored="goals_scored", conceded="goals_conceded",
-                         win=win, draw=draw)
-    return table.orderBy(*sort_columns(STANDINGS_ORDER))
+    return points_table(team_matches, ["team"], scored="goals_scored", conceded="goals_conceded",
+                        win=win, draw=draw)
 
 
 TEAM_STANDINGS_SQL = """
@@ -142,28 +143,33 @@ def _team_shooting_totals(players: DataFrame) -> DataFrame:
                  F.sum("shots_on_target").cast("bigint").alias("total_shots_on_target")))
 
 
+ATTACKERS_ORDER = [("total_goals", True), ("team", False)]
+EFFICIENCY_ORDER = [("shot_conversion_pct", True), ("team", False)]
+DISCIPLINE_ORDER = [("yellow_cards", True), ("team", False)]
+COMEBACK_ORDER = [("date", False), ("comeback_team", False), ("losing_team", False)]
+
+
 def top_attackers(players: DataFrame) -> DataFrame:
     """Outfield attacking totals per team with conversion and accuracy rates
-    taken from the totals. Presented by total goals, then team.
+    taken from the totals. Presentation order: ``ATTACKERS_ORDER``.
     """
     t = _team_shooting_totals(players)
-    return (t.select("team", "total_goals", "total_assists", "total_shots", "total_shots_on_target",
-                     pct("total_goals", "total_shots").alias("conversion_rate_pct"),
-                     pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"))
-            .orderBy(*sort_columns([("total_goals", True), ("team", False)])))
+    return t.select("team", "total_goals", "total_assists", "total_shots", "total_shots_on_target",
+                    pct("total_goals", "total_shots").alias("conversion_rate_pct"),
+                    pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"))
 
 
 def most_efficient_teams(players: DataFrame, shots_above: int = 5) -> DataFrame:
-    """Shot conversion per team with more than ``shots_above`` outfield shots,
-    presented by the rounded conversion rate, then team.
+    """Shot conversion per team with more than ``shots_above`` outfield shots.
+    Presentation order: ``EFFICIENCY_ORDER`` (the rounded conversion rate,
+    then team).
     """
     t = _team_shooting_totals(players).where(F.col("total_shots") > shots_above)
-    return (t.select("team", "total_goals", "total_shots",
-                     F.col("total_shots_on_target").alias("shots_on_target"),
-                     pct("total_goals", "total_shots").alias("shot_conversion_pct"),
-                     pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"),
-                     pct("total_goals", "total_shots_on_target").alias("goals_per_shot_on_target_pct"))
-            .orderBy(*sort_columns([("shot_conversion_pct", True), ("team", False)])))
+    return t.select("team", "total_goals", "total_shots",
+                    F.col("total_shots_on_target").alias("shots_on_target"),
+                    pct("total_goals", "total_shots").alias("shot_conversion_pct"),
+                    pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"),
+                    pct("total_goals", "total_shots_on_target").alias("goals_per_shot_on_target_pct"))
 
 
 _TEAM_TOTALS_SQL = """
@@ -194,7 +200,7 @@ FROM ({_TEAM_TOTALS_SQL}) WHERE s > 5
 
 def discipline_table(players: DataFrame) -> DataFrame:
     """Cards, fouls, mean fouls per player row and distinct players per team,
-    goalkeepers included. Presented by yellow cards, then team.
+    goalkeepers included. Presentation order: ``DISCIPLINE_ORDER``.
 
     The distinct player count is computed in two partial aggregations, first
     per (team, player) and then per team, so a team holding a large share of
@@ -209,10 +215,9 @@ def discipline_table(players: DataFrame) -> DataFrame:
                      F.sum("f").cast("bigint").alias("total_fouls"),
                      F.sum("nf").alias("_nf"),
                      F.count("player").alias("players_used")))
-    return (per_team.select("team", "yellow_cards", "red_cards", "total_fouls",
-                            round_half_up(safe_divide("total_fouls", "_nf"), 1).alias("avg_fouls_per_player"),
-                            "players_used")
-            .orderBy(*sort_columns([("yellow_cards", True), ("team", False)])))
+    return per_team.select("team", "yellow_cards", "red_cards", "total_fouls",
+                           round_half_up(safe_divide("total_fouls", "_nf"), 1).alias("avg_fouls_per_player"),
+                           "players_used")
 
 
 DISCIPLINE_TABLE_SQL = """
@@ -226,12 +231,13 @@ FROM raw_players WHERE goals IS NOT NULL GROUP BY team
 # --------------------------------------------------------------- comebacks
 
 
-def comeback_matches(matches: DataFrame, newest_first: bool = False) -> DataFrame:
+def comeback_matches(matches: DataFrame) -> DataFrame:
     """Won matches in which the losing side still scored.
 
     Every delivered row counts. The data has no goal times, so 'comeback'
     means only that the loser scored, not that the winner trailed.
-    Presented by date (ascending unless ``newest_first``), then both teams.
+    Presentation order: ``COMEBACK_ORDER`` (date, then both teams); the
+    comeback report shows the newest first.
     """
     h, a = F.col("home_score"), F.col("away_score")
     home_won = h > a
@@ -241,7 +247,7 @@ def comeback_matches(matches: DataFrame, newest_first: bool = False) -> DataFram
                     F.when(home_won, F.col("away_team")).otherwise(F.col("home_team")).alias("losing_team"),
                     F.greatest(h, a).cast("bigint").alias("winner_goals"),
                     F.least(h, a).cast("bigint").alias("loser_goals")))
-    return rows.orderBy(*sort_columns([("date", newest_first), ("comeback_team", False), ("losing_team", False)]))
+    return rows
 
 
 COMEBACK_MATCHES_SQL = """

@@ -35,29 +35,27 @@ def full_refresh(spark: SparkSession, matches: DataFrame, teams: DataFrame, play
     """
     store = LayerStore(spark, root)
     run_id = new_run_id()
-    written: list[tuple[str, str, int]] = []
-
-    def put(name: str, df: DataFrame) -> DataFrame:
-        path, n = store.write(name, df, run_id)
-        written.append((name, path, n))
-        return spark.read.parquet(path)
-
-    bm = put("bronze_matches", matches)
-    put("bronze_teams", teams)
-    bp = put("bronze_players", players)
-    stm = put("silver_team_matches", silver.silver_team_matches(bm))
-    sp = put("silver_players", silver.silver_players(bp))
-    put("team_standings", gold.team_standings(stm))
-    put("golden_boot_race", gold.golden_boot_race(sp))
-    put("top_scorers", gold.top_scorers(sp))
-    put("top_attackers", gold.top_attackers(sp))
-    put("most_efficient_teams", gold.most_efficient_teams(sp))
-    put("discipline_table", gold.discipline_table(sp))
-    put("comeback_matches", gold.comeback_matches(bm))
-    put("player_of_tournament", gold.player_of_tournament(sp))
-    store.commit(run_id, written)
+    written: dict[str, tuple[str, int]] = {}
+
+    def layer(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        # Tables of one layer are independent: write them as concurrent jobs.
+        done = store.write_all(tables, run_id)
+        written.update(done)
+        return {name: spark.read.parquet(path) for name, (path, _) in done.items()}
+
+    bronze = layer({"bronze_matches": matches, "bronze_teams": teams, "bronze_players": players})
+    bm, bp = bronze["bronze_matches"], bronze["bronze_players"]
+    silver_tables = layer({"silver_team_matches": silver.silver_team_matches(bm),
+                           "silver_players": silver.silver_players(bp)})
+    stm, sp = silver_tables["silver_team_matches"], silver_tables["silver_players"]
+    layer({"team_standings": gold.team_standings(stm), "golden_boot_race": gold.golden_boot_race(sp),
+           "top_scorers": gold.top_scorers(sp), "top_attackers": gold.top_attackers(sp),
+           "most_efficient_teams": gold.most_efficient_teams(sp), "discipline_table": gold.discipline_table(sp),
+           "comeback_matches": gold.comeback_matches(bm), "player_of_tournament": gold.player_of_tournament(sp)})
+    entries = [(name, *written[name]) for name in REFRESH_TABLES]
+    store.commit(run_id, entries)
     store.register_views(REFRESH_TABLES)
-    return spark.createDataFrame([(name, n) for name, _, n in written], COUNT_SCHEMA)
+    return spark.createDataFrame([(name, n) for name, _, n in entries], COUNT_SCHEMA)
 
 
 def quarantine_load(spark: SparkSession, matches: DataFrame, root: str) -> DataFrame:
@@ -71,10 +69,9 @@ def quarantine_load(spark: SparkSession, matches: DataFrame, root: str) -> DataF
     clean = (validated.where(F.col("reason").isNull())
              .select("match_id", "loaded_at", *checks.MATCH_RECORD_COLUMNS))
     bad = validated.where(F.col("reason").isNotNull()).select("match_id", "loaded_at", "reason")
-    written = [("clean_matches", *store.write("clean_matches", clean, run_id)),
-               ("quarantined_matches", *store.write("quarantined_matches", bad, run_id))]
-    store.commit(run_id, written)
-    return spark.read.parquet(written[1][1])
+    done = store.write_all({"clean_matches": clean, "quarantined_matches": bad}, run_id)
+    store.commit(run_id, [(name, *done[name]) for name in ("clean_matches", "quarantined_matches")])
+    return spark.read.parquet(done["quarantined_matches"][0])
 
 
 def landed_bronze_load(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
@@ -85,11 +82,10 @@ def landed_bronze_load(spark: SparkSession, lines: DataFrame, root: str) -> Data
     store = LayerStore(spark, root)
     run_id = new_run_id()
     rows, bad_files, bad_lines = landed_csv.ingest_landed_matches(lines)
-    written = [("bronze_matches", *store.write("bronze_matches", rows, run_id)),
-               ("rejected_files", *store.write("rejected_files", bad_files, run_id)),
-               ("rejected_lines", *store.write("rejected_lines", bad_lines, run_id))]
-    store.commit(run_id, written)
-    return spark.read.parquet(written[0][1])
+    names = ("bronze_matches", "rejected_files", "rejected_lines")
+    done = store.write_all(dict(zip(names, (rows, bad_files, bad_lines))), run_id)
+    store.commit(run_id, [(name, *done[name]) for name in names])
+    return spark.read.parquet(done["bronze_matches"][0])
 
 
 # ------------------------------------------------------------ upsert merge

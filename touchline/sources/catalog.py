@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def new_run_id() -> str:
     """A run id that sorts by start time."""
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
@@ -49,6 +57,12 @@ class LayerStore:
     def table_dir(self, name: str, run_id: str) -> str:
         return f"{self.root}/tables/{name}/run={run_id}"
 
+    def write_all(self, tables: dict[str, DataFrame], run_id: str) -> dict[str, tuple[str, int]]:
+        """Write independent tables of a run as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, name, df, run_id) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def write(self, name: str, df: DataFrame, run_id: str) -> tuple[str, int]:
         """Write one table of a run; return its path and row count.
 
