@@ -19,6 +19,7 @@ from touchline.functions.text import calendar_date
 from touchline.operators.sides import side_rows
 from touchline.operators.versions import played_latest
 from touchline.plans.players import distinct_player_rows
+from touchline.session import ensure_checkpoint_dir
 
 OUTCOMES = ("home_win", "draw", "away_win")
 FORM_FEATURES = ("prior_matches", "prior_ppg", "prior_gd_pg", "prior_gf_pg")
@@ -77,8 +78,10 @@ def match_outcome_model(matches: DataFrame, test_share: float = 0.2) -> DataFram
     every match. Output: match_id, date, teams, the three probabilities, the
     predicted and actual outcome, and whether the match was held out.
     """
-    data = match_features(matches)
-    days = data.withColumn("day_num", F.unix_date("day").cast("double"))
+    ensure_checkpoint_dir(matches.sparkSession)
+    # The features feed a quantile pass, the scaler fit, the optimiser's passes
+    # and scoring; checkpointing them once keeps those passes off the raw scan.
+    days = match_features(matches).withColumn("day_num", F.unix_date("day").cast("double")).checkpoint(eager=True)
     cut = days.approxQuantile("day_num", [1.0 - test_share], 0.0001)[0]
     days = days.withColumn("held_out", F.col("day_num") > F.lit(cut))
     cols = [f"{p}_{c}" for p in ("home", "away") for c in FORM_FEATURES]
@@ -119,7 +122,8 @@ def player_role_clusters(players: DataFrame, k: int = 4, seed: int = 11) -> Data
     per-ninety rates. Each cluster is named after the rate its centre
     stands out on most (in standard deviations).
     """
-    rates = player_rates(players)
+    ensure_checkpoint_dir(players.sparkSession)
+    rates = player_rates(players).checkpoint(eager=True)
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(ROLE_FEATURES), outputCol="raw_features"),
                             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])
