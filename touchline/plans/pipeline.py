@@ -125,7 +125,7 @@ class CurrentMatches:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.log_path = f"{self.root}/_log"
+        self.log_path = f"{self.root}/log"
 
     def _log(self) -> DataFrame:
         return self.spark.read.schema(MERGE_LOG_SCHEMA).parquet(self.log_path)

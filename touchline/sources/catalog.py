@@ -2,7 +2,7 @@
 
 Each run writes its tables as Parquet into folders of its own
 (``<root>/tables/<name>/run=<run_id>``). Nothing is visible until the run
-commits: one small append to ``<root>/_manifest`` lists every table of the
+commits: one small append to ``<root>/manifest`` lists every table of the
 run. Readers take, per name, the path of the newest committed run, so a run
 that fails part-way leaves the previous tables current and whole. Old runs'
 folders are left in place for the operator's retention policy.
@@ -52,7 +52,7 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.manifest_path = f"{self.root}/_manifest"
+        self.manifest_path = f"{self.root}/manifest"
 
     def table_dir(self, name: str, run_id: str) -> str:
         return f"{self.root}/tables/{name}/run={run_id}"
