@@ -7,8 +7,10 @@ exact repeat. The current version of a match is its row with the greatest
 
 The pick is an aggregate, ``max(struct(loaded_at, ...))`` per match_id, not a
 window: Spark combines it map-side before the shuffle, so even a match_id
-delivered millions of times moves one row per map task, and no partition
-has to be sorted.
+delivered millions of times moves one row per map task. Because the struct
+holds text, Spark runs it as a sort-based aggregate; that costs a sort per
+task but keeps the map-side reduction, which a max(loaded_at) followed by a
+join back to the rows would give up for the hottest match.
 """
 
 from __future__ import annotations
@@ -34,13 +36,12 @@ def latest_versions(matches: DataFrame, columns: Sequence[str] = CORE_MATCH_COLU
     if not with_version_count:
         return (matches.groupBy("match_id").agg(latest)
                 .select("match_id", "_v.*"))
-    # Collapse copies first so the count of versions is a plain count; both
-    # steps combine map-side.
-    per_version = (matches.groupBy("match_id", "loaded_at")
-                   .agg(F.max(F.struct(*cols)).alias("_r")))
+    # Collapse copies first (a key-only hash aggregate) so the count of
+    # versions is a plain count; both steps combine map-side.
+    per_version = matches.select("match_id", "loaded_at", *cols).dropDuplicates()
     return (per_version.groupBy("match_id")
-            .agg(F.max(F.struct("loaded_at", "_r")).alias("_v"), F.count("*").alias("n_versions"))
-            .select("match_id", "_v.loaded_at", "_v._r.*", "n_versions"))
+            .agg(F.max(F.struct("loaded_at", *cols)).alias("_v"), F.count(F.lit(1)).alias("n_versions"))
+            .select("match_id", "_v.*", "n_versions"))
 
 
 def played(matches: DataFrame) -> DataFrame:
@@ -55,8 +56,11 @@ def played_latest(matches: DataFrame, columns: Sequence[str] = CORE_MATCH_COLUMN
 
 
 def distinct_deliveries(matches: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per (match_id, loaded_at) delivery, collapsing exact repeats."""
+    """One row per (match_id, loaded_at) delivery, collapsing exact repeats.
+
+    Rows equal in (match_id, loaded_at) are copies, so a key-only distinct
+    over the chosen columns is enough; it runs as a hash aggregate with no
+    buffers, combined map-side.
+    """
     cols = [c for c in columns if c not in ("match_id", "loaded_at")]
-    return (matches.groupBy("match_id", "loaded_at")
-            .agg(F.max(F.struct(*cols)).alias("_r"))
-            .select("match_id", "loaded_at", "_r.*"))
+    return matches.select("match_id", "loaded_at", *cols).dropDuplicates()

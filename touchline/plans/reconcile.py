@@ -20,11 +20,10 @@ MIRROR_SUFFIX = "_against"
 
 def team_file_rows(teams: DataFrame, columns: list[str]) -> DataFrame:
     """One row per (competition, team) of the team file; rows equal in those
-    two columns are copies, so any of them stands for the group.
+    two columns are copies, so each column's value is the group's value. On
+    numeric columns the per-column max is a hash aggregate combined map-side.
     """
-    return (teams.groupBy("competition", "team")
-            .agg(F.max(F.struct(*columns)).alias("_r"))
-            .select("competition", "team", "_r.*"))
+    return teams.groupBy("competition", "team").agg(*[F.max(c).alias(c) for c in columns])
 
 
 def team_totals_reconciliation(teams: DataFrame, matches: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def team_metrics_unpivot(teams: DataFrame) -> DataFrame:
     and against the team as doubles (NULL kept).
     """
     metrics = mirrored_metrics(teams.columns)
-    rows = team_file_rows(teams, [c for c in teams.columns if c not in ("competition", "team")])
+    rows = team_file_rows(teams, [c for m in metrics for c in (m, f"{m}{MIRROR_SUFFIX}")])
     pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value_for"),
                                F.col(f"{m}{MIRROR_SUFFIX}").cast("double").alias("value_against"))
                       for m in metrics])
