@@ -18,7 +18,7 @@ from touchline.functions.text import attendance_number, calendar_date, kickoff_u
 from touchline.operators.ranking import top_k_numbered, top_per_group
 from touchline.operators.sides import side_rows
 from touchline.operators.standings import points_table
-from touchline.operators.versions import latest_versions, played, played_latest
+from touchline.operators.versions import latest_versions, played_latest
 
 
 def _sum_or_null(c) -> F.Column:
