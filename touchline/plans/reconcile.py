@@ -61,9 +61,14 @@ def player_team_reconciliation(teams: DataFrame, players: DataFrame) -> DataFram
 
 
 def mirrored_metrics(columns: list[str]) -> list[str]:
-    """Metric columns that have an ``_against`` mirror, in file order."""
+    """Metric columns that have an ``_against`` mirror, in file order.
+
+    A metric may itself end in ``_against`` (``on_goals_against`` is
+    mirrored by ``on_goals_against_against``), so the rule is only that the
+    mirror exists.
+    """
     present = set(columns)
-    return [c for c in columns if not c.endswith(MIRROR_SUFFIX) and f"{c}{MIRROR_SUFFIX}" in present]
+    return [c for c in columns if f"{c}{MIRROR_SUFFIX}" in present]
 
 
 def team_metrics_unpivot(teams: DataFrame) -> DataFrame:
