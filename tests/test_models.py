@@ -38,6 +38,15 @@ def test_approx_goal_quantiles_rank_error(spark, mid_dir):
         lo, hi = np.searchsorted(goals, v, "left"), np.searchsorted(goals, v, "right")
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
     assert {m for m, _ in got} == {"match_goals", "player_goals"}
+    matches = np.sort(con.execute(f"""
+        SELECT home_score + away_score AS g FROM '{os.path.join(mid_dir, "raw_matches.parquet")}'
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1
+                AND home_score IS NOT NULL AND away_score IS NOT NULL""").fetchnumpy()["g"])
+    n = len(matches)
+    for q in players.QUANTILES:
+        v = got[("match_goals", q)]
+        lo, hi = np.searchsorted(matches, v, "left"), np.searchsorted(matches, v, "right")
+        assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
 def test_pagerank_matches_dense_solve(spark, small_dir):

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 from conftest import assert_same_rows, duck, rows_of_spark
+from touchline import jobs
 from touchline.plans import checks, competitions, pipeline
 from touchline.sources import tables
 from touchline.sources.catalog import LayerStore
@@ -25,6 +26,9 @@ def test_full_refresh_is_repeatable(spark, small_dir):
     counts = dict(first)
     assert counts["bronze_matches"] == m.count()
     assert counts["golden_boot_race"] == 15
+    # Every count equals the row count of the same job run straight from the raw tables.
+    for name in pipeline.SILVER + pipeline.GOLD:
+        assert counts[name] == getattr(jobs, name)(spark, small_dir).count(), name
     # Views are registered under their names.
     assert spark.table("player_of_tournament").count() == counts["player_of_tournament"]
 

@@ -48,3 +48,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_no_python_in_plan(spark, small_dir, name):
     p = plan(getattr(jobs, name)(spark, small_dir))
     assert "EvalPython" not in p and "PythonUDF" not in p
+
+
+def test_rank_window_sits_above_the_top_k(spark, small_dir):
+    p = plan(jobs.golden_boot_race(spark, small_dir))
+    assert "TakeOrderedAndProject" in p
+    assert p.index("Window") < p.index("TakeOrderedAndProject")  # the window is the parent

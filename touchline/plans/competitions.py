@@ -311,9 +311,11 @@ def shootout_standings(matches: DataFrame) -> DataFrame:
         F.struct(F.col("away_team").alias("team"), F.col("away_score").alias("gf"),
                  F.col("home_score").alias("ga"), F.col("away_pens").alias("pf"), F.col("home_pens").alias("pa")))))
     gf, ga = F.col("gf"), F.col("ga")
+    # A shoot-out is a draw whatever its text says about the goals.
+    shootout = F.col("pf").isNotNull()
     return (sides.groupBy("team")
-            .agg(F.count(F.lit(1)).alias("matches_played"), F.count_if(gf > ga).alias("wins"),
-                 F.count_if(gf == ga).alias("draws"), F.count_if(gf < ga).alias("losses"),
+            .agg(F.count(F.lit(1)).alias("matches_played"), F.count_if(~shootout & (gf > ga)).alias("wins"),
+                 F.count_if(shootout | (gf == ga)).alias("draws"), F.count_if(~shootout & (gf < ga)).alias("losses"),
                  F.count_if(F.col("pf") > F.col("pa")).alias("shootout_wins"),
                  F.count_if(F.col("pf") < F.col("pa")).alias("shootout_losses"),
                  F.sum("gf").cast("bigint").alias("goals_scored"), F.sum("ga").cast("bigint").alias("goals_conceded"))
@@ -571,10 +573,11 @@ WITH l AS (
   UNION ALL
   SELECT away_team, aws, hs, ap, hp FROM k
 )
-SELECT team, COUNT(*) AS matches_played, COUNT(*) FILTER (WHERE gf > ga) AS wins,
-       COUNT(*) FILTER (WHERE gf = ga) AS draws, COUNT(*) FILTER (WHERE gf < ga) AS losses,
+SELECT team, COUNT(*) AS matches_played, COUNT(*) FILTER (WHERE pf IS NULL AND gf > ga) AS wins,
+       COUNT(*) FILTER (WHERE pf IS NOT NULL OR gf = ga) AS draws,
+       COUNT(*) FILTER (WHERE pf IS NULL AND gf < ga) AS losses,
        COUNT(*) FILTER (WHERE pf > pa) AS shootout_wins, COUNT(*) FILTER (WHERE pf < pa) AS shootout_losses,
-       3 * COUNT(*) FILTER (WHERE gf > ga) + COUNT(*) FILTER (WHERE gf = ga) AS points,
+       3 * COUNT(*) FILTER (WHERE pf IS NULL AND gf > ga) + COUNT(*) FILTER (WHERE pf IS NOT NULL OR gf = ga) AS points,
        CAST(SUM(gf) AS BIGINT) AS goals_scored, CAST(SUM(ga) AS BIGINT) AS goals_conceded
 FROM s GROUP BY team
 """
