@@ -66,7 +66,3 @@ def report_int(x: str | Column) -> Column:
     """A whole count as a 32-bit report integer, rounding halves to even first."""
     return F.bround(col(x)).cast("int")
 
-
-def whole(x: str | Column) -> Column:
-    """A whole number delivered as a double, as bigint."""
-    return col(x).cast("bigint")

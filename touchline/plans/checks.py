@@ -84,7 +84,6 @@ def score_consistency_check(matches: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------- validation
 
-VALIDATION_RULES = ("missing_team", "same_team", "bad_date", "one_score", "bad_score", "score_text")
 MATCH_RECORD_COLUMNS = ("competition", "date", "round", "home_team", "away_team", "home_score", "away_score")
 
 
@@ -129,12 +128,6 @@ def quarantine_bad_matches(matches: DataFrame) -> DataFrame:
     return validate_matches(matches).where(F.col("reason").isNotNull()).select("match_id", "loaded_at", "reason")
 
 
-def accepted_matches(matches: DataFrame, columns: Sequence[str] = MATCH_RECORD_COLUMNS) -> DataFrame:
-    """Deliveries that pass every rule."""
-    return (validate_matches(matches, columns).where(F.col("reason").isNull())
-            .select("match_id", "loaded_at", *columns))
-
-
 # ----------------------------------------------------------- reference SQL
 
 LAYER_ROW_COUNTS_SQL = """
