@@ -234,6 +234,11 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return competitions.late_arrivals(tables.raw_matches(spark, base))
 
 
+def venue_home_advantage(spark: SparkSession, base: str) -> DataFrame:
+    """Home wins, draws and away wins per venue over played current versions."""
+    return competitions.venue_home_advantage(tables.raw_matches(spark, base))
+
+
 def shootout_standings(spark: SparkSession, base: str) -> DataFrame:
     """Points table over current versions that keeps penalty shoot-outs as"""
     return competitions.shootout_standings(tables.raw_matches(spark, base))
@@ -300,6 +305,11 @@ def top3_scorers_per_team(spark: SparkSession, base: str) -> DataFrame:
     return players.top3_scorers_per_team(tables.raw_players(spark, base))
 
 
+def player_rating_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Each player's weighted score per game per competition, with the change."""
+    return players.player_rating_trend(tables.raw_players(spark, base))
+
+
 def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct player names per team."""
     return players.approx_distinct_players(tables.raw_players(spark, base))

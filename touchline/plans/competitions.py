@@ -251,6 +251,18 @@ def home_advantage(matches: DataFrame) -> DataFrame:
             .withColumn("home_win_share", safe_divide("home_wins", "matches")))
 
 
+def venue_home_advantage(matches: DataFrame) -> DataFrame:
+    """Home wins, draws and away wins per venue over played current
+    versions, to tell grounds where the home side thrives from neutral ones.
+    """
+    h, a = F.col("home_score"), F.col("away_score")
+    m = played_latest(matches, ("venue", "home_score", "away_score")).where(F.col("venue").isNotNull())
+    return (m.groupBy("venue")
+            .agg(F.count(F.lit(1)).alias("matches"), F.count_if(h > a).alias("home_wins"),
+                 F.count_if(h == a).alias("draws"), F.count_if(h < a).alias("away_wins"))
+            .withColumn("home_win_share", safe_divide("home_wins", "matches")))
+
+
 def competition_goal_rollup(matches: DataFrame) -> DataFrame:
     """Played matches and goals by year and round, with year subtotals
     (level 1) and a grand total (level 2). A NULL round at level 0 is its
@@ -524,6 +536,14 @@ SELECT competition, COUNT(*) AS matches, COUNT(*) FILTER (WHERE home_score > awa
 FROM ({_PLAYED_SQL}) GROUP BY competition
 """
 
+VENUE_HOME_ADVANTAGE_SQL = f"""
+SELECT venue, COUNT(*) AS matches, COUNT(*) FILTER (WHERE home_score > away_score) AS home_wins,
+       COUNT(*) FILTER (WHERE home_score = away_score) AS draws,
+       COUNT(*) FILTER (WHERE home_score < away_score) AS away_wins,
+       CAST(COUNT(*) FILTER (WHERE home_score > away_score) AS DOUBLE) / COUNT(*) AS home_win_share
+FROM ({_PLAYED_SQL}) WHERE venue IS NOT NULL GROUP BY venue
+"""
+
 COMPETITION_GOAL_ROLLUP_SQL = f"""
 WITH d AS (
   SELECT CAST(year(TRY_STRPTIME(date, '%Y-%m-%d')) AS INTEGER) AS year, round, home_score + away_score AS g

@@ -9,10 +9,10 @@ holding a large share of the rows never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.expressions import safe_divide
+from touchline.functions.expressions import round_half_up, safe_divide, weighted_score
 from touchline.functions.text import age_years
 from touchline.operators.ranking import top_per_group
 from touchline.operators.versions import played_latest
@@ -107,6 +107,32 @@ def duplicate_player_names(players: DataFrame) -> DataFrame:
             .where(F.col("n_rows") >= 2))
 
 
+def player_rating_trend(players: DataFrame) -> DataFrame:
+    """Each player's weighted score per game (3 per goal, 2 per assist, 0.5
+    per shot on target, per game, two decimals) in every competition, next
+    to the score of the player's previous competition and the change.
+
+    Players are exact (player, team) pairs; competitions are ordered by when
+    their player file landed (earliest loaded_at), then by name. Rows come
+    from the distinct player rows summed per competition, so the window per
+    player sorts one row per competition.
+    """
+    p = distinct_player_rows(players)
+    per_comp = (p.groupBy("player", "team", "competition")
+                .agg(F.sum("games").alias("games"), F.sum("goals").alias("goals"),
+                     F.sum("assists").alias("assists"), F.sum("shots_on_target").alias("shots_on_target"),
+                     F.min("loaded_at").alias("landed_at")))
+    score = round_half_up(F.try_divide(weighted_score({"goals": 3, "assists": 2, "shots_on_target": 0.5}),
+                                       F.col("games").cast("double")), 2)
+    rated = per_comp.select("player", "team", "competition", "landed_at", F.col("games").cast("bigint").alias("games"),
+                            score.alias("score_per_game"))
+    order = Window.partitionBy("player", "team").orderBy(F.col("landed_at").asc_nulls_last(),
+                                                         F.col("competition").asc_nulls_last())
+    prev = F.lag("score_per_game").over(order)
+    return rated.select("player", "team", "competition", "games", "score_per_game",
+                        prev.alias("previous_score"), (F.col("score_per_game") - prev).alias("change"))
+
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -180,6 +206,19 @@ SELECT team, pos, player, goals, assists FROM (
 ) WHERE pos <= 3
 """
 
+PLAYER_RATING_TREND_SQL = f"""
+WITH c AS (
+  SELECT player, team, competition, CAST(SUM(games) AS BIGINT) AS games, SUM(goals) AS g, SUM(assists) AS a,
+         SUM(shots_on_target) AS s, MIN(loaded_at) AS landed_at
+  FROM {_DISTINCT_PLAYERS_SQL} GROUP BY player, team, competition
+), r AS (
+  SELECT *, ROUND((3 * g + 2 * a + 0.5 * s) / NULLIF(CAST(games AS DOUBLE), 0) * 100) / 100 AS score_per_game FROM c
+)
+SELECT player, team, competition, games, score_per_game,
+       LAG(score_per_game) OVER w AS previous_score, score_per_game - LAG(score_per_game) OVER w AS change
+FROM r WINDOW w AS (PARTITION BY player, team ORDER BY landed_at ASC NULLS LAST, competition ASC NULLS LAST)
+"""
+
 DUPLICATE_PLAYER_NAMES_SQL = f"""
 SELECT competition, team, player, COUNT(*) AS n_rows
 FROM {_DISTINCT_PLAYERS_SQL} GROUP BY competition, team, player HAVING COUNT(*) >= 2
