@@ -184,6 +184,11 @@ def referee_discipline(spark: SparkSession, base: str) -> DataFrame:
     return competitions.referee_discipline(tables.raw_matches(spark, base))
 
 
+def referee_home_bias(spark: SparkSession, base: str) -> DataFrame:
+    """Results and cards by side per referee over played current versions."""
+    return competitions.referee_home_bias(tables.raw_matches(spark, base))
+
+
 def team_match_stat_totals(spark: SparkSession, base: str) -> DataFrame:
     """Per-team totals and mean possession over home and away appearances."""
     return competitions.team_match_stat_totals(tables.raw_matches(spark, base))

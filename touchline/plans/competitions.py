@@ -140,6 +140,24 @@ def referee_discipline(matches: DataFrame) -> DataFrame:
             .withColumn("yellow_per_match", safe_divide("yellow_cards", "matches")))
 
 
+def referee_home_bias(matches: DataFrame) -> DataFrame:
+    """Results and cards by side per referee over played current versions,
+    to spot referees whose matches lean to one side. Card sums skip NULLs
+    and are NULL when all are.
+    """
+    h, a = F.col("home_score"), F.col("away_score")
+    cols = ("referee", "home_cards_yellow", "away_cards_yellow", "home_cards_red", "away_cards_red")
+    m = played_latest(matches, cols).where(F.col("referee").isNotNull())
+    return (m.groupBy("referee")
+            .agg(F.count(F.lit(1)).alias("matches"), F.count_if(h > a).alias("home_wins"),
+                 F.count_if(h == a).alias("draws"), F.count_if(h < a).alias("away_wins"),
+                 F.sum("home_cards_yellow").cast("bigint").alias("home_yellow_cards"),
+                 F.sum("away_cards_yellow").cast("bigint").alias("away_yellow_cards"),
+                 F.sum("home_cards_red").cast("bigint").alias("home_red_cards"),
+                 F.sum("away_cards_red").cast("bigint").alias("away_red_cards"))
+            .withColumn("home_win_share", safe_divide("home_wins", "matches")))
+
+
 _STAT_SOURCES = ("home_possession", "away_possession", "home_sot", "away_sot", "home_total_shots",
                  "away_total_shots", "home_corners", "away_corners", "home_fouls", "away_fouls",
                  "home_cards_yellow", "away_cards_yellow", "home_cards_red", "away_cards_red",
@@ -471,6 +489,17 @@ SELECT referee, COUNT(*) FILTER (WHERE h = 1) AS matches, CAST(SUM(y) AS BIGINT)
 FROM s GROUP BY referee
 """
 
+REFEREE_HOME_BIAS_SQL = f"""
+SELECT referee, COUNT(*) AS matches, COUNT(*) FILTER (WHERE home_score > away_score) AS home_wins,
+       COUNT(*) FILTER (WHERE home_score = away_score) AS draws,
+       COUNT(*) FILTER (WHERE home_score < away_score) AS away_wins,
+       CAST(SUM(home_cards_yellow) AS BIGINT) AS home_yellow_cards,
+       CAST(SUM(away_cards_yellow) AS BIGINT) AS away_yellow_cards,
+       CAST(SUM(home_cards_red) AS BIGINT) AS home_red_cards, CAST(SUM(away_cards_red) AS BIGINT) AS away_red_cards,
+       CAST(COUNT(*) FILTER (WHERE home_score > away_score) AS DOUBLE) / COUNT(*) AS home_win_share
+FROM ({_PLAYED_SQL}) WHERE referee IS NOT NULL GROUP BY referee
+"""
+
 TEAM_MATCH_STAT_TOTALS_SQL = f"""
 SELECT team, COUNT(*) AS matches, AVG(possession) AS avg_possession, CAST(SUM(shots) AS BIGINT) AS shots,
        CAST(SUM(sot) AS BIGINT) AS shots_on_target, CAST(SUM(corners) AS BIGINT) AS corners,
