@@ -209,6 +209,11 @@ def manager_records(spark: SparkSession, base: str) -> DataFrame:
     return competitions.manager_records(tables.raw_matches(spark, base))
 
 
+def captain_records(spark: SparkSession, base: str) -> DataFrame:
+    """Win, draw and loss record, points and goals of each captain."""
+    return competitions.captain_records(tables.raw_matches(spark, base))
+
+
 def clean_sheets(spark: SparkSession, base: str) -> DataFrame:
     """Matches without conceding per team."""
     return competitions.clean_sheets(tables.raw_matches(spark, base))

@@ -225,6 +225,16 @@ def manager_records(matches: DataFrame) -> DataFrame:
                  F.sum("p").cast("bigint").alias("points"), F.count("team").alias("teams")))
 
 
+def captain_records(matches: DataFrame) -> DataFrame:
+    """Win, draw and loss record, points and goals of each captain (exact
+    text, NULL skipped) over played current versions.
+    """
+    m = played_latest(matches, ("home_team", "away_team", "home_captain", "away_captain"))
+    sides = side_rows(m, stats=["captain"]).where(F.col("captain").isNotNull())
+    return _record(sides, "captain").select("captain", "matches", "wins", "draws", "losses", "points",
+                                            "goals_for", "goals_against")
+
+
 def clean_sheets(matches: DataFrame) -> DataFrame:
     """Matches without conceding per team."""
     sides = side_rows(played_latest(matches, ("home_team", "away_team")))
@@ -531,6 +541,20 @@ SELECT manager, COUNT(*) AS matches, COUNT(*) FILTER (WHERE result = 'W') AS win
 FROM ({_RESULT_SQL}) WHERE manager IS NOT NULL GROUP BY manager
 """
 
+CAPTAIN_RECORDS_SQL = f"""
+WITH s AS (
+  SELECT home_captain AS captain, CAST(home_score AS BIGINT) AS gf, CAST(away_score AS BIGINT) AS ga
+  FROM ({_PLAYED_SQL})
+  UNION ALL
+  SELECT away_captain, CAST(away_score AS BIGINT), CAST(home_score AS BIGINT) FROM ({_PLAYED_SQL})
+)
+SELECT captain, COUNT(*) AS matches, COUNT(*) FILTER (WHERE gf > ga) AS wins,
+       COUNT(*) FILTER (WHERE gf = ga) AS draws, COUNT(*) FILTER (WHERE gf < ga) AS losses,
+       CAST(3 * COUNT(*) FILTER (WHERE gf > ga) + COUNT(*) FILTER (WHERE gf = ga) AS BIGINT) AS points,
+       CAST(SUM(gf) AS BIGINT) AS goals_for, CAST(SUM(ga) AS BIGINT) AS goals_against
+FROM s WHERE captain IS NOT NULL GROUP BY captain
+"""
+
 CLEAN_SHEETS_SQL = f"""
 SELECT team, COUNT(*) AS matches, COUNT(*) FILTER (WHERE ga = 0) AS clean_sheets,
        CAST(COUNT(*) FILTER (WHERE ga = 0) AS DOUBLE) / COUNT(*) AS clean_sheet_rate
