@@ -204,6 +204,11 @@ def formation_records(spark: SparkSession, base: str) -> DataFrame:
     return competitions.formation_records(tables.raw_matches(spark, base))
 
 
+def formation_matchups(spark: SparkSession, base: str) -> DataFrame:
+    """Record of each formation against each opposing formation."""
+    return competitions.formation_matchups(tables.raw_matches(spark, base))
+
+
 def manager_records(spark: SparkSession, base: str) -> DataFrame:
     """Win, draw and loss record, points and teams managed per manager."""
     return competitions.manager_records(tables.raw_matches(spark, base))

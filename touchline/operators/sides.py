@@ -28,6 +28,7 @@ SIDE_STATS = {
     "interceptions": ("home_interceptions", "away_interceptions"),
     "offsides": ("home_offsides", "away_offsides"),
     "formation": ("home_formation", "away_formation"),
+    "opponent_formation": ("away_formation", "home_formation"),
     "manager": ("home_manager", "away_manager"),
     "captain": ("home_captain", "away_captain"),
 }

@@ -206,6 +206,23 @@ def formation_records(matches: DataFrame) -> DataFrame:
                       safe_divide("points", "matches").alias("points_per_match"))
 
 
+def formation_matchups(matches: DataFrame) -> DataFrame:
+    """Record of each formation against each opposing formation (both known)
+    over played current versions: matches, results and points per match of
+    the first formation.
+    """
+    m = played_latest(matches, ("home_team", "away_team", "home_formation", "away_formation"))
+    sides = side_rows(m, stats=["formation", "opponent_formation"])
+    known = sides.where(F.col("formation").isNotNull() & F.col("opponent_formation").isNotNull())
+    r = F.col("result")
+    return (known.groupBy("formation", "opponent_formation")
+            .agg(F.count(F.lit(1)).alias("matches"), F.count_if(r == "W").alias("wins"),
+                 F.count_if(r == "D").alias("draws"), F.count_if(r == "L").alias("losses"),
+                 F.sum("points").alias("_pts"))
+            .select("formation", "opponent_formation", "matches", "wins", "draws", "losses",
+                    safe_divide("_pts", "matches").alias("points_per_match")))
+
+
 def manager_records(matches: DataFrame) -> DataFrame:
     """Win, draw and loss record, points and teams managed per manager.
 
@@ -534,6 +551,20 @@ SELECT formation, COUNT(*) AS matches, COUNT(*) FILTER (WHERE result = 'W') AS w
 FROM ({_RESULT_SQL}) WHERE formation IS NOT NULL GROUP BY formation
 """
 
+FORMATION_MATCHUPS_SQL = f"""
+WITH s AS (
+  SELECT home_formation AS f, away_formation AS o, CAST(home_score AS BIGINT) AS gf, CAST(away_score AS BIGINT) AS ga
+  FROM ({_PLAYED_SQL})
+  UNION ALL
+  SELECT away_formation, home_formation, CAST(away_score AS BIGINT), CAST(home_score AS BIGINT) FROM ({_PLAYED_SQL})
+)
+SELECT f AS formation, o AS opponent_formation, COUNT(*) AS matches, COUNT(*) FILTER (WHERE gf > ga) AS wins,
+       COUNT(*) FILTER (WHERE gf = ga) AS draws, COUNT(*) FILTER (WHERE gf < ga) AS losses,
+       CAST(3 * COUNT(*) FILTER (WHERE gf > ga) + COUNT(*) FILTER (WHERE gf = ga) AS DOUBLE) / COUNT(*)
+         AS points_per_match
+FROM s WHERE f IS NOT NULL AND o IS NOT NULL GROUP BY f, o
+"""
+
 MANAGER_RECORDS_SQL = f"""
 SELECT manager, COUNT(*) AS matches, COUNT(*) FILTER (WHERE result = 'W') AS wins,
        COUNT(*) FILTER (WHERE result = 'D') AS draws, COUNT(*) FILTER (WHERE result = 'L') AS losses,
