@@ -50,6 +50,25 @@ def test_colliding_headers_raise(spark):
         csv_files.read_delivered_csv(spark, _write("a-b,a/b\n1,2\n"))
 
 
+def test_equal_headers_raise(spark):
+    with pytest.raises(ValueError):
+        csv_files.read_delivered_csv(spark, _write("Home Team,home team\nAvon,Brae\n"))
+
+
+def test_files_of_a_folder_keep_their_own_column_order(spark):
+    folder = tempfile.mkdtemp(prefix="touchline-csv-")
+    for name, text in (("a 1.csv", "Home Team,Away Team\nAvon,Brae\n"), ("b.csv", "Away Team,Home Team,xG\r\nGow,Fen,1.5\r\n")):
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    rows = csv_files.read_delivered_csv(spark, folder).select("home_team", "away_team", "xg").collect()
+    assert sorted(map(tuple, rows)) == [("Avon", "Brae", None), ("Fen", "Gow", 1.5)]
+
+
+def test_quoted_line_breaks(spark):
+    rows = csv_files.read_delivered_csv(spark, _write('Team,Notes\nAvon,"extra\ntime"\nBrae,x\n'), multi_line=True).collect()
+    assert sorted(map(tuple, rows)) == [("Avon", "extra\ntime"), ("Brae", "x")]
+
+
 def test_csv_route_gives_the_same_gold(spark, odd_dir):
     raw = tables.raw_matches(spark, odd_dir).select("date", "round", "home_team", "away_team",
                                                      "home_score", "away_score")

@@ -26,6 +26,16 @@ def test_approx_distinct_players_within_bounds(spark, mid_dir):
     assert within >= 0.95 * len(exact)
 
 
+def test_approx_distinct_players_of_small_teams(spark):
+    # Made-up squads of 60 to 99 names.
+    squads = spark.range(2000).select(F.concat(F.lit("team "), "id").alias("team"), F.explode(
+        F.sequence(F.lit(1), 60 + F.col("id") % 40)).alias("n"), (60 + F.col("id") % 40).alias("size"))
+    named = squads.select("team", "size", F.concat("team", F.lit(" player "), "n").alias("player"))
+    sizes = named.select("team", "size").distinct()
+    wrong = players.approx_distinct_players(named).join(sizes, "team").where(F.abs(F.col("approx_players") - F.col("size")) > 1)
+    assert wrong.count() == 0
+
+
 def test_approx_goal_quantiles_rank_error(spark, mid_dir):
     raw_m, raw_p = tables.raw_matches(spark, mid_dir), tables.raw_players(spark, mid_dir)
     got = {(r.measure, r.q): r.value for r in players.approx_goal_quantiles(raw_m, raw_p).collect()}
@@ -49,16 +59,21 @@ def test_approx_goal_quantiles_rank_error(spark, mid_dir):
         assert lo - 0.01 * n <= q * n <= hi + 0.01 * n
 
 
-def test_pagerank_matches_dense_solve(spark, small_dir):
-    raw = tables.raw_matches(spark, small_dir)
-    got = {r.team: r.score for r in ratings.pagerank_teams(spark, raw).collect()}
-    nodes, edges = ratings.win_graph(raw)
-    teams = sorted(r.team for r in nodes.collect())
+def test_pagerank_matches_dense_solve(spark, odd_dir):
+    got = {r.team: r.score for r in ratings.pagerank_teams(spark, tables.raw_matches(spark, odd_dir)).collect()}
+    played = duckdb.connect().execute(f"""
+        SELECT home_team, away_team, home_score - away_score FROM '{os.path.join(odd_dir, "raw_matches.parquet")}'
+        QUALIFY ROW_NUMBER() OVER (PARTITION BY match_id ORDER BY loaded_at DESC) = 1
+                AND home_score IS NOT NULL AND away_score IS NOT NULL""").fetchall()
+    teams = sorted({t for home, away, _ in played for t in (home, away) if t is not None})
+    assert got.keys() == set(teams)
     idx = {t: i for i, t in enumerate(teams)}
     n = len(teams)
     w = np.zeros((n, n))
-    for r in edges.collect():
-        w[idx[r.src], idx[r.dst]] = r.w
+    for home, away, lead in played:
+        if lead and home is not None and away is not None:
+            loser, winner = (away, home) if lead > 0 else (home, away)
+            w[idx[loser], idx[winner]] += 1
     out = w.sum(1)
     m = np.where(out[:, None] > 0, w / np.where(out[:, None] > 0, out[:, None], 1), 1.0 / n)
     # Stationary vector of the damped chain, solved directly.

@@ -7,6 +7,9 @@ from __future__ import annotations
 import pytest
 
 from touchline import jobs
+from touchline.plans import silver
+from touchline.sources import tables
+from touchline.streaming import matches
 
 
 def plan(df) -> str:
@@ -18,7 +21,7 @@ def optimized(df) -> str:
 
 
 def test_silver_reshape_scans_once(spark, small_dir):
-    p = optimized(jobs.silver_team_matches(spark, small_dir))
+    p = optimized(silver.silver_team_matches(tables.raw_matches(spark, small_dir)))
     assert p.count("Relation") == 1
     assert "Union" not in p
 
@@ -54,3 +57,15 @@ def test_rank_window_sits_above_the_top_k(spark, small_dir):
     p = plan(jobs.golden_boot_race(spark, small_dir))
     assert "TakeOrderedAndProject" in p
     assert p.index("Window") < p.index("TakeOrderedAndProject")  # the window is the parent
+
+
+def test_name_variants_run_python_once_per_spelling(spark, small_dir):
+    found = optimized(jobs.team_name_variants(spark, small_dir))
+    assert found.count("ArrowEvalPython") == 1
+    assert found.index("ArrowEvalPython") < found.index("Aggregate [spelling")  # operators above come first
+
+
+def test_streams_read_only_their_columns(spark, small_dir):
+    source = tables.table_path(small_dir, tables.RAW_MATCHES)
+    stream = matches.delivery_stream(spark, source, matches.STATE_COLUMNS)
+    assert set(stream.columns) == {"match_id", *matches.STATE_COLUMNS}

@@ -27,14 +27,20 @@ def _silver_players(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------ silver
 
-def silver_team_matches(spark: SparkSession, base: str) -> DataFrame:
-    """One row per side of every delivered match row with its own score."""
-    return _silver_matches(spark, base)
+def silver_team_matches(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Replace the silver team-match table: one row per side of every delivered match row with its own score.
+
+    Like every job that writes, it keeps its tables under ``root``, or in a
+    new folder of the shared work area.
+    """
+    return pipeline.replace_table(spark, "silver_team_matches", _silver_matches(spark, base),
+                                  root or fresh_work_dir(spark, "silver"))
 
 
-def silver_players(spark: SparkSession, base: str) -> DataFrame:
-    """Player rows with recorded goals, eighteen known columns."""
-    return _silver_players(spark, base)
+def silver_players(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Replace the silver player table: player rows with recorded goals, eighteen known columns."""
+    return pipeline.replace_table(spark, "silver_players", _silver_players(spark, base),
+                                  root or fresh_work_dir(spark, "silver"))
 
 
 # -------------------------------------------------------------------- gold
@@ -365,26 +371,26 @@ def team_name_variants(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------- writing pipelines
 
-def full_refresh(spark: SparkSession, base: str) -> DataFrame:
+def full_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold from the raw tables into a new folder
     of the shared work area; report each written table's row count.
     """
     return pipeline.full_refresh(spark, tables.raw_matches(spark, base), tables.raw_teams(spark, base),
-                                 tables.raw_players(spark, base), fresh_work_dir(spark, "full_refresh"))
+                                 tables.raw_players(spark, base), root or fresh_work_dir(spark, "full_refresh"))
 
 
-def quarantine_bad_matches(spark: SparkSession, base: str) -> DataFrame:
+def quarantine_bad_matches(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Split deliveries into clean and quarantined tables; return the
     quarantined rows with the first rule each breaks.
     """
     return pipeline.quarantine_load(spark, tables.raw_matches(spark, base),
-                                    fresh_work_dir(spark, "quarantine"))
+                                    root or fresh_work_dir(spark, "quarantine"))
 
 
-def match_upsert_merge(spark: SparkSession, base: str, days_per_commit: int = 1000) -> DataFrame:
+def match_upsert_merge(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Upsert deliveries day by day into a current-matches table; return it."""
     return pipeline.match_upsert_merge(spark, tables.raw_matches(spark, base),
-                                       fresh_work_dir(spark, "current_matches"), days_per_commit=days_per_commit)
+                                       root or fresh_work_dir(spark, "current_matches"))
 
 
 def normalize_headers(spark: SparkSession, base: str) -> DataFrame:
@@ -392,31 +398,31 @@ def normalize_headers(spark: SparkSession, base: str) -> DataFrame:
     return landed_csv.normalize_headers(tables.landed_lines(spark, base))
 
 
-def csv_ingest_bronze(spark: SparkSession, base: str) -> DataFrame:
+def csv_ingest_bronze(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Parse delivered CSV files into the typed bronze match table, setting
     bad files and lines aside; return the bronze rows as stored.
     """
-    return pipeline.landed_bronze_load(spark, tables.landed_lines(spark, base), fresh_work_dir(spark, "landed"))
+    return pipeline.landed_bronze_load(spark, tables.landed_lines(spark, base), root or fresh_work_dir(spark, "landed"))
 
 
 # --------------------------------------------------------------- streaming
 
-def streaming_match_ingest(spark: SparkSession, base: str) -> DataFrame:
+def streaming_match_ingest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Stream deliveries into validated bronze and quarantine tables; return bronze."""
     return streams.streaming_match_ingest(spark, tables.table_path(base, tables.RAW_MATCHES),
-                                          fresh_work_dir(spark, "stream_ingest"))
+                                          root or fresh_work_dir(spark, "stream_ingest"))
 
 
-def streaming_standings(spark: SparkSession, base: str) -> DataFrame:
+def streaming_standings(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Keep a points table over current match versions from the delivery stream."""
     return streams.streaming_standings(spark, tables.table_path(base, tables.RAW_MATCHES),
-                                       fresh_work_dir(spark, "stream_standings"))
+                                       root or fresh_work_dir(spark, "stream_standings"))
 
 
-def daily_goals_stream(spark: SparkSession, base: str) -> DataFrame:
+def daily_goals_stream(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Keep goals and played matches per match day from the delivery stream."""
     return streams.daily_goals_stream(spark, tables.table_path(base, tables.RAW_MATCHES),
-                                      fresh_work_dir(spark, "stream_daily_goals"))
+                                      root or fresh_work_dir(spark, "stream_daily_goals"))
 
 
 # ------------------------------------------------------ ratings and models

@@ -4,12 +4,14 @@ quarantine split of deliveries, and the day-by-day upsert of current matches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.plans import checks, gold, silver
-from touchline.sources import landed_csv
+from touchline.sources import csv_files, landed_csv
 from touchline.sources.catalog import LayerStore, new_run_id, path_exists
 
 BRONZE = ("bronze_matches", "bronze_teams", "bronze_players")
@@ -58,6 +60,19 @@ def full_refresh(spark: SparkSession, matches: DataFrame, teams: DataFrame, play
     return spark.createDataFrame([(name, n) for name, _, n in entries], COUNT_SCHEMA)
 
 
+def replace_table(spark: SparkSession, name: str, rows: DataFrame, root: str) -> DataFrame:
+    """Replace the named table under ``root`` with the rows and return it as stored."""
+    store, run_id = LayerStore(spark, root), new_run_id()
+    path, n_rows = store.write(name, rows, run_id)
+    store.commit(run_id, [(name, path, n_rows)])
+    return store.read(name)
+
+
+def csv_to_gold_refresh(spark: SparkSession, matches: str, teams: str, players: str, root: str) -> DataFrame:
+    """From the paths of delivered match, team and player CSV files to published gold tables, like full_refresh."""
+    return full_refresh(spark, *(csv_files.read_delivered_csv(spark, path) for path in (matches, teams, players)), root)
+
+
 def quarantine_load(spark: SparkSession, matches: DataFrame, root: str) -> DataFrame:
     """Split distinct deliveries into a clean match table and a quarantine
     table (with the first broken rule), publish both together, and return
@@ -95,7 +110,10 @@ MERGE_LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType(), False),
     T.StructField("last_day", T.DateType(), False),
     T.StructField("path", T.StringType(), False),
+    T.StructField("whole", T.BooleanType(), False),
 ])
+# Commits after which the changes are merged into one whole table again.
+MERGE_EVERY = 50
 
 
 def utc_day(ts: str) -> F.Column:
@@ -110,16 +128,17 @@ def _newest_per_match(rows: DataFrame) -> DataFrame:
 
 
 class CurrentMatches:
-    """A current-matches table keyed by match_id, upserted one loaded_at day
-    after another, with a log of the last applied day so a stopped run
-    resumes after it.
-
-    The upsert keeps, per match_id, the row with the greatest loaded_at.
-    That rule is associative and idempotent, so applying a run of
-    consecutive days in one commit gives exactly the table that applying
-    them one at a time would; ``days_per_commit`` bounds how many days one
-    commit takes. Re-applying a day, or resuming after a stop, changes
-    nothing.
+    """A current-matches table keyed by match_id, upserted by days of loaded_at.
+
+    Days are applied in order. A run stores the newest row per match of the
+    days it takes as one set of changes, and the table is the newest row per
+    match over all of them. As the newest row wins, taking several days
+    together gives what one after the other would. A log records the last
+    applied day. Every run starts with that day again, so
+    rows that landed later on it are not missed; applying a day twice
+    changes nothing, as the newest row wins. A stopped run leaves no half of
+    a commit behind and resumes at the logged day. Now and then the stored
+    days are merged into one whole table; older folders are left in place.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -127,69 +146,54 @@ class CurrentMatches:
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/log"
 
-    def _log(self) -> DataFrame:
-        return self.spark.read.schema(MERGE_LOG_SCHEMA).parquet(self.log_path)
-
-    def last_commit(self):
-        """(version, last_day, path) of the newest commit, or None."""
+    def commits(self) -> list:
+        """The log's rows, oldest first."""
         if not path_exists(self.spark, self.log_path):
-            return None
-        row = self._log().orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0] if row else None
+            return []
+        return self.spark.read.schema(MERGE_LOG_SCHEMA).parquet(self.log_path).orderBy("version").collect()
+
+    def _write(self, rows: DataFrame, last_day, version: int, whole: bool) -> None:
+        path = f"{self.root}/state/{new_run_id()}"
+        rows.write.parquet(path)
+        (self.spark.createDataFrame([(version, last_day, path, whole)], MERGE_LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(self.log_path))
 
     def table(self) -> DataFrame:
-        last = self.last_commit()
-        if last is None:
+        done = self.commits()
+        if not done:
             raise ValueError(f"nothing applied yet under {self.root}")
-        return self.spark.read.parquet(last["path"])
+        start = max((i for i, c in enumerate(done) if c["whole"]), default=0)
+        stored = [self.spark.read.parquet(c["path"]).select("match_id", "loaded_at", *CURRENT_COLUMNS)
+                  for c in done[start:]]
+        return stored[0] if len(stored) == 1 else _newest_per_match(reduce(DataFrame.union, stored))
 
-    def apply(self, deliveries: DataFrame, days_per_commit: int | None = None,
-              max_commits: int | None = None) -> int:
-        """Apply every pending day of ``deliveries`` in order; return the
-        number of commits made. ``max_commits`` stops early, as a stop would.
-        """
-        rows = deliveries.select("match_id", "loaded_at", *CURRENT_COLUMNS).withColumn(
-            "_day", utc_day("loaded_at"))
-        commits = 0
-        while max_commits is None or commits < max_commits:
-            last = self.last_commit()
-            pending = rows if last is None else rows.where(F.col("_day") > F.lit(last["last_day"]))
-            # The pending days are few distinct values: a bounded aggregate.
-            days = pending.select("_day").distinct().orderBy("_day")
-            window = days.limit(days_per_commit) if days_per_commit else days
-            bounds = window.agg(F.max("_day").alias("hi")).collect()[0]
-            if bounds["hi"] is None:
-                break
-            batch = pending.where(F.col("_day") <= F.lit(bounds["hi"])).drop("_day")
-            merged = batch if last is None else self.spark.read.parquet(last["path"]).unionByName(batch)
-            version = 1 if last is None else last["version"] + 1
-            path = f"{self.root}/state/v={version:08d}"
-            _newest_per_match(merged).write.mode("errorifexists").parquet(path)
-            self.spark.createDataFrame([(version, bounds["hi"], path)], MERGE_LOG_SCHEMA) \
-                .coalesce(1).write.mode("append").parquet(self.log_path)
-            commits += 1
-        return commits
-
-    def reapply_day(self, deliveries: DataFrame, day) -> None:
-        """Apply one already-applied day again as a new commit; the table
-        content stays the same because the newest row per match wins.
+    def apply(self, deliveries: DataFrame, days: int | None = None) -> int:
+        """Apply the pending days of ``deliveries``, oldest first, and return how many there were.
+
+        ``days`` bounds how many new days this run takes. The last logged day
+        is applied again in any case and not counted.
         """
-        last = self.last_commit()
-        batch = (deliveries.select("match_id", "loaded_at", *CURRENT_COLUMNS)
-                 .where(utc_day("loaded_at") == F.lit(day)))
-        merged = self.spark.read.parquet(last["path"]).unionByName(batch)
-        version = last["version"] + 1
-        path = f"{self.root}/state/v={version:08d}"
-        _newest_per_match(merged).write.mode("errorifexists").parquet(path)
-        self.spark.createDataFrame([(version, last["last_day"], path)], MERGE_LOG_SCHEMA) \
-            .coalesce(1).write.mode("append").parquet(self.log_path)
-
-
-def match_upsert_merge(spark: SparkSession, matches: DataFrame, root: str,
-                       days_per_commit: int | None = None) -> DataFrame:
-    """Upsert all deliveries day by day into the current-matches table under
-    ``root`` and return the table, as stored, in its output column order.
-    """
+        done = self.commits()
+        last_day = done[-1]["last_day"] if done else None
+        rows = deliveries.select("match_id", "loaded_at", *CURRENT_COLUMNS).withColumn("_day", utc_day("loaded_at"))
+        if done:
+            rows = rows.where(F.col("_day") >= F.lit(last_day))
+        new = rows.select("_day").distinct() if last_day is None else rows.where(
+            F.col("_day") > F.lit(last_day)).select("_day").distinct()
+        found = (new.orderBy("_day").limit(days) if days else new).agg(F.count("*").alias("n"), F.max("_day").alias("to")).first()
+        last_day = found["to"] or last_day
+        if last_day is None:
+            return 0
+        newest = _newest_per_match(rows.where(F.col("_day") <= F.lit(last_day)))
+        version = done[-1]["version"] + 1 if done else 1
+        self._write(newest, last_day, version, whole=False)
+        if version % MERGE_EVERY == 0:
+            self._write(self.table(), last_day, version + 1, whole=True)
+        return found["n"]
+
+
+def match_upsert_merge(spark: SparkSession, matches: DataFrame, root: str) -> DataFrame:
+    """Upsert all deliveries by day into the current-matches table under ``root`` and return the table as stored."""
     current = CurrentMatches(spark, root)
-    current.apply(matches, days_per_commit=days_per_commit)
-    return current.table().select("match_id", "loaded_at", *CURRENT_COLUMNS)
+    current.apply(matches)
+    return current.table()

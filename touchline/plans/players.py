@@ -87,14 +87,15 @@ def top3_scorers_per_team(players: DataFrame, k: int = 3) -> DataFrame:
     return top.select("team", "pos", "player", "goals", "assists")
 
 
-def approx_distinct_players(players: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct player names per team (HyperLogLog++).
+def approx_distinct_players(players: DataFrame, log_size: int = 14) -> DataFrame:
+    """Approximate distinct player names per team by HyperLogLog sketches.
 
-    The sketch is merged map-side, so the cost per team is fixed however
-    many rows it has; ``rsd`` is the relative standard deviation.
+    Small teams are counted exactly. Sketches are merged map-side, so the cost
+    per team is fixed however many rows it has; 2 ** ``log_size`` is a
+    sketch's number of registers.
     """
     return (players.groupBy("team")
-            .agg(F.approx_count_distinct("player", rsd).cast("double").alias("approx_players")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("player", log_size)).cast("double").alias("approx_players")))
 
 
 def duplicate_player_names(players: DataFrame) -> DataFrame:

@@ -96,9 +96,8 @@ def team_name_variants(matches: DataFrame, players: DataFrame, teams: DataFrame)
              .where(F.col("spelling").isNotNull()))
     counted = (names.groupBy("spelling").agg(F.count(F.lit(1)).alias("rows"))
                .withColumn("canonical", canonical_name("spelling")))
-    shared = (counted.groupBy("canonical").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= 2).select("canonical"))
-    return counted.join(shared, "canonical", "left_semi").select("canonical", "spelling", "rows")
+    spellings = counted.groupBy("canonical").agg(F.collect_list(F.struct("spelling", "rows")).alias("found"))
+    return spellings.where(F.size("found") >= 2).select("canonical", F.inline("found"))
 
 
 # ----------------------------------------------------------- reference SQL

@@ -12,10 +12,14 @@ New columns pass through, so the bronze schema follows the file.
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.functions.text import clean_header_text
 from touchline.sources.catalog import LayerStore, new_run_id
@@ -32,17 +36,41 @@ def _value(c: str) -> Column:
     return F.when(~v.isin(*MISSING_TOKENS), v)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """The file(s) at ``path`` with cleaned header names and text columns."""
-    raw = (spark.read.option("header", True).option("escape", '"').option("quote", '"')
-           .option("multiLine", False).option("inferSchema", False).option("mode", "PERMISSIVE").csv(path))
-    names = [clean_header_text(c) for c in raw.columns]
+def _clean_names(header: str) -> list[str]:
+    """The cleaned names of a header line as delivered; two that clean alike are an error."""
+    originals = next(csv.reader([header.lstrip("\ufeff").rstrip("\r")]), [])
     seen: dict[str, str] = {}
-    for original, clean in zip(raw.columns, names):
+    for original in originals:
+        clean = clean_header_text(original)
         if clean in seen:
             raise ValueError(f"headers {seen[clean]!r} and {original!r} both clean to {clean!r}")
         seen[clean] = original
-    return raw.select(*[_value(c).alias(n) for c, n in zip(raw.columns, names)])
+    return list(seen)
+
+
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The file or folder at ``path`` with cleaned header names and text columns.
+
+    Files of a folder may order their columns differently or have other ones;
+    each is read by its own header, and a column that a file lacks is NULL.
+    ``multi_line`` allows line breaks in quoted fields. Such a file can't be
+    split, so one task reads it whole.
+    """
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start").where(
+        "file_block_start = 0").withColumn("at", F.monotonically_increasing_id())
+    files: dict[str, list[str]] = {}
+    for row in lines.groupBy("file_path").agg(F.min_by("value", "at").alias("header")).orderBy("file_path").collect():
+        files.setdefault(row["header"], []).append(unquote(row["file_path"]))  # a row for each file
+    if not files:
+        raise ValueError(f"no header line under {path}")
+    parts = []
+    for header, paths in files.items():
+        names = _clean_names(header)
+        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+        rows = (spark.read.schema(schema).option("header", True).option("escape", '"').option("quote", '"')
+                .option("multiLine", multi_line).option("mode", "PERMISSIVE").csv(paths))
+        parts.append(rows.select(*[_value(n).alias(n) for n in names]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
@@ -67,9 +95,9 @@ def infer_types(text: DataFrame) -> dict[str, str]:
     return types
 
 
-def read_delivered_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A delivered CSV file as a typed DataFrame with cleaned column names."""
-    text = read_csv_text(spark, path)
+def read_delivered_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """A delivered CSV file or folder as a typed DataFrame with cleaned column names."""
+    text = read_csv_text(spark, path, multi_line)
     types = infer_types(text)
     return text.select(*[(F.col(f"`{c}`") if t == "string" else F.col(f"`{c}`").cast(t)).alias(c)
                          for c, t in types.items()])
