@@ -15,6 +15,7 @@ harm. Files go to the shared work folder through its own file system.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from touchline.llm.common import documents, range_bounds, range_of, shuffle_width, staged
 from touchline.llm.offsets import Ascending
@@ -37,54 +39,46 @@ ROWS_AT_ONCE = 256
 # Words remembered in a worker; beyond that it starts over.
 REMEMBERED = 800_000
 
+LETTERS = [*map(chr, range(97, 123)), *(chr(c) for c in range(0xC0, 0x100) if c not in (0xD7, 0xF7))]
+ONLY_LETTERS = re.compile("[" + "".join(LETTERS) + "]+")
+
 _TAIL = struct.Struct("<QQQQ8s")
 _MAGIC = b"TOKENS01"
-_SEPARATOR = "\0"
 
 
-class WordEncoder:
-    """Encodes whole texts word by word, each word once.
+class WordEncoder(dict):
+    """Word to the bytes of its token ids. Texts are encoded word by word, each word once.
 
     This gives the ids of encoding the text at once for a vocabulary that
-    drops white space and never joins what it separates.
+    drops white space and case and never joins letters with other signs. Words
+    have A-Z in lower case already.
     """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.type = np.dtype(f"<u{self.width}")
-        self.separator, = self._ids(_SEPARATOR)
-        self.known: dict[bytes, bytes] = {}
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _learn(self, new: list[bytes]) -> None:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        plain = [w for w in new if b"\0" not in w]
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join(w.decode() for w in plain)), self.type)
-        cuts = np.flatnonzero(ids == self.separator)
-        ends = [*cuts.tolist(), len(ids)]
-        data, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends):
-            self.known[word] = data[start * self.width:end * self.width]
-            start = end + 1
-        for word in new:
-            if b"\0" in word:
-                self.known[word] = np.array(self._ids(word.decode()), self.type).tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").encode().split() for t in texts]  # bytes.split knows ASCII white space only
-        seen = set().union(*split)
-        if new := seen.difference(self.known):
-            if len(self.known) > REMEMBERED:
-                new = seen
-            self._learn(sorted(new))
-        return [b"".join(map(self.known.__getitem__, found)) for found in split]
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        # How the model spells each letter. Words of these letters alone go straight to the model.
+        self.spelled = {ord(c): split.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in LETTERS}
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif ONLY_LETTERS.fullmatch(text := word.decode()):
+            found = self.tokenizer.model.tokenize(text.translate(self.spelled))
+            ids = np.array([token.id for token in found], self.type).tobytes()
+        else:
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.type).tobytes()
+        if len(word) < 64:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        return b"".join(map(self.__getitem__, (text or "").encode().lower().split()))  # for bytes, both know ASCII only
 
 
 @lru_cache(maxsize=2)
@@ -153,7 +147,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, vocabulary: str, end
                     system, name = _open(path)
                     system.create_dir(os.path.dirname(name))
                     out = system.open_output_stream(name)
-                encoded = [ids + end for ids in encoder.encode(rows.column(2).to_pylist())]
+                encoded = [encoder.encode(text) + end for text in rows.column(2).to_pylist()]
                 out.write(b"".join(encoded))
                 lengths += [len(ids) // encoder.width for ids in encoded]
                 names += rows.column(1).to_pylist()
