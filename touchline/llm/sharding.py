@@ -74,7 +74,8 @@ def propagate(spark: SparkSession, links: DataFrame, shards: int, room: int) ->
                    .where((F.col("to") == F.col("shard")) | (F.get(free, F.col("to")) > 0)))
         wishes = choices.groupBy("row", "bucket", "shard").agg(
             F.max_by("to", F.struct("n", F.xxhash64("link", "to"))).alias("to"))
-        so_far = Window.partitionBy("to").orderBy("bucket")
+        # Small moves go first, so that one too large for the shard doesn't keep others out.
+        so_far = Window.partitionBy("to").orderBy("count", "bucket").rowsBetween(Window.unboundedPreceding, 0)
         let_in = (wishes.where("to != shard").groupBy("to", "bucket").count()
                   .withColumn("n", F.sum("count").over(so_far)).where(F.col("n") <= F.get(free, F.col("to")))
                   .select("to", "bucket", F.lit(True).alias("goes")))
