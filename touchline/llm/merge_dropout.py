@@ -15,6 +15,7 @@ chosen by the document's id.
 from __future__ import annotations
 
 import heapq
+import math
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,6 +36,7 @@ VARIANTS = 4
 # Words remembered for each variant in a worker; later new words are cut anew each time.
 REMEMBERED = 250_000
 ROWS_AT_ONCE = 256
+SHORT = 32
 
 WORD_START = "▁"  # stands for a space in the model's pieces
 _MASK = (1 << 64) - 1
@@ -54,6 +56,9 @@ class Pieces:
         self.texts = [b""] * size
         for piece, i in usual:
             self.texts[i] = piece.encode()
+        # Signs that no piece joins to a letter before them; a word's pieces are the same without them.
+        self.apart = {c: np.array([self.ids[c]], np.int32).tobytes() for c in ".,!?;:" if c in self.ids
+                      and not any(p[i - 1].isalpha() for p in self.ids for i in range(1, len(p)) if p[i] == c)}
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
 
@@ -67,8 +72,35 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def merge(chunk: str, pieces: Pieces, key: int, dropout: float) -> list[int]:
-    """The piece ids of one chunk of text."""
+def _hashed(piece: int, start: int, key: int) -> int:
+    """The keyed hash of a candidate: the piece it would make and where that starts."""
+    mixed = (piece * 0x9E3779B97F4A7C15 + start * 0xC2B2AE3D27D4EB4F + key) & _MASK
+    mixed = (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 & _MASK
+    return mixed ^ mixed >> 32
+
+
+def _merged_short(chunk: str, pieces: Pieces, key: int, limit: int) -> list[str]:
+    """The chunk's pieces. The agenda is a list with the order of each neighbouring pair."""
+    order, never = pieces.order.get, math.inf
+    part, starts = list(chunk), list(range(len(chunk)))
+    agenda = [order(a + b, never) for a, b in zip(part, part[1:])]
+    while agenda and (best := min(agenda)) < never:
+        i = agenda.index(best)
+        joined = part[i] + part[i + 1]
+        if limit and _hashed(pieces.ids[joined], starts[i], key) < limit:
+            agenda[i] = never
+            continue
+        part[i] = joined
+        del part[i + 1], starts[i + 1], agenda[i]
+        if i:
+            agenda[i - 1] = order(part[i - 1] + joined, never)
+        if i < len(agenda):
+            agenda[i] = order(joined + part[i + 1], never)
+    return part
+
+
+def _merged_long(chunk: str, pieces: Pieces, key: int, limit: int) -> list[str]:
+    """As _merged_short, with a heap as agenda, so that the time hardly grows faster than the text."""
     order = pieces.order
     part = list(chunk)
     before, after = list(range(-1, len(part) - 1)), list(range(1, len(part) + 1))
@@ -78,17 +110,13 @@ def merge(chunk: str, pieces: Pieces, key: int, dropout: float) -> list[int]:
         if joined in order:
             agenda.append((order[joined], i, joined))
     heapq.heapify(agenda)
-    limit = int(dropout * _MASK)
     while agenda:
         _, i, joined = heapq.heappop(agenda)
         right = after[i] if part[i] else len(part)
         if right == len(part) or len(part[i]) + len(part[right]) != len(joined) or part[i] + part[right] != joined:
             continue  # one of the two has merged since
-        if limit:
-            mixed = (pieces.ids[joined] * 0x9E3779B97F4A7C15 + i * 0xC2B2AE3D27D4EB4F + key) & _MASK
-            mixed = (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 & _MASK
-            if mixed ^ mixed >> 32 < limit:
-                continue
+        if limit and _hashed(pieces.ids[joined], i, key) < limit:
+            continue
         part[i], part[right] = joined, ""
         after[i] = after[right]
         if after[i] < len(part):
@@ -98,6 +126,13 @@ def merge(chunk: str, pieces: Pieces, key: int, dropout: float) -> list[int]:
                 candidate = part[left] + part[after[left]]
                 if candidate in order:
                     heapq.heappush(agenda, (order[candidate], left, candidate))
+    return part
+
+
+def merge(chunk: str, pieces: Pieces, key: int, dropout: float) -> list[int]:
+    """The piece ids of one chunk of text."""
+    merged = _merged_short if len(chunk) <= SHORT else _merged_long
+    part = merged(chunk, pieces, key, int(dropout * _MASK))
     ids = []
     for p in part:
         if p in pieces.ids:
@@ -115,6 +150,8 @@ class CutWords(dict):
         self.pieces, self.key, self.dropout = pieces, key, dropout
 
     def __missing__(self, word: str) -> bytes:
+        if word[-1:] in self.pieces.apart and word[-2:-1].isalpha():
+            return self[word[:-1]] + self.pieces.apart[word[-1]]
         chunk = word if word.startswith("\n") else " " + word
         cut = np.array(merge(chunk, self.pieces, self.key, self.dropout), np.int32).tobytes()
         if len(self) < REMEMBERED and len(word) < 64:
