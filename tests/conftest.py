@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from touchline.session import build_session
 
-RAW_NAMES = ("raw_matches", "raw_players", "raw_teams", "landed_lines")
+RAW_NAMES = ("raw_matches", "raw_players", "raw_teams", "raw_events", "landed_lines")
 
 
 def data_root() -> str:

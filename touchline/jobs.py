@@ -2,7 +2,7 @@
 the result DataFrame of one model, report, check or analysis.
 
 Every function takes ``(spark, base)`` where ``base`` holds the raw Parquet
-tables (``raw_matches``, ``raw_players``, ``raw_teams``, ``landed_lines``).
+tables (``raw_matches``, ``raw_players``, ``raw_teams``, ``raw_events``, ``landed_lines``).
 They are thin: the work lives in ``touchline.plans`` and
 ``touchline.streaming`` as DataFrame functions.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import checks, competitions, gold, models, pipeline, players, ratings, reconcile, reports, silver
+from touchline.plans import checks, competitions, events, gold, models, pipeline, players, ratings, reconcile, reports, silver
 from touchline.session import fresh_work_dir
 from touchline.streaming import matches as streams
 from touchline.sources import landed_csv, tables
@@ -156,7 +156,7 @@ def scorer_preview(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------- version-aware analytics
 
 def latest_match_versions(spark: SparkSession, base: str) -> DataFrame:
-    """One row per match_id: its latest delivery and how many distinct"""
+    """One row per match_id: its latest delivery and how many distinct ones there were."""
     return competitions.latest_match_versions(tables.raw_matches(spark, base))
 
 
@@ -171,7 +171,7 @@ def head_to_head(spark: SparkSession, base: str) -> DataFrame:
 
 
 def team_form_last5(spark: SparkSession, base: str) -> DataFrame:
-    """Each team's last ``n`` results as a W/D/L string, oldest first, with"""
+    """Each team's last ``n`` results as a W/D/L string, oldest first, with the points they earned."""
     return competitions.team_form_last5(tables.raw_matches(spark, base))
 
 
@@ -246,7 +246,7 @@ def home_advantage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def competition_goal_rollup(spark: SparkSession, base: str) -> DataFrame:
-    """Played matches and goals by year and round, with year subtotals"""
+    """Played matches and goals by year and round, with year subtotals and a grand total."""
     return competitions.competition_goal_rollup(tables.raw_matches(spark, base))
 
 
@@ -261,10 +261,27 @@ def venue_home_advantage(spark: SparkSession, base: str) -> DataFrame:
 
 
 def shootout_standings(spark: SparkSession, base: str) -> DataFrame:
-    """Points table over current versions that keeps penalty shoot-outs as"""
+    """Points table over current versions that keeps penalty shoot-outs as draws."""
     return competitions.shootout_standings(tables.raw_matches(spark, base))
 
 
+# ------------------------------------------------------------------ events
+
+def conceded_first_wins(spark: SparkSession, base: str) -> DataFrame:
+    """Matches whose winner conceded the first goal."""
+    return events.conceded_first_wins(tables.raw_events(spark, base), tables.raw_matches(spark, base))
+
+
+def substitution_impact(spark: SparkSession, base: str) -> DataFrame:
+    """Lead before each substitution and goals of both sides after it."""
+    return events.substitution_impact(tables.raw_events(spark, base), tables.raw_matches(spark, base))
+
+
+def win_share_by_lead(spark: SparkSession, base: str) -> DataFrame:
+    """How often the home side wins from each lead at each minute."""
+    return events.win_share_by_lead(tables.raw_events(spark, base))
+
+
 # ------------------------------------------------------------------ checks
 
 MATCH_REQUIRED_COLUMNS = ("date", "round", "home_team", "away_team")
@@ -425,6 +442,12 @@ def daily_goals_stream(spark: SparkSession, base: str, root: str | None = None)
                                       root or fresh_work_dir(spark, "stream_daily_goals"))
 
 
+def live_scoreboard(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Keep every match's score and red cards from the stream of its events."""
+    return streams.live_scoreboard(spark, tables.table_path(base, tables.RAW_EVENTS),
+                                   root or fresh_work_dir(spark, "stream_scoreboard"))
+
+
 # ------------------------------------------------------ ratings and models
 
 def pagerank_teams(spark: SparkSession, base: str) -> DataFrame:

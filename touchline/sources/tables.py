@@ -13,6 +13,8 @@ RAW_MATCHES = "raw_matches"
 RAW_PLAYERS = "raw_players"
 RAW_TEAMS = "raw_teams"
 LANDED_LINES = "landed_lines"
+RAW_EVENTS = "raw_events"
+LANDED_FILES = "landed_files"
 
 RAW_TABLES = (RAW_MATCHES, RAW_TEAMS, RAW_PLAYERS)
 
@@ -39,3 +41,11 @@ def raw_teams(spark: SparkSession, base: str) -> DataFrame:
 
 def landed_lines(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, LANDED_LINES)
+
+
+def raw_events(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, RAW_EVENTS)
+
+
+def landed_files(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, LANDED_FILES)
