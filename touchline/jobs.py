@@ -2,7 +2,8 @@
 the result DataFrame of one model, report, check or analysis.
 
 Every function takes ``(spark, base)`` where ``base`` holds the raw Parquet
-tables (``raw_matches``, ``raw_players``, ``raw_teams``, ``raw_events``, ``landed_lines``).
+tables (``raw_matches``, ``raw_players``, ``raw_teams``, ``raw_events``, ``landed_lines``,
+``landed_files``).
 They are thin: the work lives in ``touchline.plans`` and
 ``touchline.streaming`` as DataFrame functions.
 """
@@ -11,10 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import checks, competitions, events, gold, models, pipeline, players, ratings, reconcile, reports, silver
+from touchline.plans import checks, competitions, events, gold, models, pipeline, players, ratings, reconcile, reports, silver, tournaments
 from touchline.session import fresh_work_dir
 from touchline.streaming import matches as streams
-from touchline.sources import landed_csv, tables
+from touchline.sources import landed_csv, landed_files, tables
 
 
 def _silver_matches(spark: SparkSession, base: str) -> DataFrame:
@@ -265,6 +266,16 @@ def shootout_standings(spark: SparkSession, base: str) -> DataFrame:
     return competitions.shootout_standings(tables.raw_matches(spark, base))
 
 
+def group_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Each competition's groups, found from who played whom, with their tables."""
+    return tournaments.group_tables(tables.raw_matches(spark, base))
+
+
+def tournament_places(spark: SparkSession, base: str) -> DataFrame:
+    """How far each team came in each competition, and places one to four."""
+    return tournaments.tournament_places(tables.raw_matches(spark, base))
+
+
 # ------------------------------------------------------------------ events
 
 def conceded_first_wins(spark: SparkSession, base: str) -> DataFrame:
@@ -415,6 +426,11 @@ def normalize_headers(spark: SparkSession, base: str) -> DataFrame:
     return landed_csv.normalize_headers(tables.landed_lines(spark, base))
 
 
+def schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Columns that appeared or disappeared from one delivered file to the next."""
+    return landed_files.schema_drift(tables.landed_files(spark, base))
+
+
 def csv_ingest_bronze(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Parse delivered CSV files into the typed bronze match table, setting
     bad files and lines aside; return the bronze rows as stored.
