@@ -431,6 +431,17 @@ def schema_drift(spark: SparkSession, base: str) -> DataFrame:
     return landed_files.schema_drift(tables.landed_files(spark, base))
 
 
+def snapshot_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Matches added, removed or changed by each delivered match file."""
+    return landed_files.snapshot_changes(tables.landed_files(spark, base), pipeline.FILE_COLUMNS[landed_files.MATCHES])
+
+
+def csv_to_gold_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Load the newest delivered files into bronze, silver and gold; return each team's results and discipline."""
+    return pipeline.landed_files_refresh(spark, tables.landed_files(spark, base),
+                                         root or fresh_work_dir(spark, "landed_files"))
+
+
 def csv_ingest_bronze(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Parse delivered CSV files into the typed bronze match table, setting
     bad files and lines aside; return the bronze rows as stored.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.plans import checks, gold, silver
-from touchline.sources import csv_files, landed_csv
+from touchline.sources import csv_files, landed_csv, landed_files
 from touchline.sources.catalog import LayerStore, new_run_id, path_exists
 
 BRONZE = ("bronze_matches", "bronze_teams", "bronze_players")
@@ -25,7 +25,7 @@ COUNT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType(), False),
 
 
 def full_refresh(spark: SparkSession, matches: DataFrame, teams: DataFrame, players: DataFrame,
-                 root: str) -> DataFrame:
+                 root: str, also: dict[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild bronze, silver and gold under ``root`` in one run.
 
     Bronze copies the raw tables as given; silver is built from the written
@@ -33,7 +33,8 @@ def full_refresh(spark: SparkSession, matches: DataFrame, teams: DataFrame, play
     below it. All thirteen tables become current together when the run
     commits, and are then registered as views under their names. Returns
     each table's row count, observed while it was written. Running it again
-    on the same input gives the same tables and counts.
+    on the same input gives the same tables and counts. Tables in ``also`` are
+    written with bronze and published in the same commit.
     """
     store = LayerStore(spark, root)
     run_id = new_run_id()
@@ -45,7 +46,7 @@ def full_refresh(spark: SparkSession, matches: DataFrame, teams: DataFrame, play
         written.update(done)
         return {name: spark.read.parquet(path) for name, (path, _) in done.items()}
 
-    bronze = layer({"bronze_matches": matches, "bronze_teams": teams, "bronze_players": players})
+    bronze = layer({"bronze_matches": matches, "bronze_teams": teams, "bronze_players": players} | (also or {}))
     bm, bp = bronze["bronze_matches"], bronze["bronze_players"]
     silver_tables = layer({"silver_team_matches": silver.silver_team_matches(bm),
                            "silver_players": silver.silver_players(bp)})
@@ -54,7 +55,7 @@ def full_refresh(spark: SparkSession, matches: DataFrame, teams: DataFrame, play
            "top_scorers": gold.top_scorers(sp), "top_attackers": gold.top_attackers(sp),
            "most_efficient_teams": gold.most_efficient_teams(sp), "discipline_table": gold.discipline_table(sp),
            "comeback_matches": gold.comeback_matches(bm), "player_of_tournament": gold.player_of_tournament(sp)})
-    entries = [(name, *written[name]) for name in REFRESH_TABLES]
+    entries = [(name, *written[name]) for name in (*REFRESH_TABLES, *(also or {}))]
     store.commit(run_id, entries)
     store.register_views(REFRESH_TABLES)
     return spark.createDataFrame([(name, n) for name, _, n in entries], COUNT_SCHEMA)
@@ -73,6 +74,41 @@ def csv_to_gold_refresh(spark: SparkSession, matches: str, teams: str, players:
     return full_refresh(spark, *(csv_files.read_delivered_csv(spark, path) for path in (matches, teams, players)), root)
 
 
+# What the silver tables read from each kind of delivered file.
+MATCH_TEXT_COLUMNS = ("date", "round", "home_team", "away_team")
+MATCH_SCORE_COLUMNS = ("home_score", "away_score")
+FILE_COLUMNS = {landed_files.MATCHES: MATCH_TEXT_COLUMNS + MATCH_SCORE_COLUMNS,
+                landed_files.PLAYERS: silver.PLAYER_COLUMNS, landed_files.TEAMS: ("team",)}
+
+
+def landed_files_refresh(spark: SparkSession, files: DataFrame, root: str) -> DataFrame:
+    """From delivered files kept whole to published gold tables; return each team's results and discipline.
+
+    Per competition and kind, the accepted file that landed last is loaded.
+    Its records are parsed once into a staged table, from which bronze is
+    built. Rejected files, and rejected records of the loaded files, are
+    published as ``rejected_files`` and ``rejected_records`` with their reasons.
+    """
+    store = LayerStore(spark, root)
+    faults = spark.read.parquet(store.write("file_faults", landed_files.file_faults(files, FILE_COLUMNS), new_run_id())[0])
+    loaded = files.join(landed_files.newest_files(faults), "file_name", "left_semi")
+    records = spark.read.parquet(store.write("file_records", landed_files.file_records(loaded), new_run_id())[0])
+
+    def bronze(kind: str, texts: tuple[str, ...], numbers: tuple[str, ...] = ()) -> DataFrame:
+        return landed_files.typed_records(records.where(F.col("kind") == kind), texts, numbers)
+
+    full_refresh(
+        spark, bronze(landed_files.MATCHES, MATCH_TEXT_COLUMNS, MATCH_SCORE_COLUMNS), bronze(landed_files.TEAMS, ("team",)),
+        bronze(landed_files.PLAYERS, silver.PLAYER_TEXT_COLUMNS, silver.PLAYER_COUNT_COLUMNS), root,
+        also={"rejected_files": faults.where(F.col("reason").isNotNull()),
+              "rejected_records": records.where(F.col("reason").isNotNull()).drop("record")})
+    results = store.read("team_standings").select("team", "matches_played", "points", "goals_scored", "goals_conceded")
+    discipline = store.read("discipline_table").select(F.col("team").alias("_team"), "yellow_cards", "players_used")
+    # A team in both tables has one row, also the nameless one.
+    both = results.join(discipline, F.col("team").eqNullSafe(F.col("_team")), "full")
+    return both.select(F.coalesce("team", "_team").alias("team"), *results.columns[1:], "yellow_cards", "players_used")
+
+
 def quarantine_load(spark: SparkSession, matches: DataFrame, root: str) -> DataFrame:
     """Split distinct deliveries into a clean match table and a quarantine
     table (with the first broken rule), publish both together, and return
