@@ -95,6 +95,10 @@ def test_match_outcome_model_beats_majority_baseline(spark, mid_dir):
     acc = out.agg(F.avg((F.col("predicted") == F.col("actual")).cast("double"))).collect()[0][0]
     majority = out.groupBy("actual").count().agg(F.max("count")).collect()[0][0] / out.count()
     assert acc > majority
+    chance = F.coalesce(*[F.when(F.col("actual") == o, F.col(f"p_{o}")) for o in models.OUTCOMES])
+    shares = [r["count"] / out.count() for r in out.groupBy("actual").count().collect()]
+    # Even the held-out matches' own class frequencies do clearly worse.
+    assert out.agg(F.avg(-F.log(chance))).first()[0] < 0.97 * -sum(s * np.log(s) for s in shares)
     probs = out.select((F.col("p_home_win") + F.col("p_draw") + F.col("p_away_win")).alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in probs)
 
@@ -104,3 +108,18 @@ def test_player_role_clusters_cover_every_qualified_player(spark, small_dir):
     clusters = models.player_role_clusters(raw, k=3)
     assert clusters.count() == models.player_rates(raw).count()
     assert {r.cluster for r in clusters.select("cluster").distinct().collect()} <= {0, 1, 2}
+
+
+def test_player_roles_do_not_depend_on_partitions(spark, mid_dir):
+    raw = tables.raw_players(spark, mid_dir)
+    roles = [{(r.player, r.team): (r.cluster, r.role) for r in models.player_role_clusters(rows).collect()}
+             for rows in (raw, raw.repartition(7, "goals"), raw.orderBy(F.desc("player")))]
+    assert roles[0] == roles[1] == roles[2]
+    assert len(set(roles[0].values())) == 4
+
+
+def test_player_roles_of_few_or_no_players(spark, small_dir):
+    raw = tables.raw_players(spark, small_dir)
+    assert models.player_role_clusters(raw.limit(0)).count() == 0
+    one = raw.where("minutes > 270 AND goals IS NOT NULL").limit(1)
+    assert models.player_role_clusters(one).count() == 1

@@ -25,8 +25,12 @@ OUTCOMES = ("home_win", "draw", "away_win")
 FORM_FEATURES = ("prior_matches", "prior_ppg", "prior_gd_pg", "prior_gf_pg")
 
 
+# Matches of no goals and no points added to every record, so that a few early results count for little.
+EMPTY_MATCHES = 10
+
+
 def _per_game(c: str) -> F.Column:
-    return F.coalesce(F.try_divide(F.col(c), F.col("prior_matches")), F.lit(0.0))
+    return F.col(c) / (F.col("prior_matches") + EMPTY_MATCHES)
 
 
 def pre_match_form(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -36,7 +40,7 @@ def pre_match_form(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
     Side rows are reduced to one row per (team, date) before the running
     sums, so each team's window sorts at most one row per match day.
     """
-    m = (played_latest(matches, ("date", "home_team", "away_team"))
+    m = (played_latest(matches, ("date", "round", "home_team", "away_team"))
          .withColumn("day", calendar_date("date"))
          .where(F.col("day").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()))
     daily = (side_rows(m, keep=["day"]).groupBy("team", "day")
@@ -55,8 +59,9 @@ def pre_match_form(matches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def match_features(matches: DataFrame) -> DataFrame:
-    """One row per played match: both sides' pre-match form and the result
-    label (0 home win, 1 draw, 2 away win)."""
+    """One row per played match: both sides' pre-match form, whether it was a
+    knockout match (these hardly ever end level, as shoot-outs have no score)
+    and the result label (0 home win, 1 draw, 2 away win)."""
     m, form = pre_match_form(matches)
 
     def side(prefix: str) -> DataFrame:
@@ -66,7 +71,7 @@ def match_features(matches: DataFrame) -> DataFrame:
     label = (F.when(F.col("home_score") > F.col("away_score"), 0.0)
              .when(F.col("home_score") == F.col("away_score"), 1.0).otherwise(2.0))
     return (m.join(side("home"), ["home_team", "day"]).join(side("away"), ["away_team", "day"])
-            .withColumn("label", label))
+            .withColumns({"knockout": F.coalesce(F.col("round") != "Group stage", F.lit(False)).cast("double"), "label": label}))
 
 
 def match_outcome_model(matches: DataFrame, test_share: float = 0.2) -> DataFrame:
@@ -84,10 +89,10 @@ def match_outcome_model(matches: DataFrame, test_share: float = 0.2) -> DataFram
     days = match_features(matches).withColumn("day_num", F.unix_date("day").cast("double")).checkpoint(eager=True)
     cut = days.approxQuantile("day_num", [1.0 - test_share], 0.0001)[0]
     days = days.withColumn("held_out", F.col("day_num") > F.lit(cut))
-    cols = [f"{p}_{c}" for p in ("home", "away") for c in FORM_FEATURES]
+    cols = [f"{p}_{c}" for p in ("home", "away") for c in FORM_FEATURES] + ["knockout"]
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw_features"),
                             StandardScaler(inputCol="raw_features", outputCol="features"),
-                            LogisticRegression(family="multinomial", maxIter=50, regParam=0.01)])
+                            LogisticRegression(family="multinomial", maxIter=50, regParam=0.001)])
     model = pipe.fit(days.where(~F.col("held_out")))
     scored = model.transform(days).withColumn("p", vector_to_array("probability"))
     name = F.array(*[F.lit(o) for o in OUTCOMES])
@@ -98,6 +103,7 @@ def match_outcome_model(matches: DataFrame, test_share: float = 0.2) -> DataFram
                          F.element_at(name, F.col("label").cast("int") + 1).alias("actual"), "held_out")
 
 
+ROWS_PER_PARTITION = 500_000
 ROLE_FEATURES = ("goals_per90", "assists_per90", "shots_per90", "fouls_per90", "cards_per90")
 
 
@@ -121,18 +127,23 @@ def player_role_clusters(players: DataFrame, k: int = 4, seed: int = 11) -> Data
     """Group players into ``k`` playing roles by k-means on standardised
     per-ninety rates. Each cluster is named after the rate its centre
     stands out on most (in standard deviations).
+
+    The random start of k-means draws from each partition in its row order.
+    Rows are therefore dealt and sorted by player and team first, so the same
+    players get the same roles however they were stored. With fewer than
+    ``k`` different players all share one cluster without a role.
     """
     ensure_checkpoint_dir(players.sparkSession)
-    rates = player_rates(players).checkpoint(eager=True)
+    found = player_rates(players).checkpoint(eager=True)
+    if found.select(*ROLE_FEATURES).distinct().limit(k).count() < k:
+        return found.select("player", "team", "minutes", *ROLE_FEATURES, F.lit(0).alias("cluster"), F.lit("").alias("role"))
+    rates = (found.repartition(8 + found.count() // ROWS_PER_PARTITION, "player", "team").sortWithinPartitions("player", "team")
+             .checkpoint(eager=True))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=list(ROLE_FEATURES), outputCol="raw_features"),
                             StandardScaler(inputCol="raw_features", outputCol="features", withMean=True),
                             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster")])
     model = pipe.fit(rates)
     centres = model.stages[-1].clusterCenters()  # k small vectors: bounded by k x features
-    labels = {}
-    for i, c in enumerate(centres):
-        top = max(range(len(ROLE_FEATURES)), key=lambda j: c[j])
-        labels[i] = ROLE_FEATURES[top].removesuffix("_per90") + " profile"
-    role = F.element_at(F.array(*[F.lit(labels[i]) for i in range(len(centres))]), F.col("cluster") + 1)
-    return model.transform(rates).select("player", "team", "minutes", *ROLE_FEATURES,
-                                         F.col("cluster").cast("int").alias("cluster"), role.alias("role"))
+    labels = [max(zip(c, ROLE_FEATURES))[1].removesuffix("_per90") + " profile" for c in centres]
+    return model.transform(rates).select("player", "team", "minutes", *ROLE_FEATURES, "cluster",
+                                         F.get(F.array(*[F.lit(name) for name in labels]), F.col("cluster")).alias("role"))
