@@ -73,6 +73,13 @@ def age_years(text: str | Column) -> Column:
     return F.when(t.rlike(AGE_TEXT), _group(t, AGE_TEXT, 1).try_cast("int"))
 
 
+def birth_date(age: str | Column, on: str | Column) -> Column:
+    """The date of birth that a years-days age on a given day stands for; NULL for other text."""
+    t = col(age)
+    born = F.add_months(F.to_date(col(on)), -12 * _group(t, AGE_TEXT, 1).try_cast("int"))
+    return F.when(t.rlike(AGE_TEXT), F.date_sub(born, _group(t, AGE_TEXT, 2).try_cast("int")))
+
+
 def calendar_date(text: str | Column) -> Column:
     """The date of a yyyy-MM-dd text, NULL if it is not a real calendar date."""
     t = col(text)

@@ -359,6 +359,11 @@ def player_rating_trend(spark: SparkSession, base: str) -> DataFrame:
     return players.player_rating_trend(tables.raw_players(spark, base))
 
 
+def player_identity_links(spark: SparkSession, base: str) -> DataFrame:
+    """Which player rows of different competitions are probably the same person."""
+    return players.player_identity_links(tables.raw_players(spark, base))
+
+
 def approx_distinct_players(spark: SparkSession, base: str) -> DataFrame:
     """Approximate distinct player names per team."""
     return players.approx_distinct_players(tables.raw_players(spark, base))

@@ -49,7 +49,7 @@ def latest_match_versions(matches: DataFrame) -> DataFrame:
 
 def standings_by_competition(matches: DataFrame) -> DataFrame:
     """Points table per competition and team over played current versions."""
-    sides = side_rows(played_latest(matches), keep=["competition"])
+    sides = side_rows(played_latest(matches, ("competition", "home_team", "away_team")), keep=["competition"])
     return points_table(sides, ["competition", "team"])
 
 
@@ -59,7 +59,7 @@ def head_to_head(matches: DataFrame) -> DataFrame:
     team_a is the name that sorts first by code points; venue is ignored.
     """
     h, a = F.col("home_team"), F.col("away_team")
-    m = played_latest(matches).where(h.isNotNull() & a.isNotNull() & (h != a))
+    m = played_latest(matches, ("home_team", "away_team")).where(h.isNotNull() & a.isNotNull() & (h != a))
     a_home = h < a
     a_goals = F.when(a_home, F.col("home_score")).otherwise(F.col("away_score")).cast("bigint")
     b_goals = F.when(a_home, F.col("away_score")).otherwise(F.col("home_score")).cast("bigint")
@@ -263,7 +263,7 @@ def clean_sheets(matches: DataFrame) -> DataFrame:
 def biggest_wins(matches: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` widest winning margins, numbered 1..k."""
     h, a = F.col("home_score"), F.col("away_score")
-    m = played_latest(matches).where(h != a)
+    m = played_latest(matches, ("competition", "date", "home_team", "away_team")).where(h != a)
     home_won = h > a
     rows = m.select(
         "match_id", "date", "competition",
@@ -280,7 +280,7 @@ def biggest_wins(matches: DataFrame, k: int = 10) -> DataFrame:
 
 def goals_per_round(matches: DataFrame) -> DataFrame:
     """Goals per match in each round."""
-    m = played_latest(matches).where(F.col("round").isNotNull())
+    m = played_latest(matches, ("round",)).where(F.col("round").isNotNull())
     return (m.groupBy("round")
             .agg(F.count(F.lit(1)).alias("matches"),
                  F.sum(F.col("home_score") + F.col("away_score")).cast("bigint").alias("goals"))
@@ -290,7 +290,7 @@ def goals_per_round(matches: DataFrame) -> DataFrame:
 def home_advantage(matches: DataFrame) -> DataFrame:
     """Share of home wins, draws and away wins per competition."""
     h, a = F.col("home_score"), F.col("away_score")
-    return (played_latest(matches).groupBy("competition")
+    return (played_latest(matches, ("competition",)).groupBy("competition")
             .agg(F.count(F.lit(1)).alias("matches"), F.count_if(h > a).alias("home_wins"),
                  F.count_if(h == a).alias("draws"), F.count_if(h < a).alias("away_wins"))
             .withColumn("home_win_share", safe_divide("home_wins", "matches")))

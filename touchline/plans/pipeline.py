@@ -116,7 +116,8 @@ def quarantine_load(spark: SparkSession, matches: DataFrame, root: str) -> DataF
     """
     store = LayerStore(spark, root)
     run_id = new_run_id()
-    validated = checks.validate_matches(matches)
+    # Validated once into a stored table, which both parts then read.
+    validated = spark.read.parquet(store.write("validated_matches", checks.validate_matches(matches), run_id)[0])
     clean = (validated.where(F.col("reason").isNull())
              .select("match_id", "loaded_at", *checks.MATCH_RECORD_COLUMNS))
     bad = validated.where(F.col("reason").isNotNull()).select("match_id", "loaded_at", "reason")
@@ -132,9 +133,11 @@ def landed_bronze_load(spark: SparkSession, lines: DataFrame, root: str) -> Data
     """
     store = LayerStore(spark, root)
     run_id = new_run_id()
-    rows, bad_files, bad_lines = landed_csv.ingest_landed_matches(lines)
+    # Lines are parsed once into a stored table, from which good and bad ones are taken.
+    checked = spark.read.parquet(store.write("checked_lines", landed_csv.checked_matches(lines), run_id)[0])
+    rows, bad_lines = landed_csv.split_checked(checked)
     names = ("bronze_matches", "rejected_files", "rejected_lines")
-    done = store.write_all(dict(zip(names, (rows, bad_files, bad_lines))), run_id)
+    done = store.write_all(dict(zip(names, (rows, landed_csv.rejected_files(lines), bad_lines))), run_id)
     store.commit(run_id, [(name, *done[name]) for name in names])
     return spark.read.parquet(done["bronze_matches"][0])
 

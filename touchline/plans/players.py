@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import round_half_up, safe_divide, weighted_score
-from touchline.functions.text import age_years
+from touchline.functions.text import age_years, birth_date
 from touchline.operators.ranking import top_per_group
 from touchline.operators.versions import played_latest
 
@@ -155,6 +155,29 @@ def approx_goal_quantiles(matches: DataFrame, players: DataFrame, accuracy: int
     return summary.select("measure", F.inline(F.arrays_zip(qs.alias("q"), F.col("_v").alias("value"))))
 
 
+def player_identity_links(players: DataFrame, max_gap_days: int = 366) -> DataFrame:
+    """Number the people behind each name of a team across competitions.
+
+    The source has no player id. Rows of one name and team are put in order of
+    the date of birth that their age stands for, and a gap of more than
+    ``max_gap_days`` starts another person. Ages may be stated for another day
+    than the file's, so dates within a year are taken as one. ``ambiguous``
+    marks people who stand in one competition with different rows and are
+    probably several. A row without a readable age has no person.
+    """
+    rows = players.select("player", "team", "competition", "club", "age", birth_date("age", "loaded_at").alias("born")).distinct()
+    name = ("player", "team")
+    by_birth = Window.partitionBy(*name).orderBy("born")
+    gap = F.datediff("born", F.lag("born").over(by_birth))
+    known = rows.where(F.col("born").isNotNull()).withColumn("starts", F.when(F.coalesce(gap > max_gap_days, F.lit(True)), 1).otherwise(0))
+    linked = known.withColumn("person", F.sum("starts").over(by_birth).cast("int"))
+    one = Window.partitionBy(*name, "person")
+    competitions = F.size(F.collect_set("competition").over(one))
+    linked = linked.select("player", "team", "competition", "club", "age", "born", "person", competitions.alias("n_competitions"),
+                           (F.count(F.lit(1)).over(one) > competitions).alias("ambiguous"))
+    return linked.unionByName(rows.where(F.col("born").isNull()), allowMissingColumns=True)
+
+
 # ----------------------------------------------------------- reference SQL
 
 _DISTINCT_PLAYERS_SQL = "(SELECT DISTINCT * FROM raw_players)"
