@@ -22,11 +22,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return mixing.mix_sources(spark, docs).select(*docs.columns)
+    return mixing.mix_sources(spark, docs).drop("mix_order")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return merge_dropout.encode_documents(docs, merge_dropout.model_path())
+    return merge_dropout.encode_documents(docs, merge_dropout.model_path(), repeat="mix_copy")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

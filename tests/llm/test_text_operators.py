@@ -133,6 +133,20 @@ def test_merge_dropout_decodes_and_varies(docs, none):
     assert merge_dropout.encode_documents(none, path).count() == 0
 
 
+def test_every_occurrence_of_a_word_is_cut_for_itself(spark):
+    path = merge_dropout.model_path()
+    encoder, rng = merge_dropout.Encoder(path, 0.1, 1), np.random.default_rng(3)
+    whole, = merge_dropout.Encoder(path, 0.0, 1).encode("there", "1").tolist()
+    share = encoder.encode("there " * 20_000, "1").tolist().count(whole) / 20_000
+    drawn = [merge_dropout.merge("there", encoder.pieces, iter([*np.flatnonzero(rng.random(50) < 0.1), math.inf]))[1] for _ in range(20_000)]
+    assert abs(share - drawn.count(np.int32(whole).tobytes()) / 20_000) < 0.015
+    texts = {encoder.encode("there", str(i)).tobytes() for i in range(3000)}
+    assert len(texts) > 4 and encoder.pieces.decode(encoder.encode("e" * 5000, "1")) == "e" * 5000
+    copies = spark.createDataFrame([(1, GOOD, 1), (1, GOOD, 2), (1, GOOD, 2)], "doc_id long, text string, copy int")
+    first, second, again = (r.ids for r in merge_dropout.encode_documents(copies, path, repeat="copy").collect())
+    assert first != second == again
+
+
 def test_ascending_numbers_round_trip():
     rng = np.random.default_rng(1)
     for numbers in ([], [5], [-3, -3, 0, 10**15], [0] * 2000, np.sort(rng.integers(0, 10**7, 3000)), [-2**63, 2**63 - 1]):

@@ -2,19 +2,20 @@
 
 Pieces are merged as in byte-pair encoding: an agenda holds the neighbours that
 may merge, best score first. With dropout, each candidate taken from the agenda
-is skipped if a keyed hash of it falls below the dropout rate. The same word is
-thereby cut in different ways across the corpus, and every way decodes to the
-same text. The key is made from the seed, never from a random state, so a rerun
+is skipped at the dropout rate. The same word is thereby cut in different ways
+across the corpus, and every way decodes to the same text. What is skipped is
+drawn for every occurrence of a word by a hash of the seed, the document, its
+repeat number and the word's position, never from a random state, so a rerun
 gives the same pieces.
 
-Merges never cross the start of a word, so a word with one key is cut once and
-remembered. ``VARIANTS`` keys take turns from word to word, beginning at one
-chosen by the document's id.
+Merges never cross the start of a word. How a word is cut depends only on which
+of its candidates are skipped, by their number, so that is remembered.
 """
 
 from __future__ import annotations
 
 import heapq
+import itertools
 import math
 import os
 from collections.abc import Iterator
@@ -32,14 +33,14 @@ from touchline.llm.common import documents
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 6
-VARIANTS = 4
-# Words remembered for each variant in a worker; later new words are cut anew each time.
-REMEMBERED = 250_000
+# Whole words, and words with skipped candidates, remembered in a worker; later new ones are cut anew each time.
+REMEMBERED = 400_000
 ROWS_AT_ONCE = 256
 SHORT = 32
+# Words from this length on are not remembered.
+LONG = 64
 
 WORD_START = "▁"  # stands for a space in the model's pieces
-_MASK = (1 << 64) - 1
 
 
 class Pieces:
@@ -72,37 +73,32 @@ def pieces_of(path: str) -> Pieces:
     return Pieces(path)
 
 
-def _hashed(piece: int, start: int, key: int) -> int:
-    """The keyed hash of a candidate: the piece it would make and where that starts."""
-    mixed = (piece * 0x9E3779B97F4A7C15 + start * 0xC2B2AE3D27D4EB4F + key) & _MASK
-    mixed = (mixed ^ mixed >> 32) * 0xD6E8FEB86659FD93 & _MASK
-    return mixed ^ mixed >> 32
-
-
-def _merged_short(chunk: str, pieces: Pieces, key: int, limit: int) -> list[str]:
-    """The chunk's pieces. The agenda is a list with the order of each neighbouring pair."""
+def _merged_short(chunk: str, pieces: Pieces, drops: Iterator[int]) -> tuple[int, list[str]]:
+    """How many candidates were taken, and the chunk's pieces. The agenda is a list with the order of each neighbouring pair."""
     order, never = pieces.order.get, math.inf
-    part, starts = list(chunk), list(range(len(chunk)))
+    part, taken, skipped = list(chunk), 0, next(drops)
     agenda = [order(a + b, never) for a, b in zip(part, part[1:])]
     while agenda and (best := min(agenda)) < never:
         i = agenda.index(best)
-        joined = part[i] + part[i + 1]
-        if limit and _hashed(pieces.ids[joined], starts[i], key) < limit:
+        taken += 1
+        if taken > skipped:
+            skipped = next(drops)
             agenda[i] = never
             continue
+        joined = part[i] + part[i + 1]
         part[i] = joined
-        del part[i + 1], starts[i + 1], agenda[i]
+        del part[i + 1], agenda[i]
         if i:
             agenda[i - 1] = order(part[i - 1] + joined, never)
         if i < len(agenda):
             agenda[i] = order(joined + part[i + 1], never)
-    return part
+    return taken, part
 
 
-def _merged_long(chunk: str, pieces: Pieces, key: int, limit: int) -> list[str]:
+def _merged_long(chunk: str, pieces: Pieces, drops: Iterator[int]) -> tuple[int, list[str]]:
     """As _merged_short, with a heap as agenda, so that the time hardly grows faster than the text."""
     order = pieces.order
-    part = list(chunk)
+    part, taken, skipped = list(chunk), 0, next(drops)
     before, after = list(range(-1, len(part) - 1)), list(range(1, len(part) + 1))
     agenda = []
     for i in range(len(part) - 1):
@@ -115,7 +111,9 @@ def _merged_long(chunk: str, pieces: Pieces, key: int, limit: int) -> list[str]:
         right = after[i] if part[i] else len(part)
         if right == len(part) or len(part[i]) + len(part[right]) != len(joined) or part[i] + part[right] != joined:
             continue  # one of the two has merged since
-        if limit and _hashed(pieces.ids[joined], i, key) < limit:
+        taken += 1
+        if taken > skipped:
+            skipped = next(drops)
             continue
         part[i], part[right] = joined, ""
         after[i] = after[right]
@@ -126,35 +124,52 @@ def _merged_long(chunk: str, pieces: Pieces, key: int, limit: int) -> list[str]:
                 candidate = part[left] + part[after[left]]
                 if candidate in order:
                     heapq.heappush(agenda, (order[candidate], left, candidate))
-    return part
+    return taken, part
 
 
-def merge(chunk: str, pieces: Pieces, key: int, dropout: float) -> list[int]:
-    """The piece ids of one chunk of text."""
-    merged = _merged_short if len(chunk) <= SHORT else _merged_long
-    part = merged(chunk, pieces, key, int(dropout * _MASK))
+def merge(word: str, pieces: Pieces, drops: Iterator[int]) -> tuple[int, bytes]:
+    """How many candidates were taken for the word, and its piece ids; drops has the numbers of those to skip, ascending."""
+    chunk = word if word.startswith("\n") else " " + word
+    taken, part = (_merged_short if len(chunk) <= SHORT else _merged_long)(chunk, pieces, drops)
     ids = []
     for p in part:
         if p in pieces.ids:
             ids.append(pieces.ids[p])
         elif p:
             ids += [pieces.bytes[b] for b in p.encode()]
-    return ids
+    return taken, np.array(ids, np.int32).tobytes()
 
 
 class CutWords(dict):
-    """Word to the bytes of its piece ids, for one key. A word comes with the space before it or a leading line feed."""
+    """(word, *skipped candidates) to what merge gives. A word comes with the space before it or a leading line feed."""
+
+    def __init__(self, pieces: Pieces):
+        super().__init__()
+        self.pieces = pieces
+
+    def __missing__(self, key: tuple) -> tuple[int, bytes]:
+        word = key[0]
+        if word[-1:] in self.pieces.apart and word[-2:-1].isalpha():
+            taken, cut = self[word[:-1], *key[1:]]
+            return taken, cut + self.pieces.apart[word[-1]]
+        cut = merge(word, self.pieces, iter((*key[1:], math.inf)))
+        if len(self) < REMEMBERED:
+            self[key] = cut
+        return cut
+
+
+class WholeWords(dict):
+    """Word to its piece ids when no candidate is skipped."""
 
-    def __init__(self, pieces: Pieces, key: int, dropout: float):
+    def __init__(self, pieces: Pieces):
         super().__init__()
-        self.pieces, self.key, self.dropout = pieces, key, dropout
+        self.pieces = pieces
 
     def __missing__(self, word: str) -> bytes:
         if word[-1:] in self.pieces.apart and word[-2:-1].isalpha():
             return self[word[:-1]] + self.pieces.apart[word[-1]]
-        chunk = word if word.startswith("\n") else " " + word
-        cut = np.array(merge(chunk, self.pieces, self.key, self.dropout), np.int32).tobytes()
-        if len(self) < REMEMBERED and len(word) < 64:
+        cut = merge(word, self.pieces, iter((math.inf,)))[1]
+        if len(self) < REMEMBERED and len(word) < LONG:
             self[word] = cut
         return cut
 
@@ -177,17 +192,51 @@ def split_words(text: str) -> list[str]:
 class Encoder:
     def __init__(self, path: str, dropout: float, seed: int):
         self.pieces = pieces_of(path)
-        self.seed = seed
-        self.cut = [CutWords(self.pieces, xxhash.xxh64_intdigest(f"{seed} {v}"), dropout) for v in range(VARIANTS)]
+        self.dropout, self.seed = dropout, seed
+        self.whole, self.cut = WholeWords(self.pieces), CutWords(self.pieces)
+
+    def _kept(self, key: int, words: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """How many candidates are kept before the next is skipped, drawn by hash for each word's position and turn."""
+        mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + turns.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        mixed += np.uint64(key)
+        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(factor)
+        uniform = ((mixed >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
+        return (np.log(uniform) / (math.log1p(-self.dropout) if self.dropout < 1 else -math.inf)).astype(np.int64)
+
+    def _drops(self, key: int, word: int) -> Iterator[int]:
+        """The numbers of all candidates to skip in the word at this position."""
+        last = -1
+        for low in itertools.count(0, SHORT):
+            for kept in self._kept(key, np.full(SHORT, word), np.arange(low, low + SHORT)).tolist():
+                last += kept + 1
+                yield last
 
     def encode(self, text: str | None, name: str) -> np.ndarray:
-        """Piece ids of the text; name, such as a document's id, picks the key that the first word gets."""
+        """Piece ids of the text; name, such as a document's id, and a word's position say which candidates it skips."""
         if not text:
             return np.zeros(0, np.int32)
-        found = split_words(text)
-        first = xxhash.xxh64_intdigest(name, self.seed)
-        for i in range(VARIANTS):
-            found[i::VARIANTS] = map(self.cut[(first + i) % VARIANTS].__getitem__, found[i::VARIANTS])
+        words = split_words(text)
+        found = list(map(self.whole.__getitem__, words))
+        if self.dropout:
+            key = xxhash.xxh64_intdigest(name, self.seed)
+            lengths = np.fromiter(map(len, words), np.int64, len(words))
+            drops = self._kept(key, np.arange(len(words)), np.zeros(1))
+            # A word has no more merges than letters.
+            cut = np.flatnonzero((drops < lengths) & (lengths < LONG))
+            for i in np.flatnonzero(lengths >= LONG).tolist():
+                found[i] = merge(words[i], self.pieces, self._drops(key, i))[1]
+            drops = drops[cut]
+            skipped, turn = [(words[i], drop) for i, drop in zip(cut.tolist(), drops.tolist())], 1
+            while skipped:
+                drops = drops + 1 + self._kept(key, cut, np.full(1, turn))
+                again = []
+                for at, (i, key_of, drop) in enumerate(zip(cut.tolist(), skipped, drops.tolist())):
+                    taken, found[i] = self.cut[key_of]
+                    if drop < taken:
+                        again.append(at)
+                skipped = [(*skipped[at], int(drops[at])) for at in again]
+                cut, drops, turn = cut[again], drops[again], turn + 1
         return np.frombuffer(b"".join(found), np.int32)
 
 
@@ -197,20 +246,21 @@ def encoder_of(path: str, dropout: float, seed: int) -> Encoder:
     return Encoder(path, dropout, seed)
 
 
-def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = SEED) -> DataFrame:
+def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int = SEED,
+                     repeat: str | None = None) -> DataFrame:
     """(doc_id, n_tokens, ids, lossless) for every row of docs, whole texts, without a shuffle.
 
     lossless says whether the ids decode to the text again. NULL and empty
     texts have no ids and are lossless. Rows that repeat a doc_id and text get
-    the same ids. model_file has to be readable on every executor.
+    the same ids, unless they differ in the column named by repeat. model_file has to be readable on every executor.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = encoder_of(model_file, dropout, seed)
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                names, texts = batch.slice(low, ROWS_AT_ONCE).columns
-                ids = [encoder.encode(t, str(n)) for n, t in zip(names.to_pylist(), texts.to_pylist())]
+                names, texts, repeats = batch.slice(low, ROWS_AT_ONCE).columns
+                ids = [encoder.encode(t, f"{n} {r}") for n, t, r in zip(names.to_pylist(), texts.to_pylist(), repeats.to_pylist())]
                 same = [encoder.pieces.decode(i) == (t or "") for i, t in zip(ids, texts.to_pylist())]
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays(
@@ -218,7 +268,8 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT,
                                                                              pa.array(np.concatenate(ids))),
                      pa.array(same)], ["doc_id", "n_tokens", "ids", "lossless"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    number = F.col(repeat).cast("long") if repeat else F.lit(1).cast("long")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), number.alias("repeat")).mapInArrow(
         encode, "doc_id long, n_tokens long, ids array<int>, lossless boolean")
 
 
