@@ -185,6 +185,16 @@ def test_class_model_counts_and_beats_single_words(spark, docs, none):
     assert class_model.score_corpus(spark, none).count() == 0
 
 
+def test_every_frequent_word_gets_its_own_class(spark, monkeypatch):
+    # Made-up language: nouns follow "the", verbs follow "to", and their endings don't tell which is which.
+    made = spark.range(1000).select(F.col("id").alias("doc_id"), F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.concat(
+        F.when(i % 2 == 0, "the ").otherwise("to "), 2 * F.pmod(F.xxhash64("id", i), F.lit(200)) + i % 2, F.lit("abc"))), " ").alias("text"))
+    monkeypatch.setattr(class_model, "CORE_WORDS", 10)
+    monkeypatch.setattr(class_model, "KNOWN_WORDS", 200)  # the classes of the other half are joined
+    rows = [r for r in class_model.score_corpus(spark, made).collect() if r.held_out]
+    assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
+
+
 def test_fingerprints_add_up_and_measure_likeness(spark, docs):
     mark = lambda text: fingerprints.to_string(fingerprints.text_vector(text))
     assert mark("a b\nc d e\n\nf") == mark("f\nc d e\n\na b") != mark("a b\nc d e\nf")

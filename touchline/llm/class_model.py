@@ -5,11 +5,16 @@ it, then the word from its class. Exchange clustering finds the classes: word
 after word moves to the class that makes the training text most likely, until
 none gains by moving.
 
-Clustering works on ``CORE_WORDS`` frequent words and on ``SPELLING_GROUPS``
-groups that all other words fall into by their ending, so its tables have a
-fixed size while their counts come from every word of the corpus. The counts of
-single words stay distributed. Texts look up the ``KNOWN_WORDS`` most frequent
-ones on the spot; the others are joined.
+Every word that occurs ``OWN_CLASS_COUNT`` times or more is clustered for itself.
+Rarer ones say too little about their neighbours and share ``SPELLING_GROUPS``
+groups by their ending. These words and groups are the types of the model. Their
+number grows with the corpus, so their counts and classes stay distributed: in
+each round, tasks pick the best class of every type against the counts between
+classes, a small table. The first classes come from the ``CORE_WORDS`` most
+frequent words, clustered one after the other in one place.
+
+Texts look up the ``KNOWN_WORDS`` most frequent words on the spot; the others are
+joined.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from pyspark.sql import functions as F
 from touchline.llm.common import documents, staged
 
 CLASSES = 64
+OWN_CLASS_COUNT = 20
 CORE_WORDS = 1000
 SPELLING_GROUPS = 128
 KNOWN_WORDS = 100_000
@@ -37,13 +43,19 @@ WORD_SMOOTHING = 0.1
 # How many words after a class it takes to trust their classes as much as the overall class shares.
 CLASS_SMOOTHING = 2.0
 HELD_OUT_EVERY = 10
+# Rounds end when the log likelihood twice rises by less than this for each pair of neighbours.
+LEAST_GAIN = 1e-3
+# Up to so many types, a round sends all their classes to every task, which saves sorting the pairs.
+SENT_TYPES = 500_000
 
 # Partial counts, and looked up words, that a worker holds at once.
 HELD_WORDS = 400_000
 ROWS_AT_ONCE = 256
 
-TYPES = CORE_WORDS + SPELLING_GROUPS + 1
-END_TYPE = TYPES - 1
+# Types: spelling groups from 0, the end mark, and from OWN on the hashes of single words, with their group in the last bits.
+END = SPELLING_GROUPS
+OWN = 1 << 62
+HASH_SEED = 42  # as in Spark's xxhash64
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -51,33 +63,54 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def spelling_group(word: bytes) -> int:
-    return CORE_WORDS + xxhash.xxh32_intdigest(word[-3:]) % SPELLING_GROUPS
+    return xxhash.xxh64_intdigest(word[-3:], HASH_SEED) % SPELLING_GROUPS
+
+
+def own_type(word: bytes) -> int:
+    return xxhash.xxh64_intdigest(word, HASH_SEED) % OWN // SPELLING_GROUPS * SPELLING_GROUPS + OWN + spelling_group(word)
+
+
+def type_column(word: Column, n: Column) -> Column:
+    """The type of a word that occurs n times."""
+    group = F.xxhash64(F.substring(word.cast("binary"), -3, 3)).bitwiseAND(F.lit(SPELLING_GROUPS - 1))
+    own = F.xxhash64(word).bitwiseAND(F.lit(OWN - SPELLING_GROUPS)) + F.lit(OWN) + group
+    return F.when(n >= OWN_CLASS_COUNT, own).otherwise(group)
+
+
+@dataclass(frozen=True)
+class Known:
+    """The most frequent words, with spaces between. The first n_own have a type of their own; more_own: others may too."""
+
+    words: bytes
+    n_own: int
+    more_own: bool
 
 
 class Codes(dict):
-    """Word to its rank among the known words, or to len(known) plus its type."""
+    """Word to its rank among the known words. Others: len(known) plus their group, or own_type if they may have one."""
 
-    def __init__(self, known: list[bytes]):
-        super().__init__(zip(known, range(len(known))))
-        self.n_known = len(known)
+    def __init__(self, known: Known):
+        words = known.words.split()
+        super().__init__(zip(words, range(len(words))))
+        self.n_known, self.more_own = len(words), known.more_own
+        self.types = np.array([own_type(w) if i < known.n_own else spelling_group(w) for i, w in enumerate(words)]
+                              + list(range(SPELLING_GROUPS)) + [END], np.int64)
+        self.end = len(self.types) - 1
 
     def __missing__(self, word: bytes) -> int:
-        code = self.n_known + spelling_group(word)
+        code = own_type(word) if self.more_own else self.n_known + spelling_group(word)
         if len(self) < self.n_known + HELD_WORDS:
             self[word] = code
         return code
 
-    def types(self) -> np.ndarray:
-        """The type of each code."""
-        known = [i if i < CORE_WORDS else spelling_group(w) for w, i in list(self.items())[:self.n_known]]
-        return np.array(known + list(range(TYPES)))
+    def types_of(self, coded: np.ndarray) -> np.ndarray:
+        return np.where(coded < OWN, self.types[np.minimum(coded, self.end)], coded)
 
 
 @lru_cache(maxsize=2)
-def codes_of(known: bytes) -> tuple[Codes, np.ndarray]:
-    """One lookup for each worker process; known holds the words, most frequent first, with spaces between."""
-    codes = Codes(known.split())
-    return codes, codes.types()
+def codes_of(known: Known) -> Codes:
+    """One lookup for each worker process."""
+    return Codes(known)
 
 
 def word_counts(training: DataFrame) -> DataFrame:
@@ -102,34 +135,63 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def type_bigrams(training: DataFrame, known: bytes) -> np.ndarray:
-    """How often each type follows each other one, from the end mark before a text's first word to the one after its last."""
+def type_pairs(training: DataFrame, known: Known, types: DataFrame) -> DataFrame:
+    """(a, b, n): how often type b follows a, from the end mark before a text's first word to the one after its last."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, types = codes_of(known)
-        counted = np.zeros(TYPES * TYPES, np.int64)
+        codes = codes_of(known)
         for batch in batches:
             for low in range(0, batch.num_rows, 16 * ROWS_AT_ONCE):
-                found = [END_TYPE + len(types) - TYPES]
+                found = [codes.end]
                 for text in batch.column(0).slice(low, 16 * ROWS_AT_ONCE):
                     found += map(codes.__getitem__, words_of(text.as_py()))
-                    found.append(found[0])
-                of = types[np.array(found)]
-                counted += np.bincount(of[:-1] * TYPES + of[1:], minlength=TYPES * TYPES)
-        pairs = np.flatnonzero(counted)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counted[pairs])], ["pair", "n"])
+                    found.append(codes.end)
+                of = codes.types_of(np.array(found))
+                pairs = pa.table({"a": of[:-1], "b": of[1:]}).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
+                yield from pairs.select(["a", "b", "count_all"]).rename_columns(["a", "b", "n"]).to_batches()
+
+    pairs = training.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    if not known.more_own:
+        return pairs
+    for side in ("a", "b"):
+        pairs = pairs.join(types.select(F.col("type").alias(side), F.lit(True).alias("own")), side, "left").withColumn(
+            side, F.when((F.col(side) < OWN) | F.col("own"), F.col(side)).otherwise(_group(F.col(side)))).drop("own")
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
 
-    table = np.zeros(TYPES * TYPES)
-    # At most TYPES ** 2 rows, whatever the corpus.
-    summed = training.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
-    table[summed["pair"].to_numpy(np.int64)] = summed["n"]
-    return table.reshape(TYPES, TYPES)
+
+def _group(of: Column) -> Column:
+    return of.bitwiseAND(F.lit(SPELLING_GROUPS - 1))
 
 
 def _f(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def best_class(table: np.ndarray, behind: np.ndarray, ahead: np.ndarray, twice: float, old: int, least: float) -> int:
+    """The class, but the last, that makes the text most likely; old unless another gains more than least.
+
+    behind and ahead count the classes after and before the word, twice the word
+    after itself. The word is taken out of table, and twice out of both counts.
+    """
+    table[old] -= behind
+    table[:, old] -= ahead
+    table[old, old] += twice
+    behind[old] -= twice
+    ahead[old] -= twice
+    diagonal = np.arange(len(table))
+    now = _f(table)
+    row = _f(table + behind) - now
+    column = _f(table + ahead[:, None]) - now
+    own = table[diagonal, diagonal]
+    gain = (row.sum(axis=1) - row[diagonal, diagonal] + column.sum(axis=0) - column[diagonal, diagonal]
+            + _f(own + behind + ahead + twice) - _f(own))
+    # Whatever its class, the word follows others and is followed by them, which counts in their totals.
+    for totals, more in ((table.sum(axis=1) + ahead, behind.sum() + twice), (table.sum(axis=0) + behind, ahead.sum() + twice)):
+        gain -= _f(totals + more) - _f(totals)
+    new = int(np.argmax(gain[:-1]))
+    return new if gain[new] > gain[old] + least else old
+
+
 def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     """The class of each type. The end mark, the last type, keeps the last class for itself.
 
@@ -144,7 +206,6 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     table = member.T @ after
     least, moved = bigrams.sum() * 1e-9, True
     by_frequency = np.argsort(-bigrams.sum(axis=0), kind="stable")
-    diagonal = np.arange(classes)
     while moved:
         moved = False
         for word in by_frequency:
@@ -152,21 +213,7 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
             if old == movable or not (after[word].any() or before[word].any()):
                 continue
             behind, ahead = after[word].copy(), before[word].copy()
-            table[old] -= behind
-            table[:, old] -= ahead
-            table[old, old] += twice
-            behind[old] -= twice
-            ahead[old] -= twice
-            row = _f(table + behind) - _f(table)
-            column = _f(table + ahead[:, None]) - _f(table)
-            own = table[diagonal, diagonal]
-            gain = (row.sum(axis=1) - row[diagonal, diagonal] + column.sum(axis=0) - column[diagonal, diagonal]
-                    + _f(own + behind + ahead + twice) - _f(own))
-            for totals, more in ((table.sum(axis=1), behind.sum() + twice), (table.sum(axis=0), ahead.sum() + twice)):
-                gain -= _f(totals + more) - _f(totals)
-            new = int(np.argmax(gain[:movable]))
-            if gain[new] <= gain[old] + least:
-                new = old
+            new = best_class(table, behind, ahead, twice, old, least)
             table[new] += behind
             table[:, new] += ahead
             table[new, new] += twice
@@ -179,85 +226,181 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     return of
 
 
+def first_classes(spark: SparkSession, pairs: DataFrame, core: list[int]) -> np.ndarray:
+    """The classes of the core types, then of the spelling groups with all other words in them, then of the end mark."""
+    size = len(core) + SPELLING_GROUPS + 1
+    for side in ("a", "b"):
+        places = spark.createDataFrame(list(zip(core, range(len(core)))), f"{side} long, place int")
+        pairs = pairs.join(F.broadcast(places), side, "left").withColumn(side, F.coalesce("place", F.when(
+            F.col(side) == END, size - 1).otherwise(len(core) + _group(F.col(side))))).drop("place")
+    summed = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).toPandas()  # at most size ** 2 rows
+    bigrams = np.zeros((size, size))
+    bigrams[summed["a"].to_numpy(np.int64), summed["b"].to_numpy(np.int64)] = summed["n"]
+    return exchange_classes(bigrams, CLASSES)
+
+
+def refined_classes(spark: SparkSession, pairs: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """(type, class) and the counts between classes, after rounds in which every type may move to its best class.
+
+    Types that move at once don't see each other's moves, so half of them take
+    turns. A round counts only if the text gets more likely, so rounds end.
+    """
+    best, turn, small = None, 0, 0
+    sent = F.broadcast if classes.count() <= SENT_TYPES else lambda df: df
+    while True:
+        at = {side: sent(classes.select(F.col("type").alias(side), F.col("class").alias(f"class_{side}"))) for side in ("a", "b")}
+        near = staged(spark, pairs.join(at["a"], "a").join(at["b"], "b").select(F.inline(F.array(
+            F.struct(F.col("a").alias("type"), F.col("class_a").alias("class"), F.col("class_b").alias("slot"), "n",
+                     F.when(F.col("a") == F.col("b"), F.col("n")).otherwise(0).alias("twice")),
+            F.struct(F.col("b").alias("type"), F.col("class_b").alias("class"), (F.col("class_a") + CLASSES).alias("slot"), "n",
+                     F.lit(0).cast("long").alias("twice"))))).groupBy("type", "class", "slot").agg(
+            F.sum("n").alias("n"), F.sum("twice").alias("twice")), "near_classes")
+        table = np.zeros((CLASSES, CLASSES))
+        for row in near.where(F.col("slot") < CLASSES).groupBy("class", "slot").agg(F.sum("n").alias("n")).collect():
+            table[row["class"], row["slot"]] = row["n"]
+        likelihood = _f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum()
+        if best and likelihood <= best[0]:
+            return best[1:]
+        small = small + 1 if best and likelihood - best[0] < LEAST_GAIN * table.sum() else 0
+        best = likelihood, classes, table
+        if small == 2 or not table.any():  # neither half gains much
+            return best[1:]
+        classes = staged(spark, _moved(near, table, turn), "classes")
+        turn += 1
+
+
+def _moved(near: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
+    least = table.sum() * 1e-9
+
+    def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            types, old, slots, counts, twice, moves = batch.columns
+            new = old.to_numpy().copy()
+            for i in np.flatnonzero(moves.to_numpy(zero_copy_only=False)):
+                around = np.zeros(2 * CLASSES)
+                around[slots[i].values.to_numpy()] = counts[i].values.to_numpy()
+                new[i] = best_class(table.copy(), around[:CLASSES], around[CLASSES:], twice[i].as_py(), new[i], least)
+            yield pa.RecordBatch.from_arrays([types, pa.array(new)], ["type", "class"])
+
+    moves = (F.col("type") != END) & (F.pmod(F.xxhash64("type"), F.lit(2)) == turn % 2)
+    return near.groupBy("type", "class").agg(
+        F.collect_list(F.struct("slot", "n")).alias("around"), F.sum("twice").alias("twice")).select(
+        "type", "class", "around.slot", "around.n", "twice", moves.alias("moves")).mapInArrow(move, "type long, class int")
+
+
 @dataclass(frozen=True)
 class ClassModel:
     """log10 weights of a trained model; a text's score is their sum and that of its words' log10 smoothed counts."""
 
-    known: bytes
+    known: Known
     known_weights: np.ndarray
-    type_classes: np.ndarray
+    code_classes: np.ndarray
     class_steps: np.ndarray
     train_tokens: int
     vocabulary: int
     end_count: int
 
 
-def train(counts: DataFrame, training: DataFrame, n_texts: int) -> ClassModel:
-    """counts is word_counts(training), written or cached; n_texts the number of training texts."""
+def train(spark: SparkSession, counts: DataFrame, training: DataFrame, n_texts: int) -> tuple[ClassModel, DataFrame]:
+    """The model and the (type, class) of all types. counts is word_counts(training), written or cached; n_texts its texts."""
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    known = " ".join(top["word"]).encode()
+    n_own = int((top["n"] >= OWN_CLASS_COUNT).sum())
+    known = Known(" ".join(top["word"]).encode(), n_own, n_own == KNOWN_WORDS)
     total = counts.agg(F.sum("n"), F.count("*")).first()
-    bigrams = type_bigrams(training, known)
-    of = exchange_classes(bigrams, CLASSES)
-
-    @F.pandas_udf("long")
-    def word_type(words: pd.Series) -> pd.Series:
-        codes, types = codes_of(known)
-        return pd.Series(types[[codes[w.encode()] for w in words]])
-
-    distinct = np.zeros(TYPES)
-    distinct[END_TYPE] = 1
-    for row in counts.groupBy(word_type("word").alias("type")).count().collect():  # at most TYPES rows
-        distinct[row["type"]] += row["count"]
-    member = np.eye(CLASSES)[of]
-    table = member.T @ bigrams @ member
+    types = staged(spark, counts.groupBy(type_column(F.col("word"), F.col("n")).alias("type")).agg(F.count("*").alias("words")), "types")
+    pairs = staged(spark, type_pairs(training, known, types), "type_pairs")
+    codes = codes_of(known)
+    core = codes.types[:min(CORE_WORDS, n_own)].tolist()
+    first = first_classes(spark, pairs, core)
+    of_groups = first[len(core):-1].tolist()
+    of_core = spark.createDataFrame(list(zip(core, first.tolist())), "type long, core_class int")
+    classes = types.join(F.broadcast(of_core), "type", "left").select("type", F.coalesce("core_class", F.get(
+        F.lit(of_groups), _group(F.col("type")).cast("int"))).cast("int").alias("class"))
+    end = spark.createDataFrame([(END, CLASSES - 1)], "type long, class int")
+    classes, table = refined_classes(spark, pairs, staged(spark, classes.unionByName(end), "classes"))
+
+    looked_up = spark.createDataFrame(pd.DataFrame({"type": np.unique(codes.types)}))
+    found = {r["type"]: r["class"] for r in classes.join(F.broadcast(looked_up), "type").collect()}  # bounded by KNOWN_WORDS
+    found = dict(enumerate(of_groups)) | {END: CLASSES - 1} | found
+    distinct = np.zeros(CLASSES)
+    distinct[-1] = 1
+    for row in types.join(classes, "type").groupBy("class").agg(F.sum("words").alias("words")).collect():
+        distinct[row["class"]] += row["words"]
     shares = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     steps = (table + CLASS_SMOOTHING * shares) / (table.sum(axis=1, keepdims=True) + CLASS_SMOOTHING)
-    words_in = table.sum(axis=0) + WORD_SMOOTHING * (distinct @ member + 1)
-    return ClassModel(known, np.log10(top["n"].to_numpy(float) + WORD_SMOOTHING), of, np.log10(steps) - np.log10(words_in),
-                      int(total[0] or 0) + n_texts, int(total[1]) + (n_texts > 0), n_texts)
+    words_in = table.sum(axis=0) + WORD_SMOOTHING * (distinct + 1)
+    return ClassModel(known, np.log10(top["n"].to_numpy(float) + WORD_SMOOTHING), np.array([found[t] for t in codes.types.tolist()]),
+                      np.log10(steps) - np.log10(words_in), int(total[0] or 0) + n_texts, int(total[1]) + (n_texts > 0),
+                      n_texts), classes
+
+
+def joined_steps(spark: SparkSession, scored: DataFrame, model: ClassModel, classes: DataFrame) -> DataFrame:
+    """(row, rare_steps): the weights of the steps from or to words whose class isn't known on the spot."""
+    steps = scored.select("row", F.inline(F.arrays_zip("a", "b")))
+    of_groups = model.code_classes[-SPELLING_GROUPS - 1:-1].tolist()
+    for side in ("a", "b"):
+        steps = steps.join(classes.select(F.col("type").alias(side), F.col("class")), side, "left").withColumn(
+            f"class_{side}", F.coalesce("class", F.get(F.lit(of_groups), _group(F.col(side)).cast("int")))).drop("class")
+    weights = spark.createDataFrame([(i, j, float(w)) for (i, j), w in np.ndenumerate(model.class_steps)],
+                                    "class_a int, class_b int, weight double")
+    return steps.join(F.broadcast(weights), ["class_a", "class_b"]).groupBy("row").agg(F.sum("weight").alias("rare_steps"))
 
 
-def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
+def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, classes: DataFrame, counts: DataFrame) -> DataFrame:
     """docs' columns doc_id and held_out with n_tokens, n_known, train_tokens, base_score and score."""
-    shared = spark.sparkContext.broadcast(model)  # bounded by KNOWN_WORDS and TYPES
+    shared = spark.sparkContext.broadcast(model)  # bounded by KNOWN_WORDS
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        codes, types = codes_of(model.known)
-        classes = model.type_classes[types]
-        weights = np.concatenate([model.known_weights, np.zeros(TYPES)])
-        n_known, end = codes.n_known, model.type_classes[END_TYPE]
+        codes = codes_of(model.known)
+        n_known, end = codes.n_known, codes.end
+        # One more class, without weight, for words whose class has to be joined.
+        classes = np.append(model.code_classes, CLASSES)
+        class_steps = np.pad(model.class_steps, (0, 1))
+        weights = np.concatenate([model.known_weights, np.zeros(len(classes) - n_known)])
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(low, ROWS_AT_ONCE)
                 lengths, found, steps, sums, rare, times, ends = [], [], [], [], [], [], [0]
+                joined, joined_ends = [np.zeros((2, 0), np.int64)], [0]
                 for text in rows.column(2).to_pylist():
                     words = words_of(text)
                     coded = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                    path = np.concatenate([[end], classes[coded], [end]])
-                    others = Counter([words[i] for i in np.flatnonzero(coded >= n_known).tolist()])
+                    coded = np.concatenate([[end], coded, [end]])
+                    places = np.minimum(coded, end + 1)
+                    path = classes[places]
+                    if model.known.more_own:
+                        open_steps = np.flatnonzero((path[:-1] == CLASSES) | (path[1:] == CLASSES))
+                        of = codes.types_of(coded)
+                        joined.append(np.stack([of[open_steps], of[open_steps + 1]]))
+                    joined_ends.append(joined_ends[-1] + (joined[-1].shape[1] if model.known.more_own else 0))
+                    others = Counter([words[i] for i in np.flatnonzero(coded[1:-1] >= n_known).tolist()])
                     lengths.append(len(words) + 1)
                     found.append(len(words) - others.total())
-                    steps.append(model.class_steps[path[:-1], path[1:]].sum())
-                    sums.append(weights[coded].sum())
+                    steps.append(class_steps[path[:-1], path[1:]].sum())
+                    sums.append(weights[places].sum())
                     rare += others.keys()
                     times += others.values()
                     ends.append(len(rare))
-                edges = pa.array(ends, pa.int32())
+                edges, joined_edges = pa.array(ends, pa.int32()), pa.array(joined_ends, pa.int32())
+                before, after = np.concatenate(joined, axis=1)
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns[:2], pa.array(lengths, pa.int64()), pa.array(found, pa.int64()), pa.array(steps, pa.float64()),
                      pa.array(sums, pa.float64()), pa.ListArray.from_arrays(edges, pa.array(rare, pa.binary()).cast(pa.string())),
-                     pa.ListArray.from_arrays(edges, pa.array(times, pa.int64()))],
-                    ["doc_id", "held_out", "n_tokens", "known", "steps", "sums", "rare", "times"])
+                     pa.ListArray.from_arrays(edges, pa.array(times, pa.int64())),
+                     pa.ListArray.from_arrays(joined_edges, pa.array(before)), pa.ListArray.from_arrays(joined_edges, pa.array(after))],
+                    ["doc_id", "held_out", "n_tokens", "known", "steps", "sums", "rare", "times", "a", "b"])
 
     scored = staged(spark, docs.select("doc_id", "held_out", "text").mapInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, known long, steps double, sums double, rare array<string>, "
-               "times array<long>").withColumn("row", F.monotonically_increasing_id()), "scored_texts")
+               "times array<long>, a array<long>, b array<long>").withColumn("row", F.monotonically_increasing_id()), "scored_texts")
     rare = scored.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("times").alias("times"))))
     rare = rare.join(counts, "word", "left").groupBy("row").agg(
         F.sum(F.col("times") * F.log10(F.coalesce("n", F.lit(0)) + WORD_SMOOTHING)).alias("rare_sums"),
         F.sum(F.when(F.col("n").isNotNull(), F.col("times")).otherwise(0)).alias("rare_known"))
+    if model.known.more_own:
+        scored = scored.join(joined_steps(spark, scored, model, classes), "row", "left").withColumn(
+            "steps", F.col("steps") + F.coalesce("rare_steps", F.lit(0.0)))
     end_weight = float(np.log10(model.end_count + WORD_SMOOTHING))
     sums = F.col("sums") + F.coalesce("rare_sums", F.lit(0.0)) + end_weight
     base = float(np.log10(model.train_tokens + WORD_SMOOTHING * (model.vocabulary + 1)))
@@ -285,7 +428,7 @@ def score_corpus(spark: SparkSession, docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", held_out(F.col("doc_id")).alias("held_out"))
     training = docs.where("NOT held_out")
     counts = staged(spark, word_counts(training), "word_counts")
-    return score_texts(spark, docs, train(counts, training, training.count()), counts)
+    return score_texts(spark, docs, *train(spark, counts, training, training.count()), counts)
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:
