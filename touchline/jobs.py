@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans import checks, competitions, events, gold, models, pipeline, players, ratings, reconcile, reports, silver, tournaments
+from touchline.plans import (checks, competitions, events, file_updates, forecasts, gold, histories, models, pipeline, player_search,
+                             players, ratings, reconcile, reports, silver, tournaments)
 from touchline.session import fresh_work_dir
 from touchline.streaming import matches as streams
 from touchline.sources import landed_csv, landed_files, tables
@@ -441,6 +442,11 @@ def snapshot_changes(spark: SparkSession, base: str) -> DataFrame:
     return landed_files.snapshot_changes(tables.landed_files(spark, base), pipeline.FILE_COLUMNS[landed_files.MATCHES])
 
 
+def gold_delta_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Take in what each delivered file changes, keep the gold tables current, and list the teams it changed."""
+    return file_updates.gold_delta_refresh(spark, tables.landed_files(spark, base), root or fresh_work_dir(spark, "gold_by_file"))
+
+
 def csv_to_gold_refresh(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Load the newest delivered files into bronze, silver and gold; return each team's results and discipline."""
     return pipeline.landed_files_refresh(spark, tables.landed_files(spark, base),
@@ -482,6 +488,11 @@ def live_scoreboard(spark: SparkSession, base: str, root: str | None = None) ->
 
 # ------------------------------------------------------ ratings and models
 
+def title_odds(spark: SparkSession, base: str) -> DataFrame:
+    """Each knockout team's chance of the title, from playing out the rounds after the group stage."""
+    return forecasts.title_odds(tables.raw_matches(spark, base))
+
+
 def pagerank_teams(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of teams over the loser-to-winner graph of played matches."""
     return ratings.pagerank_teams(spark, tables.raw_matches(spark, base))
@@ -500,3 +511,44 @@ def match_outcome_model(spark: SparkSession, base: str) -> DataFrame:
 def player_role_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Playing roles of players from k-means on per-ninety rates."""
     return models.player_role_clusters(tables.raw_players(spark, base))
+
+
+# ---------------------------------------------------------------- histories
+
+def match_history(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Write every content that a match has had with the time for which it held; return its main columns."""
+    history = pipeline.replace_table(spark, "match_history", histories.match_history(tables.raw_matches(spark, base)),
+                                     root or fresh_work_dir(spark, "history"))
+    return history.select(*histories.HISTORY_COLUMNS)
+
+
+def form_at_kickoff(spark: SparkSession, base: str) -> DataFrame:
+    """How both teams stood in the competition when each match kicked off."""
+    return histories.form_at_kickoff(tables.raw_matches(spark, base))
+
+
+def longest_unbeaten_runs(spark: SparkSession, base: str) -> DataFrame:
+    """Each team's longest series of matches without a defeat."""
+    return histories.longest_unbeaten_runs(tables.raw_matches(spark, base))
+
+
+def win_chains(spark: SparkSession, base: str) -> DataFrame:
+    """The fewest wins that link each team to the one with most wins."""
+    return histories.win_chains(tables.raw_matches(spark, base))
+
+
+def goals_while_on_pitch(spark: SparkSession, base: str) -> DataFrame:
+    """Goals for and against their team while substitutes were playing."""
+    return events.goals_while_on_pitch(tables.raw_events(spark, base), tables.raw_matches(spark, base))
+
+
+# ---------------------------------------------------------- player searches
+
+def best_player_front(spark: SparkSession, base: str) -> DataFrame:
+    """Players of each competition whom nobody beats on all measures."""
+    return player_search.best_player_front(tables.raw_players(spark, base))
+
+
+def misspelled_players(spark: SparkSession, base: str) -> DataFrame:
+    """Player names so alike that one may be a misspelling of the other."""
+    return player_search.misspelled_players(tables.raw_players(spark, base))

@@ -62,19 +62,19 @@ def side_rows(matches: DataFrame, keep: Sequence[str] = (), stats: Sequence[str]
             .withColumn("points", result_points("result")))
 
 
-def silver_side_rows(matches: DataFrame) -> DataFrame:
-    """The silver team-match reshape of every delivered row.
+def silver_side_rows(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The silver team-match reshape of every delivered row, with the ``keep`` columns copied.
 
     A side is kept when its own score is recorded; goals_conceded may be
     NULL, and then the result is 'D'. Shoot-outs, whose scores are both
     NULL, give no rows.
     """
     sides = matches.select(F.inline(F.array(
-        F.struct(F.col("date"), F.col("round"), F.col("home_team").alias("team"),
+        F.struct(*keep, F.col("date"), F.col("round"), F.col("home_team").alias("team"),
                  F.col("away_team").alias("opponent"), F.lit("home").alias("venue"),
                  F.col("home_score").cast("bigint").alias("goals_scored"),
                  F.col("away_score").cast("bigint").alias("goals_conceded")),
-        F.struct(F.col("date"), F.col("round"), F.col("away_team").alias("team"),
+        F.struct(*keep, F.col("date"), F.col("round"), F.col("away_team").alias("team"),
                  F.col("home_team").alias("opponent"), F.lit("away").alias("venue"),
                  F.col("away_score").cast("bigint").alias("goals_scored"),
                  F.col("home_score").cast("bigint").alias("goals_conceded")),

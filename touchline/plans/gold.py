@@ -8,7 +8,7 @@ tables and is used by the tests as an independent check.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.expressions import pct, round_half_up, safe_divide, weighted_score
@@ -153,10 +153,14 @@ def top_attackers(players: DataFrame) -> DataFrame:
     """Outfield attacking totals per team with conversion and accuracy rates
     taken from the totals. Presentation order: ``ATTACKERS_ORDER``.
     """
-    t = _team_shooting_totals(players)
-    return t.select("team", "total_goals", "total_assists", "total_shots", "total_shots_on_target",
-                    pct("total_goals", "total_shots").alias("conversion_rate_pct"),
-                    pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"))
+    return attacking_rates(_team_shooting_totals(players))
+
+
+def attacking_rates(totals: DataFrame) -> DataFrame:
+    """Attacking totals with their rates, from outfield totals per team."""
+    return totals.select("team", "total_goals", "total_assists", "total_shots", "total_shots_on_target",
+                         pct("total_goals", "total_shots").alias("conversion_rate_pct"),
+                         pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"))
 
 
 def most_efficient_teams(players: DataFrame, shots_above: int = 5) -> DataFrame:
@@ -164,12 +168,16 @@ def most_efficient_teams(players: DataFrame, shots_above: int = 5) -> DataFrame:
     Presentation order: ``EFFICIENCY_ORDER`` (the rounded conversion rate,
     then team).
     """
-    t = _team_shooting_totals(players).where(F.col("total_shots") > shots_above)
-    return t.select("team", "total_goals", "total_shots",
-                    F.col("total_shots_on_target").alias("shots_on_target"),
-                    pct("total_goals", "total_shots").alias("shot_conversion_pct"),
-                    pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"),
-                    pct("total_goals", "total_shots_on_target").alias("goals_per_shot_on_target_pct"))
+    return shot_efficiency(_team_shooting_totals(players), shots_above)
+
+
+def shot_efficiency(totals: DataFrame, shots_above: int = 5) -> DataFrame:
+    """Shot conversion from outfield totals per team, for teams with more than ``shots_above`` shots."""
+    return totals.where(F.col("total_shots") > shots_above).select(
+        "team", "total_goals", "total_shots", F.col("total_shots_on_target").alias("shots_on_target"),
+        pct("total_goals", "total_shots").alias("shot_conversion_pct"),
+        pct("total_shots_on_target", "total_shots").alias("shot_accuracy_pct"),
+        pct("total_goals", "total_shots_on_target").alias("goals_per_shot_on_target_pct"))
 
 
 _TEAM_TOTALS_SQL = """
@@ -209,6 +217,11 @@ def discipline_table(players: DataFrame) -> DataFrame:
     per_player = (players.groupBy("team", "player")
                   .agg(F.sum("cards_yellow").alias("y"), F.sum("cards_red").alias("r"),
                        F.sum("fouls").alias("f"), F.count("fouls").alias("nf")))
+    return discipline_by_team(per_player)
+
+
+def discipline_by_team(per_player: DataFrame) -> DataFrame:
+    """The discipline table from each player's yellow (y) and red (r) cards, fouls (f) and rows with fouls (nf)."""
     per_team = (per_player.groupBy("team")
                 .agg(F.sum("y").cast("bigint").alias("yellow_cards"),
                      F.sum("r").cast("bigint").alias("red_cards"),
@@ -270,17 +283,21 @@ RATING_COLUMNS = ["player", "team", "position", "club", "age", "games", "minutes
 RATING_ORDER = [("performance_score", True)] + [(c, False) for c in RATING_COLUMNS if c != "performance_score"]
 
 
+def performance_score(weights: dict[str, float] | None = None) -> Column:
+    """The weighted score per game, rounded to two decimals."""
+    return round_half_up(safe_divide(weighted_score(weights or RATING_WEIGHTS), "games"), 2)
+
+
 def player_of_tournament(players: DataFrame, weights: dict[str, float] | None = None,
                          min_games: int = 2, k: int = 20) -> DataFrame:
     """The first ``k`` outfield players with at least ``min_games`` games by
     weighted score per game (3 per goal, 2 per assist, 0.5 per shot on
     target), rounded to two decimals; a NULL term gives a NULL score, last.
     """
-    total = weighted_score(weights or RATING_WEIGHTS)
     rows = outfield(players).where(F.col("games") >= min_games).select(
         "player", "team", "position", "club", "age", "games", "minutes", "goals", "assists",
         F.col("goals_assists").alias("goal_contributions"), "shots_on_target",
-        round_half_up(safe_divide(total, "games"), 2).alias("performance_score"))
+        performance_score(weights).alias("performance_score"))
     return top_k(rows, RATING_ORDER, k)
 
 

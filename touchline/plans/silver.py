@@ -6,6 +6,8 @@ projection and a filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,24 +22,25 @@ PLAYER_COUNT_COLUMNS = ("games", "minutes", "goals", "assists", "goals_assists",
 PLAYER_COLUMNS = PLAYER_TEXT_COLUMNS + PLAYER_COUNT_COLUMNS
 
 
-def silver_team_matches(matches: DataFrame) -> DataFrame:
+def silver_team_matches(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per side of every delivered match row whose own score is known.
 
     Every delivered row counts (repeats and versions included), as the
-    bronze table is treated as one snapshot. Output is a bag.
+    bronze table is treated as one snapshot. Output is a bag. ``keep`` names
+    columns to copy in front.
     """
-    return silver_side_rows(matches.select("date", "round", "home_team", "away_team",
-                                           "home_score", "away_score")).select(*TEAM_MATCH_COLUMNS)
+    return silver_side_rows(matches.select(*keep, "date", "round", "home_team", "away_team",
+                                           "home_score", "away_score"), keep).select(*keep, *TEAM_MATCH_COLUMNS)
 
 
-def silver_players(players: DataFrame) -> DataFrame:
+def silver_players(players: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Player rows whose goals are recorded, with the eighteen known columns.
 
     Goalkeepers and other NULLs stay; ``goals_assists`` is copied, never
-    recomputed.
+    recomputed. ``keep`` names columns to copy in front.
     """
     return (players.where(F.col("goals").isNotNull())
-            .select(*[F.col(c) for c in PLAYER_TEXT_COLUMNS],
+            .select(*keep, *[F.col(c) for c in PLAYER_TEXT_COLUMNS],
                     *[F.col(c).cast("bigint").alias(c) for c in PLAYER_COUNT_COLUMNS]))
 
 
