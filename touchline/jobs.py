@@ -16,6 +16,7 @@ from touchline.plans import (checks, competitions, events, file_updates, forecas
                              players, ratings, reconcile, reports, silver, tournaments)
 from touchline.session import fresh_work_dir
 from touchline.streaming import matches as streams
+from touchline.streaming import score_alerts as alerts
 from touchline.sources import landed_csv, landed_files, tables
 
 
@@ -486,6 +487,12 @@ def live_scoreboard(spark: SparkSession, base: str, root: str | None = None) ->
                                    root or fresh_work_dir(spark, "stream_scoreboard"))
 
 
+def score_alerts(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Delivered scores that disagree with the match's events, from the streams of both."""
+    return alerts.score_alerts(spark, tables.table_path(base, tables.RAW_MATCHES), tables.table_path(base, tables.RAW_EVENTS),
+                               root or fresh_work_dir(spark, "stream_alerts"))
+
+
 # ------------------------------------------------------ ratings and models
 
 def title_odds(spark: SparkSession, base: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.operators.ranking import sort_columns
 from touchline.operators.standings import STANDINGS_COLUMNS
@@ -84,17 +85,34 @@ class GoldByFile:
     records are set aside with their reasons.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files_per_commit: int = 50):
+    def __init__(self, spark: SparkSession, root: str, files_per_commit: int = 100):
         self.spark = spark
         self.store = LayerStore(spark, root)
         self.files_per_commit = files_per_commit
+        # Where each published run keeps its tables, read once and added to at every commit.
+        published = self.store.manifest().orderBy("run_id").collect() if path_exists(spark, self.store.manifest_path) else []
+        self.paths = [(r["table_name"], r["run_id"], r["path"]) for r in published]
+        self.schemas: dict[str, T.StructType] = {}
 
     def started(self) -> bool:
-        return path_exists(self.spark, self.store.manifest_path)
+        return bool(self.paths)
+
+    def _runs(self, name: str, run_ids: set[str] | None = None) -> DataFrame:
+        """A table that only grows, whole or as far as the given runs wrote it."""
+        return self._read(name, *[path for table, run_id, path in self.paths
+                                  if table == name and (run_ids is None or run_id in run_ids)])
+
+    def _newest(self, name: str) -> DataFrame:
+        return self._read(name, [path for table, _, path in self.paths if table == name][-1])
+
+    def _read(self, name: str, *paths: str) -> DataFrame:
+        if name not in self.schemas:
+            self.schemas[name] = self.spark.read.parquet(paths[0]).schema
+        return self.spark.read.schema(self.schemas[name]).parquet(*paths)
 
     def applied_files(self) -> DataFrame:
         """Every applied file in order (``step``), with the reason if it was rejected."""
-        return self.store.runs("applied_files")
+        return self._runs("applied_files")
 
     def active_files(self) -> DataFrame:
         """The accepted file applied last, per competition and kind."""
@@ -104,12 +122,12 @@ class GoldByFile:
     def table(self, name: str) -> DataFrame:
         """A published gold table, or the bronze or silver rows of the active files."""
         if name.startswith(("bronze_", "silver_", "leading_")):
-            return self.store.runs(name).join(self.active_files().select("file_name"), "file_name", "left_semi")
-        return self.store.read(name)
+            return self._runs(name).join(self.active_files().select("file_name"), "file_name", "left_semi")
+        return self._newest(name)
 
     def changes(self) -> DataFrame:
         """What every applied file changed, per team."""
-        return self.store.runs("team_changes")
+        return self._runs("team_changes")
 
     def apply(self, files: DataFrame) -> int:
         """Apply all files that are new and return how many there were."""
@@ -147,7 +165,8 @@ class GoldByFile:
 
         def stored(tables: dict[str, DataFrame]) -> list[DataFrame]:
             written.update(store.write_all(tables, run_id))
-            return [spark.read.parquet(written[name][0]) for name in tables]
+            self.schemas.update({name: rows.schema for name, rows in tables.items()})
+            return [self._read(name, written[name][0]) for name in tables]
 
         first = not self.started()
         start = 0 if first else self.applied_files().agg(F.max("step")).first()[0] + 1
@@ -174,12 +193,12 @@ class GoldByFile:
 
         def moved(name: str, keys: list[str], sums: tuple[str, ...]) -> DataFrame:
             """The totals before these files and what each step adds to them."""
-            new = spark.read.parquet(written[name][0])
+            new = self._read(name, written[name][0])
             old_runs = runs - {run_id}
-            parts = new.unionByName(store.runs(name, old_runs)) if old_runs else new
+            parts = new.unionByName(self._runs(name, old_runs)) if old_runs else new
             steps = parts.join(moves, "file_name").select(*keys, "step", *[(F.col(c) * F.col("sign")).alias(c) for c in sums])
             if not first:
-                steps = steps.unionByName(store.read(f"{name}_total").withColumn("step", F.lit(BEFORE_ALL).cast("bigint")))
+                steps = steps.unionByName(self._newest(f"{name}_total").withColumn("step", F.lit(BEFORE_ALL).cast("bigint")))
             return steps.groupBy(*keys, "step").agg(*[F.sum(c).alias(c) for c in sums])
 
         def total(steps: DataFrame, keys: list[str], sums: tuple[str, ...], rows: str) -> DataFrame:
@@ -198,8 +217,8 @@ class GoldByFile:
         active = active.groupBy("competition", "kind").agg(F.max_by("file_name", "step").alias("file_name")).select("file_name")
 
         def current(name: str) -> DataFrame:
-            rows = spark.read.parquet(written[name][0])
-            return (rows if first else rows.unionByName(store.runs(name))).join(active, "file_name", "left_semi")
+            rows = self._read(name, written[name][0])
+            return (rows if first else rows.unionByName(self._runs(name))).join(active, "file_name", "left_semi")
 
         leaders, shooting = current("leading_players"), shooting_totals(player_total)
         stored({"team_standings": standings(result_total), "top_attackers": gold.attacking_rates(shooting),
@@ -208,6 +227,7 @@ class GoldByFile:
                 "player_of_tournament": gold.player_of_tournament(leaders),
                 "comeback_matches": gold.comeback_matches(current("bronze_matches"))})
         store.commit(run_id, [(name, *entry) for name, entry in written.items()])
+        self.paths += [(name, run_id, path) for name, (path, _) in written.items()]
 
 
 def standings(totals: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Title chances at the end of the group stage, from playing out the knockout rounds many times.
 
-Only group results tell how strong a team is; what later rounds brought is
-not looked at, so past forecasts can be judged by how things went.
+Only matches before the first knockout day tell how strong a team is; what
+came later is not looked at, so past forecasts can be judged by how things went.
 
 Spark brings a competition's knockout teams together in one small row. Its
 draws come from a generator seeded by the competition's name, so they don't
@@ -22,27 +22,32 @@ from touchline.operators.versions import latest_versions, played
 from touchline.plans.tournaments import GROUP_STAGE, ROUNDS
 
 KNOCKOUT_ROUNDS = tuple(r for r in ROUNDS if r not in (GROUP_STAGE, "Third-place match"))
+USUAL_GOALS = 1.3  # a side's goals a match, for competitions without group results
 ODDS_SCHEMA = ("competition string, team string, first_round string, title_chance double, final_chance double, "
                "wins_expected double")
 
 
-def team_rates(group_matches: DataFrame, usual_matches: float) -> DataFrame:
-    """Goals scored and conceded a match by each team, relative to its competition's mean.
+def team_rates(sides: DataFrame, entrants: DataFrame, usual_matches: float) -> DataFrame:
+    """(competition, team, attack, leak): goals scored and conceded a match before the knockout, relative to the mean.
 
-    ``usual_matches`` matches of mean strength are added to every team's, as
-    three matches say little about it.
+    All earlier matches of a team count, those of other competitions too, as
+    three group matches say little about it. ``usual_matches`` matches of
+    mean strength are added to every team's. Matches are summed per team and
+    day, and each entrant looks back over these sums.
     """
-    sides = side_rows(played(group_matches), keep=["competition"])
-    by_team = sides.groupBy("competition", "team").agg(
-        F.count("*").alias("n"), F.sum("gf").alias("scored"), F.sum("ga").alias("conceded"))
-    all_teams = Window.partitionBy("competition")
-    mean = F.greatest(F.sum("scored").over(all_teams) / F.sum("n").over(all_teams), F.lit(0.1))
+    days = sides.groupBy("team", "date").agg(F.count("*").alias("n"), F.sum("gf").alias("scored"), F.sum("ga").alias("conceded"))
+    none = F.lit(0).cast("bigint")
+    looking_back = entrants.select("competition", "team", "mean", F.col("start").alias("date"), *[none.alias(c) for c in ("n", "scored", "conceded")])
+    # An entrant's row stands before the matches of its own day.
+    earlier = Window.partitionBy("team").orderBy("date", F.col("competition").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = days.unionByName(looking_back, allowMissingColumns=True).select(
+        "competition", "team", "mean", *[F.sum(c).over(earlier).alias(c) for c in ("n", "scored", "conceded")])
 
     def rate(goals: str):
         return (F.col(goals) / F.col("mean") + usual_matches) / (F.col("n") + usual_matches)
 
-    return by_team.withColumn("mean", mean).select("competition", "team", "mean", rate("scored").alias("attack"),
-                                                   rate("conceded").alias("leak"))
+    return rows.where(F.col("competition").isNotNull()).select("competition", "team", rate("scored").alias("attack"),
+                                                               rate("conceded").alias("leak"))
 
 
 def first_pairings(matches: DataFrame) -> DataFrame:
@@ -50,9 +55,9 @@ def first_pairings(matches: DataFrame) -> DataFrame:
     step = F.array_position(F.array(*[F.lit(r) for r in KNOCKOUT_ROUNDS]), F.col("round"))
     knockout = (matches.withColumn("step", step)
                 .where((F.col("step") > 0) & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()))
-    first = knockout.groupBy("competition").agg(F.min("step").alias("step"))
+    first = knockout.groupBy("competition").agg(F.min("step").alias("step"), F.min("date").alias("start"))
     return knockout.join(first, ["competition", "step"]).select(
-        "competition", "round", F.inline(F.array(*[
+        "competition", "round", "start", F.inline(F.array(*[
             F.struct(F.struct("match_id", F.lit(i).alias("side")).alias("place"), F.col(team).alias("team"))
             for i, team in enumerate(("home_team", "away_team"))])))
 
@@ -78,20 +83,22 @@ def play_out(attack: np.ndarray, leak: np.ndarray, mean: float, n_draws: int, se
     return np.bincount(left.ravel(), minlength=len(attack)) / n_draws, finals, wins
 
 
-def title_odds(matches: DataFrame, n_draws: int = 2000, usual_matches: float = 4.0, seed: int = 0) -> DataFrame:
+def title_odds(matches: DataFrame, n_draws: int = 2000, usual_matches: float = 40.0, seed: int = 0) -> DataFrame:
     """Each knockout team's chance of the title and of the final, and the wins to expect of it.
 
     One row per team in a competition's first knockout round; title chances
     add up to 1 per competition. The bracket follows match ids: winners of
-    neighbouring matches meet. Teams without group results count as average.
+    neighbouring matches meet. Teams without earlier results count as average.
     Competitions without a knockout match give no rows.
     """
-    latest = latest_versions(matches, ("competition", "round", "home_team", "away_team", "home_score", "away_score"))
-    rates = team_rates(latest.where((F.col("round") == GROUP_STAGE) & F.col("competition").isNotNull()), usual_matches)
-    brackets = (first_pairings(latest).join(rates, ["competition", "team"], "left").groupBy("competition").agg(
-        F.first("round").alias("round"), F.coalesce(F.max("mean"), F.lit(1.3)).alias("mean"),
-        F.sort_array(F.collect_list(F.struct("place", "team", F.coalesce("attack", F.lit(1.0)).alias("attack"),
-                                             F.coalesce("leak", F.lit(1.0)).alias("leak")))).alias("sides")))
+    latest = latest_versions(matches).where(F.col("competition").isNotNull())
+    sides = side_rows(played(latest), keep=["competition", "date", "round"]).where(F.col("team").isNotNull() & F.col("date").isNotNull())
+    means = sides.where(F.col("round") == GROUP_STAGE).groupBy("competition").agg(F.greatest(F.avg("gf"), F.lit(0.1)).alias("mean"))
+    places = first_pairings(latest).join(means, "competition", "left").fillna(USUAL_GOALS, "mean")
+    entrants = places.select("competition", "team", "mean", "start").distinct()
+    brackets = (places.join(team_rates(sides, entrants, usual_matches), ["competition", "team"]).groupBy("competition").agg(
+        F.first("round").alias("round"), F.first("mean").alias("mean"),
+        F.sort_array(F.collect_list(F.struct("place", "team", "attack", "leak"))).alias("sides")))
     rows = brackets.select("competition", "round", "mean", F.col("sides.team").alias("team"), F.col("sides.attack").alias("attack"),
                            F.col("sides.leak").alias("leak"), F.xxhash64("competition", F.lit(seed)).alias("seed"))
 

@@ -98,13 +98,6 @@ class LayerStore:
             raise KeyError(f"no committed table named {name!r} under {self.root}")
         return self.spark.read.parquet(paths[name])
 
-    def runs(self, name: str, run_ids: Iterable[str] | None = None) -> DataFrame:
-        """All committed runs of a table that only grows, or the named ones, as one DataFrame."""
-        entries = self.manifest().where(F.col("table_name") == name)
-        if run_ids is not None:
-            entries = entries.where(F.col("run_id").isin(list(run_ids)))
-        return self.spark.read.parquet(*[r["path"] for r in entries.orderBy("run_id").select("path").collect()])
-
     def register_views(self, names: Iterable[str] | None = None) -> None:
         """Expose the current tables as temporary views under their names."""
         paths = self.current_paths()
