@@ -7,14 +7,15 @@ none gains by moving.
 
 Every word that occurs ``OWN_CLASS_COUNT`` times or more is clustered for itself.
 Rarer ones say too little about their neighbours and share ``SPELLING_GROUPS``
-groups by their ending. These words and groups are the types of the model. Their
-number grows with the corpus, so their counts and classes stay distributed: in
-each round, tasks pick the best class of every type against the counts between
-classes, a small table. The first classes come from the ``CORE_WORDS`` most
-frequent words, clustered one after the other in one place.
-
-Texts look up the ``KNOWN_WORDS`` most frequent words on the spot; the others are
-joined.
+groups by their ending. These words and groups are the types of the model. The
+first classes come from the ``CORE_WORDS`` most frequent words, clustered one after
+the other in one place. Then, in each round, tasks pick the best class of many
+types at once against the counts between classes, a small table.
+
+The ``KNOWN_WORDS`` most frequent words have a number, and tasks know their classes.
+So what stands around each type is counted and brought together once; a round
+only reads it. The number of other words with a class of their own grows with the
+corpus. Theirs are rows of a table, found from the known words around them.
 """
 
 from __future__ import annotations
@@ -37,23 +38,24 @@ CLASSES = 64
 OWN_CLASS_COUNT = 20
 CORE_WORDS = 1000
 SPELLING_GROUPS = 128
-KNOWN_WORDS = 100_000
+KNOWN_WORDS = 200_000
 # Added to the count of every word, and to that of one word that stands for all unseen ones.
 WORD_SMOOTHING = 0.1
 # How many words after a class it takes to trust their classes as much as the overall class shares.
 CLASS_SMOOTHING = 2.0
 HELD_OUT_EVERY = 10
-# Rounds end when the log likelihood twice rises by less than this for each pair of neighbours.
-LEAST_GAIN = 1e-3
-# Up to so many types, a round sends all their classes to every task, which saves sorting the pairs.
-SENT_TYPES = 500_000
+# A word moves if that raises the log likelihood by this for each pair of neighbours.
+LEAST_GAIN = 1e-6
+# Types move in so many turns, more after a round that made the text less likely, up to the last number.
+TURNS, MOST_TURNS = 2, 64
+# Pairs of neighbours that a worker combines at once.
+HELD_PAIRS = 1 << 21
 
 # Partial counts, and looked up words, that a worker holds at once.
 HELD_WORDS = 400_000
 ROWS_AT_ONCE = 256
 
-# Types: spelling groups from 0, the end mark, and from OWN on the hashes of single words, with their group in the last bits.
-END = SPELLING_GROUPS
+# From OWN on: hashes of words without a number that may have a class of their own, with their group in the last bits.
 OWN = 1 << 62
 HASH_SEED = 42  # as in Spark's xxhash64
 
@@ -70,13 +72,6 @@ def own_type(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word, HASH_SEED) % OWN // SPELLING_GROUPS * SPELLING_GROUPS + OWN + spelling_group(word)
 
 
-def type_column(word: Column, n: Column) -> Column:
-    """The type of a word that occurs n times."""
-    group = F.xxhash64(F.substring(word.cast("binary"), -3, 3)).bitwiseAND(F.lit(SPELLING_GROUPS - 1))
-    own = F.xxhash64(word).bitwiseAND(F.lit(OWN - SPELLING_GROUPS)) + F.lit(OWN) + group
-    return F.when(n >= OWN_CLASS_COUNT, own).otherwise(group)
-
-
 @dataclass(frozen=True)
 class Known:
     """The most frequent words, with spaces between. The first n_own have a type of their own; more_own: others may too."""
@@ -87,15 +82,18 @@ class Known:
 
 
 class Codes(dict):
-    """Word to its rank among the known words. Others: len(known) plus their group, or own_type if they may have one."""
+    """Word to its rank among the known words. Others: len(known) plus their group, or own_type if they may have one.
+
+    The last code is the end mark's. ``types`` gives the code under which each code is clustered: its own or its group's.
+    """
 
     def __init__(self, known: Known):
         words = known.words.split()
         super().__init__(zip(words, range(len(words))))
         self.n_known, self.more_own = len(words), known.more_own
-        self.types = np.array([own_type(w) if i < known.n_own else spelling_group(w) for i, w in enumerate(words)]
-                              + list(range(SPELLING_GROUPS)) + [END], np.int64)
-        self.end = len(self.types) - 1
+        self.end = self.n_known + SPELLING_GROUPS
+        self.types = np.arange(self.end + 1)
+        self.types[known.n_own:self.n_known] = [self.n_known + spelling_group(w) for w in words[known.n_own:]]
 
     def __missing__(self, word: bytes) -> int:
         code = own_type(word) if self.more_own else self.n_known + spelling_group(word)
@@ -103,8 +101,9 @@ class Codes(dict):
             self[word] = code
         return code
 
-    def types_of(self, coded: np.ndarray) -> np.ndarray:
-        return np.where(coded < OWN, self.types[np.minimum(coded, self.end)], coded)
+    def seen(self, coded: np.ndarray) -> np.ndarray:
+        """The codes with words without a number in their group."""
+        return np.where(coded < OWN, coded, self.n_known + coded % SPELLING_GROUPS)
 
 
 @lru_cache(maxsize=2)
@@ -135,32 +134,45 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def type_pairs(training: DataFrame, known: Known, types: DataFrame) -> DataFrame:
-    """(a, b, n): how often type b follows a, from the end mark before a text's first word to the one after its last."""
+def neighbours(training: DataFrame, known: Known) -> DataFrame:
+    """(type, near, n): for each type the codes before and after it and how often they stand there.
 
+    ``near`` is twice the neighbour's code, and one more if it stands before.
+    A text begins and ends with the end mark. One row per type; it has at
+    most two entries per known word.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = codes_of(known)
-        for batch in batches:
-            for low in range(0, batch.num_rows, 16 * ROWS_AT_ONCE):
-                found = [codes.end]
-                for text in batch.column(0).slice(low, 16 * ROWS_AT_ONCE):
-                    found += map(codes.__getitem__, words_of(text.as_py()))
-                    found.append(codes.end)
-                of = codes.types_of(np.array(found))
-                pairs = pa.table({"a": of[:-1], "b": of[1:]}).group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
-                yield from pairs.select(["a", "b", "count_all"]).rename_columns(["a", "b", "n"]).to_batches()
-
-    pairs = training.select("text").mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    if not known.more_own:
-        return pairs
-    for side in ("a", "b"):
-        pairs = pairs.join(types.select(F.col("type").alias(side), F.lit(True).alias("own")), side, "left").withColumn(
-            side, F.when((F.col(side) < OWN) | F.col("own"), F.col(side)).otherwise(_group(F.col(side)))).drop("own")
-    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
+        codes, held, n_held = codes_of(known), [], 0
+
+        def combined() -> Iterator[pa.RecordBatch]:
+            coded = np.concatenate([[codes.end], *held])
+            seen = codes.types[codes.seen(coded)]
+            own = np.where(coded < OWN, codes.types[np.minimum(coded, codes.end)], coded)
+            for types, near in ((own[:-1], 2 * seen[1:]), (own[1:], 2 * seen[:-1] + 1)):
+                numbered = types < OWN
+                keys, n = np.unique(types[numbered] << 32 | near[numbered], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array((keys & 0xFFFFFFFF).astype(np.int32)), pa.array(n)],
+                                                 ["type", "near", "n"])
+                others = types[~numbered]
+                if len(others):
+                    yield pa.RecordBatch.from_arrays([pa.array(others), pa.array(near[~numbered].astype(np.int32)),
+                                                      pa.array(np.ones(len(others), np.int64))], ["type", "near", "n"])
 
+        for batch in batches:
+            for text in batch.column(0):
+                words = words_of(text.as_py())
+                held.append(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)))
+                held.append(np.array([codes.end]))
+                n_held += len(words) + 1
+                if n_held > HELD_PAIRS:
+                    yield from combined()
+                    held, n_held = [], 0
+        if held:
+            yield from combined()
 
-def _group(of: Column) -> Column:
-    return of.bitwiseAND(F.lit(SPELLING_GROUPS - 1))
+    rows = training.select("text").mapInArrow(count, "type long, near int, n long")
+    return (rows.groupBy("type", "near").agg(F.sum("n").alias("n")).groupBy("type")
+            .agg(F.collect_list(F.struct("near", "n")).alias("around")).select("type", "around.near", "around.n"))
 
 
 def _f(counts: np.ndarray) -> np.ndarray:
@@ -226,66 +238,111 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     return of
 
 
-def first_classes(spark: SparkSession, pairs: DataFrame, core: list[int]) -> np.ndarray:
-    """The classes of the core types, then of the spelling groups with all other words in them, then of the end mark."""
-    size = len(core) + SPELLING_GROUPS + 1
-    for side in ("a", "b"):
-        places = spark.createDataFrame(list(zip(core, range(len(core)))), f"{side} long, place int")
-        pairs = pairs.join(F.broadcast(places), side, "left").withColumn(side, F.coalesce("place", F.when(
-            F.col(side) == END, size - 1).otherwise(len(core) + _group(F.col(side))))).drop("place")
-    summed = pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).toPandas()  # at most size ** 2 rows
-    bigrams = np.zeros((size, size))
-    bigrams[summed["a"].to_numpy(np.int64), summed["b"].to_numpy(np.int64)] = summed["n"]
-    return exchange_classes(bigrams, CLASSES)
+class Around:
+    """Some types with the classes that stand around them."""
 
+    def __init__(self, batch: pa.RecordBatch, classes: np.ndarray):
+        types, near, n, *new = batch.columns
+        self.types = types.to_numpy()
+        self.counts = n.flatten().to_numpy().astype(float)
+        near = near.flatten().to_numpy()
+        self.rows = np.repeat(np.arange(len(self.types)), np.diff(n.offsets.to_numpy()))
+        self.slots = classes[near >> 1] + (near & 1) * (classes.max() + 1)
+        n_groups_from = len(classes) - SPELLING_GROUPS - 1
+        self.old = classes[np.where(self.types < OWN, self.types, n_groups_from + self.types % SPELLING_GROUPS)]
+        self.new = new[0].to_numpy() if new else self.old
+        itself = near == 2 * self.types[self.rows]
+        self.twice = np.bincount(self.rows[itself], self.counts[itself], len(self.types))
 
-def refined_classes(spark: SparkSession, pairs: DataFrame, classes: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(type, class) and the counts between classes, after rounds in which every type may move to its best class.
 
-    Types that move at once don't see each other's moves, so half of them take
-    turns. A round counts only if the text gets more likely, so rounds end.
-    """
-    best, turn, small = None, 0, 0
-    sent = F.broadcast if classes.count() <= SENT_TYPES else lambda df: df
-    while True:
-        at = {side: sent(classes.select(F.col("type").alias(side), F.col("class").alias(f"class_{side}"))) for side in ("a", "b")}
-        near = staged(spark, pairs.join(at["a"], "a").join(at["b"], "b").select(F.inline(F.array(
-            F.struct(F.col("a").alias("type"), F.col("class_a").alias("class"), F.col("class_b").alias("slot"), "n",
-                     F.when(F.col("a") == F.col("b"), F.col("n")).otherwise(0).alias("twice")),
-            F.struct(F.col("b").alias("type"), F.col("class_b").alias("class"), (F.col("class_a") + CLASSES).alias("slot"), "n",
-                     F.lit(0).cast("long").alias("twice"))))).groupBy("type", "class", "slot").agg(
-            F.sum("n").alias("n"), F.sum("twice").alias("twice")), "near_classes")
-        table = np.zeros((CLASSES, CLASSES))
-        for row in near.where(F.col("slot") < CLASSES).groupBy("class", "slot").agg(F.sum("n").alias("n")).collect():
-            table[row["class"], row["slot"]] = row["n"]
-        likelihood = _f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum()
-        if best and likelihood <= best[0]:
-            return best[1:]
-        small = small + 1 if best and likelihood - best[0] < LEAST_GAIN * table.sum() else 0
-        best = likelihood, classes, table
-        if small == 2 or not table.any():  # neither half gains much
-            return best[1:]
-        classes = staged(spark, _moved(near, table, turn), "classes")
-        turn += 1
-
-
-def _moved(near: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
-    least = table.sum() * 1e-9
+def arounds(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[Around]:
+    for batch in batches:
+        for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield Around(batch.slice(low, ROWS_AT_ONCE), classes)
+
+
+def class_table(around: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each. ``classes`` has the class of every code."""
+    size = int(classes.max()) + 1
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(size * size)
+        for of in arounds(batches, classes):
+            after = of.slots < size
+            table += np.bincount(of.old[of.rows[after]] * size + of.slots[after], of.counts[after], size * size)
+        filled = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], ["at", "n"])
+
+    table = np.zeros(size * size)
+    summed = around.mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+    table[summed["at"].to_numpy(np.int64)] = summed["n"]
+    return table.reshape(size, size)
+
+
+def first_classes(around: DataFrame, codes: Codes, n_core: int) -> np.ndarray:
+    """The class of every code: core words are clustered, all others go with their spelling group."""
+    words = list(codes)[n_core:codes.n_known]
+    places = np.concatenate([np.arange(n_core), np.array([n_core + spelling_group(w) for w in words], np.int64),
+                             n_core + np.arange(SPELLING_GROUPS + 1)])
+    return exchange_classes(class_table(around, places), CLASSES)[places]
+
+
+def best_classes(around: DataFrame, classes: np.ndarray, table: np.ndarray, moving: Column) -> DataFrame:
+    """(type, class) for the moving types whose best class is another than now."""
+    least = table.sum() * LEAST_GAIN
 
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            types, old, slots, counts, twice, moves = batch.columns
-            new = old.to_numpy().copy()
-            for i in np.flatnonzero(moves.to_numpy(zero_copy_only=False)):
-                around = np.zeros(2 * CLASSES)
-                around[slots[i].values.to_numpy()] = counts[i].values.to_numpy()
-                new[i] = best_class(table.copy(), around[:CLASSES], around[CLASSES:], twice[i].as_py(), new[i], least)
-            yield pa.RecordBatch.from_arrays([types, pa.array(new)], ["type", "class"])
+        for of in arounds(batches, classes):
+            counts = np.bincount(of.rows * 2 * CLASSES + of.slots, of.counts, len(of.types) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
+            new = np.array([best_class(table.copy(), c[:CLASSES], c[CLASSES:], twice, old, least)
+                            for c, twice, old in zip(counts, of.twice, of.old)], np.int32)
+            moved = new != of.old
+            yield pa.RecordBatch.from_arrays([pa.array(of.types[moved]), pa.array(new[moved])], ["type", "class"])
+
+    return around.where(moving).mapInArrow(move, "type long, class int")
 
-    moves = (F.col("type") != END) & (F.pmod(F.xxhash64("type"), F.lit(2)) == turn % 2)
-    return near.groupBy("type", "class").agg(
-        F.collect_list(F.struct("slot", "n")).alias("around"), F.sum("twice").alias("twice")).select(
-        "type", "class", "around.slot", "around.n", "twice", moves.alias("moves")).mapInArrow(move, "type long, class int")
+
+def refined_classes(around: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The class of every code and the counts between classes, once no type gains by moving.
+
+    Types that move at once don't see each other's moves. If a round makes the
+    text less likely, its moves are taken back and fewer types move at once.
+    """
+    numbered = around.where(F.col("type") < len(classes) - 1)  # all but the end mark and words without a number
+
+    def likelihood(table: np.ndarray) -> float:
+        return _f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum()
+
+    table, turns, turn, still = class_table(around, classes), TURNS, 0, 0
+    while still < turns and turns <= MOST_TURNS:
+        moves = best_classes(numbered, classes, table, F.pmod(F.xxhash64("type"), F.lit(turns)) == turn % turns).collect()
+        turn, still = turn + 1, 0 if moves else still + 1
+        if moves:  # at most one for each known word
+            tried = classes.copy()
+            tried[[m["type"] for m in moves]] = [m["class"] for m in moves]
+            changed = class_table(around, tried)
+            if likelihood(changed) > likelihood(table):
+                classes, table = tried, changed
+            else:
+                turns *= 2
+    return classes, table
+
+
+def with_own_classes(table: np.ndarray, around: DataFrame, rows: DataFrame, classes: np.ndarray) -> np.ndarray:
+    """The counts between classes after words without a number have left their spelling group for the classes in rows."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change = np.zeros(CLASSES * CLASSES)
+        for of in arounds(batches, classes):
+            after = of.slots < CLASSES
+            for here, sign in ((of.old[of.rows], -1), (of.new[of.rows], 1)):
+                at = np.where(after, here * CLASSES + of.slots, (of.slots - CLASSES) * CLASSES + here)
+                change += sign * np.bincount(at, of.counts, len(change))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(change))), pa.array(change)], ["at", "n"])
+
+    changes = around.join(rows, "type").select("type", "near", "n", "class").mapInArrow(count, "at long, n double").groupBy("at").agg(
+        F.sum("n").alias("n")).orderBy("at").toPandas()["n"]
+    # Two such words in a row leave their groups twice.
+    return np.maximum(table + changes.to_numpy().reshape(table.shape), 0) if len(changes) else table
 
 
 @dataclass(frozen=True)
@@ -302,45 +359,52 @@ class ClassModel:
 
 
 def train(spark: SparkSession, counts: DataFrame, training: DataFrame, n_texts: int) -> tuple[ClassModel, DataFrame]:
-    """The model and the (type, class) of all types. counts is word_counts(training), written or cached; n_texts its texts."""
+    """The model and the (type, class) of words without a number. counts is word_counts(training), written or cached."""
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
     n_own = int((top["n"] >= OWN_CLASS_COUNT).sum())
     known = Known(" ".join(top["word"]).encode(), n_own, n_own == KNOWN_WORDS)
-    total = counts.agg(F.sum("n"), F.count("*")).first()
-    types = staged(spark, counts.groupBy(type_column(F.col("word"), F.col("n")).alias("type")).agg(F.count("*").alias("words")), "types")
-    pairs = staged(spark, type_pairs(training, known, types), "type_pairs")
     codes = codes_of(known)
-    core = codes.types[:min(CORE_WORDS, n_own)].tolist()
-    first = first_classes(spark, pairs, core)
-    of_groups = first[len(core):-1].tolist()
-    of_core = spark.createDataFrame(list(zip(core, first.tolist())), "type long, core_class int")
-    classes = types.join(F.broadcast(of_core), "type", "left").select("type", F.coalesce("core_class", F.get(
-        F.lit(of_groups), _group(F.col("type")).cast("int"))).cast("int").alias("class"))
-    end = spark.createDataFrame([(END, CLASSES - 1)], "type long, class int")
-    classes, table = refined_classes(spark, pairs, staged(spark, classes.unionByName(end), "classes"))
-
-    looked_up = spark.createDataFrame(pd.DataFrame({"type": np.unique(codes.types)}))
-    found = {r["type"]: r["class"] for r in classes.join(F.broadcast(looked_up), "type").collect()}  # bounded by KNOWN_WORDS
-    found = dict(enumerate(of_groups)) | {END: CLASSES - 1} | found
-    distinct = np.zeros(CLASSES)
-    distinct[-1] = 1
-    for row in types.join(classes, "type").groupBy("class").agg(F.sum("words").alias("words")).collect():
-        distinct[row["class"]] += row["words"]
+    total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
+    around = staged(spark, neighbours(training, known), "neighbours")
+    classes, table = refined_classes(around, first_classes(around, codes, min(CORE_WORDS, n_own)))
+    classes = classes[codes.types]
+
+    # Words in each class, with how often they occur: by number, by group, and those that have a class as a row.
+    n_words, occur = (np.bincount(classes[:codes.n_known], w, CLASSES) for w in (None, top["n"].to_numpy(float)))
+    of_groups = classes[codes.n_known:codes.end]
+    last_n, last_word = (int(top["n"].iloc[-1]), top["word"].iloc[-1]) if len(top) else (0, "")
+    others = counts.where((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word)))
+    group = F.xxhash64(F.substring(F.col("word").cast("binary"), -3, 3)).bitwiseAND(F.lit(SPELLING_GROUPS - 1))
+    own = F.xxhash64("word").bitwiseAND(F.lit(OWN - SPELLING_GROUPS)) + F.lit(OWN) + group
+    rare = others.where(F.col("n") >= OWN_CLASS_COUNT).select(own.alias("type")).distinct()
+    moved = best_classes(around.join(rare, "type", "left_semi"), classes, table, F.lit(True))
+    rows = staged(spark, moved, "word_classes")
+    table = with_own_classes(table, around, rows, classes) if known.more_own else table
+    in_class = F.coalesce("class", F.get(F.lit(of_groups.tolist()), group.cast("int"))).cast("int")
+    for row in others.withColumn("type", own).join(rows, "type", "left").groupBy(in_class.alias("class")).agg(
+            F.count("*").alias("words"), F.sum("n").alias("n")).collect():
+        n_words[row["class"]] += row["words"]
+        occur[row["class"]] += row["n"]
+    n_words[-1], occur[-1] = 1, n_texts  # the end mark
     shares = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     steps = (table + CLASS_SMOOTHING * shares) / (table.sum(axis=1, keepdims=True) + CLASS_SMOOTHING)
-    words_in = table.sum(axis=0) + WORD_SMOOTHING * (distinct + 1)
-    return ClassModel(known, np.log10(top["n"].to_numpy(float) + WORD_SMOOTHING), np.array([found[t] for t in codes.types.tolist()]),
-                      np.log10(steps) - np.log10(words_in), int(total[0] or 0) + n_texts, int(total[1]) + (n_texts > 0),
-                      n_texts), classes
+    words_in = occur + WORD_SMOOTHING * (n_words + 1)
+    return ClassModel(known, np.log10(top["n"].to_numpy(float) + WORD_SMOOTHING), classes, np.log10(steps) - np.log10(words_in),
+                      int(total["n"] or 0) + n_texts, int(total["words"]) + (n_texts > 0), n_texts), rows
 
 
 def joined_steps(spark: SparkSession, scored: DataFrame, model: ClassModel, classes: DataFrame) -> DataFrame:
-    """(row, rare_steps): the weights of the steps from or to words whose class isn't known on the spot."""
+    """(row, rare_steps): the weights of the steps from or to words whose class isn't known on the spot.
+
+    The other side of such a step comes with its class and takes no part in the join.
+    """
     steps = scored.select("row", F.inline(F.arrays_zip("a", "b")))
     of_groups = model.code_classes[-SPELLING_GROUPS - 1:-1].tolist()
     for side in ("a", "b"):
-        steps = steps.join(classes.select(F.col("type").alias(side), F.col("class")), side, "left").withColumn(
-            f"class_{side}", F.coalesce("class", F.get(F.lit(of_groups), _group(F.col(side)).cast("int")))).drop("class")
+        apart = -1 - F.pmod("row", F.lit(1 << 16))  # spreads the rows that look nothing up
+        steps = steps.withColumn("type", F.when(F.col(side) >= OWN, F.col(side)).otherwise(apart)).join(classes, "type", "left").withColumn(
+            f"class_{side}", F.coalesce("class", F.when(F.col(side) < OWN, F.col(side)).otherwise(F.get(
+                F.lit(of_groups), F.col(side).bitwiseAND(F.lit(SPELLING_GROUPS - 1)).cast("int")))).cast("int")).drop("class", "type")
     weights = spark.createDataFrame([(i, j, float(w)) for (i, j), w in np.ndenumerate(model.class_steps)],
                                     "class_a int, class_b int, weight double")
     return steps.join(F.broadcast(weights), ["class_a", "class_b"]).groupBy("row").agg(F.sum("weight").alias("rare_steps"))
@@ -371,7 +435,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, model: ClassModel, classes
                     path = classes[places]
                     if model.known.more_own:
                         open_steps = np.flatnonzero((path[:-1] == CLASSES) | (path[1:] == CLASSES))
-                        of = codes.types_of(coded)
+                        of = np.where(path < CLASSES, path, coded)
                         joined.append(np.stack([of[open_steps], of[open_steps + 1]]))
                     joined_ends.append(joined_ends[-1] + (joined[-1].shape[1] if model.known.more_own else 0))
                     others = Counter([words[i] for i in np.flatnonzero(coded[1:-1] >= n_known).tolist()])
