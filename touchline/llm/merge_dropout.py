@@ -8,8 +8,9 @@ drawn for every occurrence of a word by a hash of the seed, the document, its
 repeat number and the word's position, never from a random state, so a rerun
 gives the same pieces.
 
-Merges never cross the start of a word. How a word is cut depends only on which
-of its candidates are skipped, by their number, so that is remembered.
+Merges never cross the start of a word. Words in which no candidate is skipped
+are remembered. The others are cut side by side: each step takes the best
+candidate of thousands of words at once.
 """
 
 from __future__ import annotations
@@ -33,12 +34,15 @@ from touchline.llm.common import documents
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 6
-# Whole words, and words with skipped candidates, remembered in a worker; later new ones are cut anew each time.
+# Whole words remembered in a worker; later new ones are cut anew each time.
 REMEMBERED = 400_000
 ROWS_AT_ONCE = 256
 SHORT = 32
-# Words from this length on are not remembered.
+# Words from this length on are not remembered, and are cut one by one.
 LONG = 64
+NEVER = 1 << 62
+# Words cut side by side.
+WORDS_AT_ONCE = 1 << 12
 
 WORD_START = "▁"  # stands for a space in the model's pieces
 
@@ -57,11 +61,25 @@ class Pieces:
         self.texts = [b""] * size
         for piece, i in usual:
             self.texts[i] = piece.encode()
-        # Signs that no piece joins to a letter before them; a word's pieces are the same without them.
-        self.apart = {c: np.array([self.ids[c]], np.int32).tobytes() for c in ".,!?;:" if c in self.ids
-                      and not any(p[i - 1].isalpha() for p in self.ids for i in range(1, len(p)) if p[i] == c)}
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
+        # For cutting side by side: the id of each letter, and which two ids merge to which one, by their joint number.
+        self.letters = np.full(0x110000, -1, np.int32)
+        for piece, i in usual:
+            if len(piece) == 1:
+                self.letters[ord(piece)] = i
+        merges = {self.ids[p[:at]] * size + self.ids[p[at:]]: i for p, i in usual for at in range(1, len(p))
+                  if p[:at] in self.ids and p[at:] in self.ids}
+        self.size, self.pairs = size, np.array(sorted(merges), np.int64)
+        self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int32)
+        self.ranks = np.array([self.order.get(p.decode(errors="replace"), math.inf) for p in self.texts])
+
+    def joined(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What neighbouring ids merge to, and the merge's order; infinite if they don't merge or one is -1."""
+        keys = left.astype(np.int64) * self.size + right
+        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
+        merged = self.merged[at]
+        return merged, np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.ranks[merged], math.inf)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose encoding gave the ids; the space put before the first word is taken off again."""
@@ -140,40 +158,6 @@ def merge(word: str, pieces: Pieces, drops: Iterator[int]) -> tuple[int, bytes]:
     return taken, np.array(ids, np.int32).tobytes()
 
 
-class CutWords(dict):
-    """(word, *skipped candidates) to what merge gives. A word comes with the space before it or a leading line feed."""
-
-    def __init__(self, pieces: Pieces):
-        super().__init__()
-        self.pieces = pieces
-
-    def __missing__(self, key: tuple) -> tuple[int, bytes]:
-        word = key[0]
-        if word[-1:] in self.pieces.apart and word[-2:-1].isalpha():
-            taken, cut = self[word[:-1], *key[1:]]
-            return taken, cut + self.pieces.apart[word[-1]]
-        cut = merge(word, self.pieces, iter((*key[1:], math.inf)))
-        if len(self) < REMEMBERED:
-            self[key] = cut
-        return cut
-
-
-class WholeWords(dict):
-    """Word to its piece ids when no candidate is skipped."""
-
-    def __init__(self, pieces: Pieces):
-        super().__init__()
-        self.pieces = pieces
-
-    def __missing__(self, word: str) -> bytes:
-        if word[-1:] in self.pieces.apart and word[-2:-1].isalpha():
-            return self[word[:-1]] + self.pieces.apart[word[-1]]
-        cut = merge(word, self.pieces, iter((math.inf,)))[1]
-        if len(self) < REMEMBERED and len(word) < LONG:
-            self[word] = cut
-        return cut
-
-
 def split_words(text: str) -> list[str]:
     """The words between single spaces; further spaces stay with the word after them, a line feed starts a word."""
     parts = text.replace("\n", " \n").split(" ")
@@ -193,18 +177,18 @@ class Encoder:
     def __init__(self, path: str, dropout: float, seed: int):
         self.pieces = pieces_of(path)
         self.dropout, self.seed = dropout, seed
-        self.whole, self.cut = WholeWords(self.pieces), CutWords(self.pieces)
+        self.whole: dict[str, bytes] = {}
 
-    def _kept(self, key: int, words: np.ndarray, turns: np.ndarray) -> np.ndarray:
-        """How many candidates are kept before the next is skipped, drawn by hash for each word's position and turn."""
+    def _kept(self, keys: np.ndarray, words: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """How many candidates are kept before the next is skipped, drawn by hash for each text, word's position and turn."""
         mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + turns.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        mixed += np.uint64(key)
+        mixed += keys
         for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
             mixed = (mixed ^ mixed >> np.uint64(30)) * np.uint64(factor)
         uniform = ((mixed >> np.uint64(11)) + np.uint64(1)) * 2.0 ** -53
         return (np.log(uniform) / (math.log1p(-self.dropout) if self.dropout < 1 else -math.inf)).astype(np.int64)
 
-    def _drops(self, key: int, word: int) -> Iterator[int]:
+    def _drops(self, key: np.uint64, word: int) -> Iterator[int]:
         """The numbers of all candidates to skip in the word at this position."""
         last = -1
         for low in itertools.count(0, SHORT):
@@ -212,32 +196,95 @@ class Encoder:
                 last += kept + 1
                 yield last
 
-    def encode(self, text: str | None, name: str) -> np.ndarray:
-        """Piece ids of the text; name, such as a document's id, and a word's position say which candidates it skips."""
-        if not text:
-            return np.zeros(0, np.int32)
-        words = split_words(text)
-        found = list(map(self.whole.__getitem__, words))
-        if self.dropout:
-            key = xxhash.xxh64_intdigest(name, self.seed)
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            drops = self._kept(key, np.arange(len(words)), np.zeros(1))
+    def _cut(self, letters: np.ndarray, keys: np.ndarray, words: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        """The piece ids of words given as rows of letter ids with -1 behind them.
+
+        ``skipped`` has the number of the first candidate to skip in each.
+        """
+        out, rows = np.full_like(letters, -1), np.arange(len(letters))
+        part, taken, turn = letters, np.zeros(len(letters), np.int64), np.ones(len(letters), np.int64)
+        merged, agenda = self.pieces.joined(part[:, :-1], part[:, 1:])
+        while len(rows):
+            at = agenda.argmin(axis=1)
+            every = np.arange(len(rows))
+            ended = agenda[every, at] == math.inf
+            if ended.any():
+                out[rows[ended], :part.shape[1]] = part[ended]
+                left = ~ended
+                rows, part, taken, turn, merged, agenda, at, keys, words, skipped = (
+                    x[left] for x in (rows, part, taken, turn, merged, agenda, at, keys, words, skipped))
+                every = np.arange(len(rows))
+            skip = taken == skipped
+            taken = taken + 1
+            agenda[every[skip], at[skip]] = math.inf
+            skipped[skip] += 1 + self._kept(keys[skip], words[skip], turn[skip])
+            turn[skip] += 1
+            go, i = every[~skip], at[~skip]
+            if not len(go):
+                continue
+            # Close the gap that a merged piece leaves.
+            part[go, i] = merged[go, i]
+            columns = np.arange(part.shape[1] - 1)
+            for table, first in ((part, i + 1), (merged, i), (agenda, i)):
+                width = table.shape[1] - 1
+                from_next = columns[:width] >= first[:, None]
+                table[go, :width] = np.where(from_next, table[go, 1:], table[go, :width])
+            part[go, -1] = -1
+            agenda[go, -1] = math.inf
+            for near, ok in ((i - 1, i > 0), (i, i < agenda.shape[1])):
+                where, here = go[ok], near[ok]
+                merged[where, here], agenda[where, here] = self.pieces.joined(part[where, here], part[where, here + 1])
+        return out
+
+    def _cut_words(self, words: list[str], keys: np.ndarray, places: np.ndarray, skipped: np.ndarray) -> list[bytes]:
+        """The ids of each word; ``skipped`` has the number of the first candidate to skip in each."""
+        found: list[bytes] = [b""] * len(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        alone = lengths >= LONG
+        # Words of similar length are cut together.
+        order = np.argsort(lengths, kind="stable")[:len(words) - int(alone.sum())]
+        for low in range(0, len(order), WORDS_AT_ONCE):
+            some = order[low:low + WORDS_AT_ONCE]
+            chunks = [w if w.startswith("\n") else " " + w for w in map(words.__getitem__, some.tolist())]
+            sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+            letters = np.full((len(some), sizes.max() + 1), -1, np.int32)
+            inside = np.arange(letters.shape[1]) < sizes[:, None]
+            letters[inside] = self.pieces.letters[np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)]
+            spelled = ((letters < 0) & inside).any(axis=1)  # letters without a piece become bytes
+            alone[some[spelled]] = True
+            some = some[~spelled]
+            ids = self._cut(letters[~spelled], keys[some], places[some], skipped[some])
+            flat, until = ids[ids >= 0].tobytes(), (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
+            for i, start, end in zip(some.tolist(), [0, *until], until):
+                found[i] = flat[start:end]
+        for i in np.flatnonzero(alone).tolist():
+            drops = self._drops(keys[i], places[i]) if skipped[i] < NEVER else iter((math.inf,))
+            found[i] = merge(words[i], self.pieces, drops)[1]
+        return found
+
+    def encode_all(self, texts: list[str | None], names: list[str]) -> list[np.ndarray]:
+        """Piece ids of each text; its name, such as a document's id, and a word's position say which candidates it skips."""
+        split = [split_words(t) if t else [] for t in texts]
+        words = list(itertools.chain.from_iterable(split))
+        new = [w for w in dict.fromkeys(words) if w not in self.whole]
+        none = np.zeros(len(new), np.uint64)
+        known = dict(zip(new, self._cut_words(new, none, none, np.full(len(new), NEVER))))
+        found = [self.whole.get(w) or known[w] for w in words]
+        if len(self.whole) < REMEMBERED:
+            self.whole.update((w, ids) for w, ids in known.items() if len(w) < LONG)
+        ends = np.cumsum([0, *map(len, split)])
+        if self.dropout and words:
+            keys = np.repeat(np.array([xxhash.xxh64_intdigest(n, self.seed) for n in names], np.uint64), np.diff(ends))
+            places = np.arange(len(words)) - np.repeat(ends[:-1], np.diff(ends))
+            skipped = self._kept(keys, places, np.zeros(1))
             # A word has no more merges than letters.
-            cut = np.flatnonzero((drops < lengths) & (lengths < LONG))
-            for i in np.flatnonzero(lengths >= LONG).tolist():
-                found[i] = merge(words[i], self.pieces, self._drops(key, i))[1]
-            drops = drops[cut]
-            skipped, turn = [(words[i], drop) for i, drop in zip(cut.tolist(), drops.tolist())], 1
-            while skipped:
-                drops = drops + 1 + self._kept(key, cut, np.full(1, turn))
-                again = []
-                for at, (i, key_of, drop) in enumerate(zip(cut.tolist(), skipped, drops.tolist())):
-                    taken, found[i] = self.cut[key_of]
-                    if drop < taken:
-                        again.append(at)
-                skipped = [(*skipped[at], int(drops[at])) for at in again]
-                cut, drops, turn = cut[again], drops[again], turn + 1
-        return np.frombuffer(b"".join(found), np.int32)
+            cut = np.flatnonzero(skipped < np.fromiter(map(len, words), np.int64, len(words)))
+            for i, ids in zip(cut.tolist(), self._cut_words([words[i] for i in cut.tolist()], keys[cut], places[cut], skipped[cut])):
+                found[i] = ids
+        return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in itertools.pairwise(ends.tolist())]
+
+    def encode(self, text: str | None, name: str) -> np.ndarray:
+        return self.encode_all([text], [name])[0]
 
 
 @lru_cache(maxsize=2)
@@ -260,7 +307,7 @@ def encode_documents(docs: DataFrame, model_file: str, dropout: float = DROPOUT,
         for batch in batches:
             for low in range(0, batch.num_rows, ROWS_AT_ONCE):
                 names, texts, repeats = batch.slice(low, ROWS_AT_ONCE).columns
-                ids = [encoder.encode(t, f"{n} {r}") for n, t, r in zip(names.to_pylist(), texts.to_pylist(), repeats.to_pylist())]
+                ids = encoder.encode_all(texts.to_pylist(), [f"{n} {r}" for n, r in zip(names.to_pylist(), repeats.to_pylist())])
                 same = [encoder.pieces.decode(i) == (t or "") for i, t in zip(ids, texts.to_pylist())]
                 ends = np.cumsum([0, *map(len, ids)])
                 yield pa.RecordBatch.from_arrays(
