@@ -38,7 +38,7 @@ CLASSES = 64
 OWN_CLASS_COUNT = 20
 CORE_WORDS = 1000
 SPELLING_GROUPS = 128
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 # Added to the count of every word, and to that of one word that stands for all unseen ones.
 WORD_SMOOTHING = 0.1
 # How many words after a class it takes to trust their classes as much as the overall class shares.
@@ -247,9 +247,9 @@ class Around:
         self.counts = n.flatten().to_numpy().astype(float)
         near = near.flatten().to_numpy()
         self.rows = np.repeat(np.arange(len(self.types)), np.diff(n.offsets.to_numpy()))
-        self.slots = classes[near >> 1] + (near & 1) * (classes.max() + 1)
+        self.slots = classes[near >> 1] + (near & 1) * (int(classes.max()) + 1)
         n_groups_from = len(classes) - SPELLING_GROUPS - 1
-        self.old = classes[np.where(self.types < OWN, self.types, n_groups_from + self.types % SPELLING_GROUPS)]
+        self.old = classes[np.where(self.types < OWN, self.types, n_groups_from + self.types % SPELLING_GROUPS)].astype(np.int64)
         self.new = new[0].to_numpy() if new else self.old
         itself = near == 2 * self.types[self.rows]
         self.twice = np.bincount(self.rows[itself], self.counts[itself], len(self.types))
@@ -283,8 +283,8 @@ def first_classes(around: DataFrame, codes: Codes, n_core: int) -> np.ndarray:
     """The class of every code: core words are clustered, all others go with their spelling group."""
     words = list(codes)[n_core:codes.n_known]
     places = np.concatenate([np.arange(n_core), np.array([n_core + spelling_group(w) for w in words], np.int64),
-                             n_core + np.arange(SPELLING_GROUPS + 1)])
-    return exchange_classes(class_table(around, places), CLASSES)[places]
+                             n_core + np.arange(SPELLING_GROUPS + 1)]).astype(np.int16)  # every round sends the classes to its tasks
+    return exchange_classes(class_table(around, places), CLASSES).astype(np.int16)[places]
 
 
 def best_classes(around: DataFrame, classes: np.ndarray, table: np.ndarray, moving: Column) -> DataFrame:
