@@ -3,7 +3,7 @@
 A word is predicted in two steps: its class from the class of the word before
 it, then the word from its class. Exchange clustering finds the classes: word
 after word moves to the class that makes the training text most likely, until
-none gains by moving.
+moves gain next to nothing.
 
 Every word that occurs ``OWN_CLASS_COUNT`` times or more is clustered for itself.
 Rarer ones say too little about their neighbours and share ``SPELLING_GROUPS``
@@ -44,12 +44,14 @@ WORD_SMOOTHING = 0.1
 # How many words after a class it takes to trust their classes as much as the overall class shares.
 CLASS_SMOOTHING = 2.0
 HELD_OUT_EVERY = 10
-# A word moves if that raises the log likelihood by this for each pair of neighbours.
-LEAST_GAIN = 1e-6
+# A type moves if that raises the log likelihood by more than this.
+MOVE_GAIN = 1.0
+# Rounds end when all types together raised it by less than this for each pair of neighbours.
+LEAST_GAIN = 1e-3
 # Types move in so many turns, more after a round that made the text less likely, up to the last number.
 TURNS, MOST_TURNS = 2, 64
 # Pairs of neighbours that a worker combines at once.
-HELD_PAIRS = 1 << 21
+HELD_PAIRS = 1 << 19
 
 # Partial counts, and looked up words, that a worker holds at once.
 HELD_WORDS = 400_000
@@ -289,12 +291,10 @@ def first_classes(around: DataFrame, codes: Codes, n_core: int) -> np.ndarray:
 
 def best_classes(around: DataFrame, classes: np.ndarray, table: np.ndarray, moving: Column) -> DataFrame:
     """(type, class) for the moving types whose best class is another than now."""
-    least = table.sum() * LEAST_GAIN
-
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for of in arounds(batches, classes):
             counts = np.bincount(of.rows * 2 * CLASSES + of.slots, of.counts, len(of.types) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
-            new = np.array([best_class(table.copy(), c[:CLASSES], c[CLASSES:], twice, old, least)
+            new = np.array([best_class(table.copy(), c[:CLASSES], c[CLASSES:], twice, old, MOVE_GAIN)
                             for c, twice, old in zip(counts, of.twice, of.old)], np.int32)
             moved = new != of.old
             yield pa.RecordBatch.from_arrays([pa.array(of.types[moved]), pa.array(new[moved])], ["type", "class"])
@@ -303,7 +303,7 @@ def best_classes(around: DataFrame, classes: np.ndarray, table: np.ndarray, movi
 
 
 def refined_classes(around: DataFrame, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of every code and the counts between classes, once no type gains by moving.
+    """The class of every code and the counts between classes, once types gain next to nothing by moving.
 
     Types that move at once don't see each other's moves. If a round makes the
     text less likely, its moves are taken back and fewer types move at once.
@@ -313,18 +313,19 @@ def refined_classes(around: DataFrame, classes: np.ndarray) -> tuple[np.ndarray,
     def likelihood(table: np.ndarray) -> float:
         return _f(table).sum() - _f(table.sum(axis=0)).sum() - _f(table.sum(axis=1)).sum()
 
-    table, turns, turn, still = class_table(around, classes), TURNS, 0, 0
-    while still < turns and turns <= MOST_TURNS:
+    table, turns, turn, gains = class_table(around, classes), TURNS, 0, []
+    # What two turns gained says how much all of them would.
+    while turns <= MOST_TURNS and (len(gains) < 2 or sum(gains[-2:]) * turns / 2 > LEAST_GAIN * table.sum()):
         moves = best_classes(numbered, classes, table, F.pmod(F.xxhash64("type"), F.lit(turns)) == turn % turns).collect()
-        turn, still = turn + 1, 0 if moves else still + 1
-        if moves:  # at most one for each known word
-            tried = classes.copy()
-            tried[[m["type"] for m in moves]] = [m["class"] for m in moves]
-            changed = class_table(around, tried)
-            if likelihood(changed) > likelihood(table):
-                classes, table = tried, changed
-            else:
-                turns *= 2
+        turn += 1
+        tried = classes.copy()
+        tried[[m["type"] for m in moves]] = [m["class"] for m in moves]  # at most one for each known word
+        changed = class_table(around, tried) if moves else table
+        gain = likelihood(changed) - likelihood(table)
+        if gain < 0:
+            turns, gains = turns * 2, []
+        else:
+            classes, table, gains = tried, changed, [*gains, gain]
     return classes, table
 
 
