@@ -46,6 +46,8 @@ CLASS_SMOOTHING = 2.0
 HELD_OUT_EVERY = 10
 # A type moves if that raises the log likelihood by more than this.
 MOVE_GAIN = 1.0
+# Classes for which a round works out what a type gains there.
+TRIED_CLASSES = 4
 # Rounds end when all types together raised it by less than this for each pair of neighbours.
 LEAST_GAIN = 1e-3
 # Types move in so many turns, more after a round that made the text less likely, up to the last number.
@@ -136,29 +138,54 @@ def word_counts(training: DataFrame) -> DataFrame:
     return training.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def packed(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """Runs of numbers as bytes, which Spark hands on without looking at each number."""
+    offsets = (edges * numbers.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(numbers)])
+
+
+def unpacked(runs: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in one row, and how many each run has."""
+    offsets = np.frombuffer(runs.buffers()[1], np.int32)[runs.offset:runs.offset + len(runs) + 1]
+    data = np.frombuffer(runs.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
+    return np.frombuffer(data.tobytes(), kind), np.diff(offsets) // np.dtype(kind).itemsize
+
+
+def by_type(types: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    """(type, near, n) with one row per type, in order of appearance; equal pairs are added up."""
+    places, found = pd.factorize(types)
+    keys = places.astype(np.int64) << 32 | near
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(np.diff(keys, prepend=-1))
+    sums, keys = np.add.reduceat(n[order], firsts), keys[firsts]
+    edges = np.searchsorted(keys >> 32, np.arange(len(found) + 1))
+    return pa.RecordBatch.from_arrays([pa.array(found), packed((keys & 0xFFFFFFFF).astype(np.int32), edges), packed(sums, edges)],
+                                      ["type", "near", "n"])
+
+
+def pairs_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What by_type brought together, as one entry per pair."""
+    near, lengths = unpacked(rows.column(1), np.int32)
+    return np.repeat(rows.column(0).to_numpy(), lengths), near, unpacked(rows.column(2), np.int64)[0]
+
+
 def neighbours(training: DataFrame, known: Known) -> DataFrame:
     """(type, near, n): for each type the codes before and after it and how often they stand there.
 
     ``near`` is twice the neighbour's code, and one more if it stands before.
     A text begins and ends with the end mark. One row per type; it has at
-    most two entries per known word.
+    most two entries per known word, packed as 32-bit and 64-bit numbers. Tasks send one row per type for many texts.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, held, n_held = codes_of(known), [], 0
 
-        def combined() -> Iterator[pa.RecordBatch]:
+        def combined() -> pa.RecordBatch:
             coded = np.concatenate([[codes.end], *held])
             seen = codes.types[codes.seen(coded)]
             own = np.where(coded < OWN, codes.types[np.minimum(coded, codes.end)], coded)
-            for types, near in ((own[:-1], 2 * seen[1:]), (own[1:], 2 * seen[:-1] + 1)):
-                numbered = types < OWN
-                keys, n = np.unique(types[numbered] << 32 | near[numbered], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys >> 32), pa.array((keys & 0xFFFFFFFF).astype(np.int32)), pa.array(n)],
-                                                 ["type", "near", "n"])
-                others = types[~numbered]
-                if len(others):
-                    yield pa.RecordBatch.from_arrays([pa.array(others), pa.array(near[~numbered].astype(np.int32)),
-                                                      pa.array(np.ones(len(others), np.int64))], ["type", "near", "n"])
+            types = np.concatenate([own[:-1], own[1:]])
+            return by_type(types, np.concatenate([2 * seen[1:], 2 * seen[:-1] + 1]), np.ones(len(types), np.int64))
 
         for batch in batches:
             for text in batch.column(0):
@@ -167,14 +194,24 @@ def neighbours(training: DataFrame, known: Known) -> DataFrame:
                 held.append(np.array([codes.end]))
                 n_held += len(words) + 1
                 if n_held > HELD_PAIRS:
-                    yield from combined()
+                    yield combined()
                     held, n_held = [], 0
         if held:
-            yield from combined()
+            yield combined()
 
-    rows = training.select("text").mapInArrow(count, "type long, near int, n long")
-    return (rows.groupBy("type", "near").agg(F.sum("n").alias("n")).groupBy("type")
-            .agg(F.collect_list(F.struct("near", "n")).alias("around")).select("type", "around.near", "around.n"))
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None  # the type that the next rows may go on with
+        for batch in batches:
+            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
+                parts = [pairs_of(rows) for rows in (last, batch.slice(low, ROWS_AT_ONCE)) if rows]
+                rows = by_type(*map(np.concatenate, zip(*parts)))
+                yield rows.slice(0, rows.num_rows - 1)
+                last = rows.slice(rows.num_rows - 1)
+        if last:
+            yield last
+
+    schema = "type long, near binary, n binary"
+    return training.select("text").mapInArrow(count, schema).repartition("type").sortWithinPartitions("type").mapInArrow(merge, schema)
 
 
 def _f(counts: np.ndarray) -> np.ndarray:
@@ -240,15 +277,48 @@ def exchange_classes(bigrams: np.ndarray, classes: int) -> np.ndarray:
     return of
 
 
+def better_classes(table: np.ndarray, behind: np.ndarray, ahead: np.ndarray, twice: np.ndarray, old: np.ndarray,
+                   least: float) -> np.ndarray:
+    """As best_class, for many words at once, each moving alone.
+
+    The slope of the likelihood names the ``TRIED_CLASSES`` most promising classes of
+    each word. Only for these and its old class the exact gain is worked out.
+    """
+    word, last = np.arange(len(old)), len(table) - 1
+    behind, ahead = behind.copy(), ahead.copy()
+    behind[word, old] -= twice
+    ahead[word, old] -= twice
+    slopes = np.log(table + 0.5)
+    promise = (behind @ slopes.T + ahead @ slopes - np.outer(behind.sum(axis=1) + twice, np.log(table.sum(axis=1) + 1))
+               - np.outer(ahead.sum(axis=1) + twice, np.log(table.sum(axis=0) + 1)))
+    promise[word, old] = np.inf
+    promise[:, last] = -np.inf
+    tried = np.argsort(-promise, axis=1)[:, :TRIED_CLASSES + 1]  # the old class comes first
+    gain = np.zeros(tried.shape)
+    for i, new in enumerate(tried.T):
+        to_new, from_new = behind[word, new], ahead[word, new]
+        for counts, mine, others in ((table[new], behind, from_new), (table.T[new], ahead, to_new)):
+            counts[word, old] -= others
+            if i == 0:
+                counts -= mine
+                counts[word, old] -= twice
+            total, more = counts.sum(axis=1) + others, mine.sum(axis=1) + twice
+            gain[:, i] += (_f(counts + mine) - _f(counts)).sum(axis=1) - _f(total + more) + _f(total)
+            itself = counts[word, new]  # the same on both sides
+        gain[:, i] += (_f(itself + to_new + from_new + twice) + _f(itself) - _f(itself + to_new) - _f(itself + from_new))
+    best = np.argmax(gain, axis=1)
+    return np.where(gain[word, best] > gain[:, 0] + least, tried[word, best], old)
+
+
 class Around:
     """Some types with the classes that stand around them."""
 
     def __init__(self, batch: pa.RecordBatch, classes: np.ndarray):
         types, near, n, *new = batch.columns
         self.types = types.to_numpy()
-        self.counts = n.flatten().to_numpy().astype(float)
-        near = near.flatten().to_numpy()
-        self.rows = np.repeat(np.arange(len(self.types)), np.diff(n.offsets.to_numpy()))
+        self.counts = unpacked(n, np.int64)[0].astype(float)
+        near, lengths = unpacked(near, np.int32)
+        self.rows = np.repeat(np.arange(len(self.types)), lengths)
         self.slots = classes[near >> 1] + (near & 1) * (int(classes.max()) + 1)
         n_groups_from = len(classes) - SPELLING_GROUPS - 1
         self.old = classes[np.where(self.types < OWN, self.types, n_groups_from + self.types % SPELLING_GROUPS)].astype(np.int64)
@@ -294,8 +364,7 @@ def best_classes(around: DataFrame, classes: np.ndarray, table: np.ndarray, movi
     def move(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for of in arounds(batches, classes):
             counts = np.bincount(of.rows * 2 * CLASSES + of.slots, of.counts, len(of.types) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
-            new = np.array([best_class(table.copy(), c[:CLASSES], c[CLASSES:], twice, old, MOVE_GAIN)
-                            for c, twice, old in zip(counts, of.twice, of.old)], np.int32)
+            new = better_classes(table, counts[:, :CLASSES], counts[:, CLASSES:], of.twice, of.old, MOVE_GAIN).astype(np.int32)
             moved = new != of.old
             yield pa.RecordBatch.from_arrays([pa.array(of.types[moved]), pa.array(new[moved])], ["type", "class"])
 
