@@ -1,7 +1,7 @@
 """Document fingerprints that add up: homomorphic multiset hashes of paragraphs.
 
-Every paragraph (line) is hashed to a wide vector of 16-bit lanes, and a text's
-fingerprint is the sum of its paragraphs' vectors modulo 2 ** 16. The order of
+Every paragraph (line) is hashed to a wide vector of 32-bit lanes, and a text's
+fingerprint is the sum of its paragraphs' vectors modulo 2 ** 32. The order of
 paragraphs doesn't matter, and a paragraph is put in or taken out by adding or
 subtracting its vector, without the rest of the text.
 
@@ -21,12 +21,13 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EXACT_LANES = 32
+EXACT_LANES = 16
 LIKE_LANES = 256
 # Words hashed at once, which bounds the memory that a very long text takes.
 CHUNK = 1 << 16
 # Fingerprints of the latest texts are kept, as copies often lie close together.
-REMEMBERED = 20_000
+REMEMBERED = 10_000
+ROWS_AT_ONCE = 1024
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -76,21 +77,21 @@ def shingle_lanes(text: bytes) -> np.ndarray:
 
 
 def text_vector(text: str | None) -> np.ndarray:
-    """The lanes of a text as 16-bit numbers; all 0 for NULL and empty texts, which have no paragraph."""
+    """The lanes of a text as 32-bit numbers; all 0 for NULL and empty texts, which have no paragraph."""
     if not text:
-        return np.zeros(EXACT_LANES + LIKE_LANES, np.uint16)
+        return np.zeros(EXACT_LANES + LIKE_LANES, np.uint32)
     data = text.encode()
-    digests = b"".join(hashlib.blake2b(p, digest_size=2 * EXACT_LANES).digest() for p in data.split(b"\n"))
-    exact = np.frombuffer(digests, "<u2").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.int64)
-    return np.concatenate([exact, shingle_lanes(data)]).astype(np.uint16)
+    digests = b"".join(hashlib.blake2b(p, digest_size=4 * EXACT_LANES).digest() for p in data.split(b"\n"))
+    exact = np.frombuffer(digests, "<u4").reshape(-1, EXACT_LANES).sum(axis=0, dtype=np.int64)
+    return np.concatenate([exact, shingle_lanes(data)]).astype(np.uint32)
 
 
 def to_string(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
 
 
 def from_string(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), "<u2")
+    return np.frombuffer(base64.b64decode(fingerprint), "<u4")
 
 
 def changed(fingerprint: str, added: str | None = None, removed: str | None = None) -> str:
@@ -100,9 +101,9 @@ def changed(fingerprint: str, added: str | None = None, removed: str | None = No
 
 def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each pair of rows of lanes, the share of shingles in common, from 0 to 1; 1 for equal fingerprints."""
-    lanes = [v[:, EXACT_LANES:].astype(np.int16) for v in (a, b)]
-    apart = np.square((lanes[0] - lanes[1]).astype(np.float64)).sum(axis=1)
-    total = sum(np.square(v.astype(np.float64)).sum(axis=1) for v in lanes)
+    lanes = [v[:, EXACT_LANES:].astype(np.int32).astype(np.float64) for v in (a, b)]
+    apart = np.square(lanes[0] - lanes[1]).sum(axis=1)
+    total = sum(np.square(v).sum(axis=1) for v in lanes)
     shared = np.clip(1 - apart / np.maximum(total, 1), 0, 1) * (total > 0)
     return np.where((a == b).all(axis=1), 1.0, shared)
 
@@ -134,7 +135,10 @@ def likeness(a: Column, b: Column) -> Column:
 
     @F.pandas_udf("double")
     def of(a: pd.Series, b: pd.Series) -> pd.Series:
-        rows = [np.frombuffer(b"".join(map(base64.b64decode, s)), "<u2").reshape(-1, EXACT_LANES + LIKE_LANES) for s in (a, b)]
-        return pd.Series(alike(*rows))
+        found = [np.zeros(0)]
+        for low in range(0, len(a), ROWS_AT_ONCE):
+            rows = [np.frombuffer(b"".join(map(base64.b64decode, s[low:low + ROWS_AT_ONCE])), "<u4") for s in (a, b)]
+            found.append(alike(*(v.reshape(-1, EXACT_LANES + LIKE_LANES) for v in rows)))
+        return pd.Series(np.concatenate(found))
 
     return of(a, b)
