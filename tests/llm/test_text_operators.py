@@ -206,3 +206,20 @@ def test_fingerprints_add_up_and_measure_likeness(spark, docs):
     half = " ".join(words[:450] + [f"v{i}" for i in range(450)])
     near, = fingerprints.alike(*(fingerprints.text_vector(t)[None] for t in (" ".join(words), half)))
     assert 0.35 < near < 0.65
+    long = "alpha beta gamma " * 70_000
+    near, = fingerprints.alike(*(fingerprints.text_vector(t)[None] for t in (long, long[:len(long) * 9 // 10])))
+    assert near > 0.9
+
+
+def test_moves_of_many_words_are_those_of_one_after_the_other(monkeypatch):
+    rng = np.random.default_rng(1)
+    size, classes = 200, 12
+    bigrams = rng.poisson(rng.gamma(0.1, 4, (size, size))).astype(float)
+    of = np.arange(size) % (classes - 1)
+    member = np.eye(classes)[of]
+    after, before, twice = bigrams @ member, bigrams.T @ member, bigrams.diagonal()
+    table = member.T @ after
+    single = [class_model.best_class(table.copy(), after[i].copy(), before[i].copy(), twice[i], of[i], 1.0) for i in range(size)]
+    assert np.mean(class_model.better_classes(table, after, before, twice, of, 1.0) == single) > 0.8
+    monkeypatch.setattr(class_model, "TRIED_CLASSES", classes - 2)  # all but the old one and the end mark's
+    assert class_model.better_classes(table, after, before, twice, of, 1.0).tolist() == single
