@@ -7,7 +7,7 @@ import math
 
 from touchline import jobs
 from touchline.plans import forecasts, histories, tournaments
-from touchline.plans.player_search import misspelled_players
+from touchline.plans.player_search import misspelled_players, similar_names
 from touchline.sources import tables
 
 
@@ -26,6 +26,14 @@ def test_misspelled_names(spark):
         ("", "Xu"): (2, 1, 1, False)}
 
 
+def test_names_meet_in_a_shuffled_join(spark):
+    # Names made up for the test. So few rows would be sent to every machine if nothing kept the join from it.
+    names = spark.createDataFrame([(f"Player {i}",) for i in range(30)], "form string")
+    pairs = similar_names(names)
+    assert pairs.count() == 30 * 29 // 2
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_past_state_of_the_match_table(spark, odd_dir):
     matches = tables.raw_matches(spark, odd_dir)
     times = sorted(r[0] for r in matches.select("loaded_at").collect())
