@@ -4,6 +4,7 @@ on held-out later matches."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import duckdb
@@ -90,6 +91,20 @@ def test_team_strength_model_orders_by_goal_rates(spark, small_dir):
     assert all(r.attack >= 0 and r.defence >= 0 for r in out if r.attack is not None and r.defence is not None)
 
 
+def test_strengths_settle_where_one_attack_has_no_finite_fit(spark):
+    # Solid concedes to Once only, in the one match that Once played.
+    day, others = dt.datetime(2031, 6, 1), [f"T{i}" for i in range(5)]
+    results = [(a, b, 1.0 + (2 * x + y) % 3, 1.0 + (x + 2 * y) % 3) for x, a in enumerate(others) for y, b in enumerate(others) if a != b]
+    results += [("Solid", team, 2.0, 0.0) for team in others] + [("Once", "Solid", 5.0, 1.0)]
+    rows = [(i, day, *result) for i, result in enumerate(results)]
+    matches = spark.createDataFrame(rows, "match_id long, loaded_at timestamp, home_team string, away_team string, home_score double, away_score double")
+    got = {r.team: r for r in ratings.team_strength_model(spark, matches).collect()}
+    assert set(got) == {"Once", "Solid", *others}
+    assert all(0 < value < 20 for r in got.values() for value in (r.attack, r.defence, r.strength))
+    assert got["Once"].attack == max(r.attack for r in got.values())
+    assert abs(np.mean([r.attack for r in got.values()]) - 1) < 1e-9
+
+
 def test_match_outcome_model_beats_majority_baseline(spark, mid_dir):
     out = models.match_outcome_model(tables.raw_matches(spark, mid_dir)).where("held_out")
     acc = out.agg(F.avg((F.col("predicted") == F.col("actual")).cast("double"))).collect()[0][0]
