@@ -5,6 +5,8 @@ The match file doesn't name the groups. They are found from who played whom.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from touchline.functions.text import parse_score
 from touchline.operators.sides import side_rows
 from touchline.operators.standings import STANDINGS_COLUMNS, points_table
 from touchline.operators.versions import latest_versions, played
-from touchline.session import ensure_checkpoint_dir
+from touchline.session import fresh_work_dir
 
 GROUP_STAGE = "Group stage"
 ROUNDS = (GROUP_STAGE, "Round of 32", "Round of 16", "Quarter-finals", "Semi-finals", "Third-place match", "Final")
@@ -20,32 +22,43 @@ ROUNDS = (GROUP_STAGE, "Round of 32", "Round of 16", "Quarter-finals", "Semi-fin
 DECIDED_PLACES = {"Final": 1, "Third-place match": 3}
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written as Parquet, which takes far less room than a checkpoint of rows."""
+    rows.write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def linked_teams(meetings: DataFrame) -> DataFrame:
     """(competition, team, group_team): the first name among all teams that a team is linked to by matches.
 
     Every step hands each team the first name known to its opponents, until
     nothing changes. Groups in which most teams meet take two or three steps.
     """
-    ensure_checkpoint_dir(meetings.sparkSession)
-    links = (meetings.select("competition", F.inline(F.array(
+    work = fresh_work_dir(meetings.sparkSession, "groups")
+    links = _stored(meetings.select("competition", F.inline(F.array(
         F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent")),
-        F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent"))))).distinct().checkpoint())
-    groups = links.groupBy("competition", "team").agg(F.least("team", F.min("opponent")).alias("group_team")).checkpoint()
-    while True:
+        F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent"))))).distinct(), f"{work}/links")
+    groups = _stored(links.groupBy("competition", "team").agg(F.least("team", F.min("opponent")).alias("group_team")), f"{work}/start")
+    for n in count():
         known = groups.select("competition", F.col("team").alias("opponent"), F.col("group_team").alias("theirs"))
         told = links.join(known, ["competition", "opponent"]).groupBy("competition", "team").agg(F.min("theirs").alias("theirs"))
-        step = (groups.join(told, ["competition", "team"])
-                .select("competition", "team", F.least("group_team", "theirs").alias("group_team"),
-                        (F.col("theirs") < F.col("group_team")).alias("changed")).checkpoint())
+        step = _stored(groups.join(told, ["competition", "team"]).select(
+            "competition", "team", F.least("group_team", "theirs").alias("group_team"),
+            (F.col("theirs") < F.col("group_team")).alias("changed")), f"{work}/step_{n:04d}")
         if step.where("changed").isEmpty():
             return groups
         groups = step.drop("changed")
 
 
 def group_tables(matches: DataFrame) -> DataFrame:
-    """The ranked points table of every group; teams without a played match have zeros."""
-    meetings = (latest_versions(matches).where((F.col("round") == GROUP_STAGE) & (F.col("home_team") != F.col("away_team")))
-                .select("competition", "home_team", "away_team", "home_score", "away_score"))
+    """The ranked points table of every group; teams without a played match have zeros.
+
+    The group matches are stored once, as both the groups and the tables come from them.
+    """
+    columns = ("competition", "home_team", "away_team", "home_score", "away_score")
+    meetings = _stored(latest_versions(matches, ("round", *columns))
+                       .where((F.col("round") == GROUP_STAGE) & (F.col("home_team") != F.col("away_team"))).select(*columns),
+                       f"{fresh_work_dir(matches.sparkSession, 'group_matches')}/meetings")
     table = points_table(side_rows(played(meetings), keep=["competition"]), ["competition", "team"])
     rows = (linked_teams(meetings).join(table, ["competition", "team"], "left")
             .select("competition", "team", "group_team",
