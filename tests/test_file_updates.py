@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import time
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from conftest import rows_of_spark
 from touchline.functions.text import clean_header_text
 from touchline.plans import pipeline
 from touchline.plans.file_updates import GoldByFile
-from touchline.sources import tables
+from touchline.sources import landed_files, tables
 from touchline.sources.catalog import LayerStore
 
 
@@ -81,3 +82,27 @@ def test_updates_equal_a_full_refresh(spark, odd_dir, tmp_path):
         assert rows_of_spark(resumed.table(name)) == rows_of_spark(full.read(name)), name
     for name in pipeline.BRONZE + pipeline.SILVER:
         assert resumed.table(name).count() == full.read(name).count(), name
+
+
+def made_up_files(spark, n_files: int, n_records: int):
+    """Match files of a competition that is made up for the test."""
+    names = [*pipeline.MATCH_TEXT_COLUMNS, *pipeline.MATCH_SCORE_COLUMNS]
+    record = ",".join("1" if name in pipeline.MATCH_SCORE_COLUMNS else name for name in names)
+    content = "\n".join([",".join(names), *[record] * n_records])
+    return spark.range(n_files).select(
+        F.format_string("%04d.csv", "id").alias("file_name"), F.lit("cup").alias("competition"), F.lit("matches").alias("kind"),
+        F.timestamp_seconds("id").alias("landed_at"), F.lit(content).alias("content"))
+
+
+def test_a_backlog_takes_one_commit(spark, tmp_path):
+    updater = GoldByFile(spark, str(tmp_path))
+    assert updater.apply(made_up_files(spark, 150, 1)) == 150
+    assert updater.store.manifest().select("run_id").distinct().count() == 1
+
+
+def test_a_long_file_is_read_in_one_pass(spark):
+    files = made_up_files(spark, 1, 30_000).persist()
+    files.count()
+    start = time.monotonic()
+    assert landed_files.file_records(files).where("reason IS NULL").count() == 30_000
+    assert time.monotonic() - start < 20

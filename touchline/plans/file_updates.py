@@ -81,11 +81,13 @@ class GoldByFile:
     Files are applied in the order in which they landed, ``files_per_commit``
     of them before the tables are published again; a run that stops resumes
     after the last published file. The outcome doesn't depend on that number.
+    A commit takes some 20 jobs, however few its files, so a backlog is taken
+    in with few commits.
     A file that was applied before changes nothing. Rejected files and
     records are set aside with their reasons.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files_per_commit: int = 100):
+    def __init__(self, spark: SparkSession, root: str, files_per_commit: int = 10_000):
         self.spark = spark
         self.store = LayerStore(spark, root)
         self.files_per_commit = files_per_commit
@@ -133,7 +135,7 @@ class GoldByFile:
         """Apply all files that are new and return how many there were."""
         n_applied = 0
         while names := self._next_files(files):
-            self._apply(files.where(F.col("file_name").isin(names)), names)
+            self._apply(files, names)
             n_applied += len(names)
         return n_applied
 
@@ -171,12 +173,15 @@ class GoldByFile:
         first = not self.started()
         start = 0 if first else self.applied_files().agg(F.max("step")).first()[0] + 1
         steps = F.broadcast(spark.createDataFrame([(n, start + i) for i, n in enumerate(names)], "file_name string, step long"))
+        # A table of files is small for the work it takes to read them, so they are dealt out first.
+        files = files.join(steps, "file_name", "left_semi").repartition(
+            int(spark.conf.get("spark.sql.shuffle.partitions")), "file_name")
         applied, = stored({"applied_files": landed_files.file_faults(files, FILE_COLUMNS).join(steps, "file_name")
                           .withColumn("run_id", F.lit(run_id))})
         accepted = applied.where(F.col("reason").isNull()).orderBy("step").collect()
         moves, runs = self._moves(accepted, run_id)
         records, = stored({"file_records": landed_files.file_records(
-            files.where(F.col("file_name").isin([f["file_name"] for f in accepted])))})
+            files.join(F.broadcast(applied.where(F.col("reason").isNull()).select("file_name")), "file_name", "left_semi"))})
 
         def bronze(kind: str, texts: tuple[str, ...], numbers: tuple[str, ...] = ()) -> DataFrame:
             return landed_files.typed_records(records.where(F.col("kind") == kind), texts, numbers)

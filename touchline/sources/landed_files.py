@@ -82,8 +82,11 @@ def file_records(files: DataFrame) -> DataFrame:
     record is rejected. ``record_no`` counts from the top of the file, where
     the header and every empty line count too. Only for accepted files.
     """
-    cut = files.select("file_name", "competition", "kind", "landed_at", header_names("content").alias("names"),
-                       F.posexplode(F.regexp_extract_all(_body("content"), F.lit(RECORD), F.lit(0))).alias("at", "text"))
+    # The header is read before a file is cut; beside the records it would be read again for each of them.
+    bodies = files.select("file_name", "competition", "kind", "landed_at", header_names("content").alias("names"),
+                          _body("content").alias("body"))
+    cut = bodies.select("file_name", "competition", "kind", "landed_at", "names",
+                        F.posexplode(F.regexp_extract_all("body", F.lit(RECORD), F.lit(0))).alias("at", "text"))
     rows = (cut.where((F.col("at") > 0) & (F.col("text") != ""))
             .withColumn("fields", F.transform(split_fields(F.col("text")), unquote))
             .withColumn("reason", record_fault(F.col("fields"), F.col("names"))))
