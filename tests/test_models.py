@@ -84,6 +84,20 @@ def test_pagerank_matches_dense_solve(spark, odd_dir):
     assert max(abs(got[t] - x[idx[t]]) for t in teams) < 1e-9
 
 
+def test_pagerank_settles_in_few_steps(spark):
+    # 0 beats 1, 1 beats 2 and so on round to 0, and 0 beats all others too.
+    results = [(i, (i + 1) % 12) for i in range(12)] + [(0, i) for i in range(2, 12)]
+    matches = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), f"t{w}", f"t{l}", 1, 0) for i, (w, l) in enumerate(results)],
+                                    "match_id long, loaded_at timestamp, home_team string, away_team string, home_score int, away_score int")
+    got = {r.team: r.score for r in ratings.pagerank_teams(spark, matches, max_iter=100).collect()}
+    share = np.zeros((12, 12))
+    for winner, loser in results:
+        share[winner, loser] += 1
+    share /= share.sum(axis=0)
+    want = np.linalg.solve(np.eye(12) - 0.85 * share, np.full(12, 0.15 / 12))
+    assert all(abs(got[f"t{i}"] - want[i]) < 1e-11 for i in range(12))
+
+
 def test_team_strength_model_orders_by_goal_rates(spark, small_dir):
     out = ratings.team_strength_model(spark, tables.raw_matches(spark, small_dir)).collect()
     attack = [r.attack for r in out if r.attack is not None]
