@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from touchline.llm import class_model, fingerprints, merge_dropout, mixing, quality, sharding, simhash, token_files
@@ -147,6 +148,17 @@ def test_every_occurrence_of_a_word_is_cut_for_itself(spark):
     assert first != second == again
 
 
+def test_remembered_cuts_are_those_made_anew():
+    path = merge_dropout.model_path()
+    encoder = merge_dropout.Encoder(path, 0.1, 1)
+    words = merge_dropout.split_words(GOOD)
+    for name in map(str, range(60)):
+        key = np.uint64(xxhash.xxh64_intdigest(name, 1))
+        anew = [merge_dropout.merge(word, encoder.pieces, encoder._drops(key, i))[1] for i, word in enumerate(words)]
+        assert encoder.encode(GOOD, name).tobytes() == b"".join(anew)
+    assert encoder.once
+
+
 def test_ascending_numbers_round_trip():
     rng = np.random.default_rng(1)
     for numbers in ([], [5], [-3, -3, 0, 10**15], [0] * 2000, np.sort(rng.integers(0, 10**7, 3000)), [-2**63, 2**63 - 1]):

@@ -8,9 +8,9 @@ drawn for every occurrence of a word by a hash of the seed, the document, its
 repeat number and the word's position, never from a random state, so a rerun
 gives the same pieces.
 
-Merges never cross the start of a word. Words in which no candidate is skipped
-are remembered. The others are cut side by side: each step takes the best
-candidate of thousands of words at once.
+Merges never cross the start of a word. How a word is cut is remembered if no
+candidate or just one is skipped. All other words are cut side by side: each step
+takes the best candidate of thousands of words at once.
 """
 
 from __future__ import annotations
@@ -178,6 +178,8 @@ class Encoder:
         self.pieces = pieces_of(path)
         self.dropout, self.seed = dropout, seed
         self.whole: dict[str, bytes] = {}
+        # By word and first candidate skipped: how many candidates it takes if no other is skipped, and its ids then.
+        self.once: dict[tuple[str, int], tuple[int, bytes]] = {}
 
     def _kept(self, keys: np.ndarray, words: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """How many candidates are kept before the next is skipped, drawn by hash for each text, word's position and turn."""
@@ -196,12 +198,13 @@ class Encoder:
                 last += kept + 1
                 yield last
 
-    def _cut(self, letters: np.ndarray, keys: np.ndarray, words: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+    def _cut(self, letters: np.ndarray, keys: np.ndarray, words: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of words given as rows of letter ids with -1 behind them.
 
-        ``skipped`` has the number of the first candidate to skip in each.
+        ``skipped`` has the number of the first candidate to skip in each. Also
+        how many candidates each word took, or NEVER if more than one was skipped.
         """
-        out, rows = np.full_like(letters, -1), np.arange(len(letters))
+        out, rows, all_taken = np.full_like(letters, -1), np.arange(len(letters)), np.zeros(len(letters), np.int64)
         part, taken, turn = letters, np.zeros(len(letters), np.int64), np.ones(len(letters), np.int64)
         merged, agenda = self.pieces.joined(part[:, :-1], part[:, 1:])
         while len(rows):
@@ -210,6 +213,7 @@ class Encoder:
             ended = agenda[every, at] == math.inf
             if ended.any():
                 out[rows[ended], :part.shape[1]] = part[ended]
+                all_taken[rows[ended]] = np.where(turn[ended] <= 2, taken[ended], NEVER)
                 left = ~ended
                 rows, part, taken, turn, merged, agenda, at, keys, words, skipped = (
                     x[left] for x in (rows, part, taken, turn, merged, agenda, at, keys, words, skipped))
@@ -234,11 +238,12 @@ class Encoder:
             for near, ok in ((i - 1, i > 0), (i, i < agenda.shape[1])):
                 where, here = go[ok], near[ok]
                 merged[where, here], agenda[where, here] = self.pieces.joined(part[where, here], part[where, here + 1])
-        return out
+        return out, all_taken
 
-    def _cut_words(self, words: list[str], keys: np.ndarray, places: np.ndarray, skipped: np.ndarray) -> list[bytes]:
-        """The ids of each word; ``skipped`` has the number of the first candidate to skip in each."""
+    def _cut_words(self, words: list[str], keys: np.ndarray, places: np.ndarray, skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """As _cut, with each word's ids as bytes. Words cut one by one count as NEVER."""
         found: list[bytes] = [b""] * len(words)
+        taken = np.full(len(words), NEVER)
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         alone = lengths >= LONG
         # Words of similar length are cut together.
@@ -253,14 +258,14 @@ class Encoder:
             spelled = ((letters < 0) & inside).any(axis=1)  # letters without a piece become bytes
             alone[some[spelled]] = True
             some = some[~spelled]
-            ids = self._cut(letters[~spelled], keys[some], places[some], skipped[some])
+            ids, taken[some] = self._cut(letters[~spelled], keys[some], places[some], skipped[some])
             flat, until = ids[ids >= 0].tobytes(), (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
             for i, start, end in zip(some.tolist(), [0, *until], until):
                 found[i] = flat[start:end]
         for i in np.flatnonzero(alone).tolist():
             drops = self._drops(keys[i], places[i]) if skipped[i] < NEVER else iter((math.inf,))
             found[i] = merge(words[i], self.pieces, drops)[1]
-        return found
+        return found, taken
 
     def encode_all(self, texts: list[str | None], names: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; its name, such as a document's id, and a word's position say which candidates it skips."""
@@ -268,7 +273,7 @@ class Encoder:
         words = list(itertools.chain.from_iterable(split))
         new = [w for w in dict.fromkeys(words) if w not in self.whole]
         none = np.zeros(len(new), np.uint64)
-        known = dict(zip(new, self._cut_words(new, none, none, np.full(len(new), NEVER))))
+        known = dict(zip(new, self._cut_words(new, none, none, np.full(len(new), NEVER))[0]))
         found = [self.whole.get(w) or known[w] for w in words]
         if len(self.whole) < REMEMBERED:
             self.whole.update((w, ids) for w, ids in known.items() if len(w) < LONG)
@@ -279,8 +284,19 @@ class Encoder:
             skipped = self._kept(keys, places, np.zeros(1))
             # A word has no more merges than letters.
             cut = np.flatnonzero(skipped < np.fromiter(map(len, words), np.int64, len(words)))
-            for i, ids in zip(cut.tolist(), self._cut_words([words[i] for i in cut.tolist()], keys[cut], places[cut], skipped[cut])):
+            seconds = skipped[cut] + 1 + self._kept(keys[cut], places[cut], np.ones(1))
+            anew = []
+            for i, first, second in zip(cut.tolist(), skipped[cut].tolist(), seconds.tolist()):
+                taken, ids = self.once.get((words[i], first), (NEVER, b""))
+                if second < taken:
+                    anew.append(i)
+                else:
+                    found[i] = ids
+            some = [words[i] for i in anew]
+            for i, word, ids, taken in zip(anew, some, *self._cut_words(some, keys[anew], places[anew], skipped[anew])):
                 found[i] = ids
+                if taken < NEVER and word not in known and len(self.once) < REMEMBERED:  # most new words don't come again
+                    self.once[word, int(skipped[i])] = int(taken), ids
         return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in itertools.pairwise(ends.tolist())]
 
     def encode(self, text: str | None, name: str) -> np.ndarray:
