@@ -159,6 +159,30 @@ def test_remembered_cuts_are_those_made_anew():
     assert encoder.once
 
 
+def test_each_way_to_cut_a_word_is_worked_out_once(monkeypatch):
+    encoder, cut = merge_dropout.Encoder(merge_dropout.model_path(), 0.2, 1), []
+    plainly = encoder._cut_words
+    monkeypatch.setattr(encoder, "_cut_words", lambda words, *more: cut.extend(words) or plainly(words, *more))
+    texts = [GOOD] * 100
+    for low in range(0, 20_000, 100):
+        if low == 10_000:
+            cut.clear()
+        encoder.encode_all(texts, [str(low + i) for i in range(100)])
+    assert len(cut) < 0.01 * 10_000 * len(merge_dropout.split_words(GOOD))
+
+
+def test_letters_without_a_piece_become_bytes():
+    # Made-up words with letters that the vocabulary lacks.
+    path = merge_dropout.model_path()
+    encoder = merge_dropout.Encoder(path, 0.3, 1)
+    words = ["a\U0001f9ffbc", "\u0b95", "th\x01e", "plain", "\u07ff\u0800", "\nx\u1234", "the\U0001f9ff" * 20]
+    for name in map(str, range(50)):
+        key = np.uint64(xxhash.xxh64_intdigest(name, 1))
+        anew = [merge_dropout.merge(word, encoder.pieces, encoder._drops(key, i))[1] for i, word in enumerate(words)]
+        found = encoder.encode(" ".join(words).replace(" \n", "\n"), name)
+        assert found.tobytes() == b"".join(anew) and encoder.pieces.decode(found) == " ".join(words).replace(" \n", "\n")
+
+
 def test_ascending_numbers_round_trip():
     rng = np.random.default_rng(1)
     for numbers in ([], [5], [-3, -3, 0, 10**15], [0] * 2000, np.sort(rng.integers(0, 10**7, 3000)), [-2**63, 2**63 - 1]):

@@ -8,9 +8,10 @@ drawn for every occurrence of a word by a hash of the seed, the document, its
 repeat number and the word's position, never from a random state, so a rerun
 gives the same pieces.
 
-Merges never cross the start of a word. How a word is cut is remembered if no
-candidate or just one is skipped. All other words are cut side by side: each step
-takes the best candidate of thousands of words at once.
+Merges never cross the start of a word. How a word is cut depends only on the
+candidates skipped in it, so each way to cut a frequent word is worked out once and
+then remembered. All other words are cut side by side: each step takes the best
+candidate of thousands of words at once.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ from touchline.llm.common import documents
 MODEL = "piece_bpe_32k.model"
 DROPOUT = 0.1
 SEED = 6
-# Whole words remembered in a worker; later new ones are cut anew each time.
+# Words remembered in a worker, and further ways to cut them; later new ones are cut anew each time.
 REMEMBERED = 400_000
+REMEMBERED_SKIPS = 1_000_000
 ROWS_AT_ONCE = 256
 SHORT = 32
 # Words from this length on are not remembered, and are cut one by one.
@@ -43,6 +45,9 @@ LONG = 64
 NEVER = 1 << 62
 # Words cut side by side.
 WORDS_AT_ONCE = 1 << 12
+# More than the letters of a word cut side by side.
+PLACES = 128
+NO_MERGE = np.int32(2**31 - 1)
 
 WORD_START = "▁"  # stands for a space in the model's pieces
 
@@ -64,28 +69,48 @@ class Pieces:
         for byte, i in self.bytes.items():
             self.texts[i] = bytes([byte])
         # For cutting side by side: the id of each letter, and which two ids merge to which one, by their joint number.
-        self.letters = np.full(0x110000, -1, np.int32)
-        for piece, i in usual:
-            if len(piece) == 1:
-                self.letters[ord(piece)] = i
+        # Letters that no piece has become bytes. They go as numbers below -1, which never merge. -1: only merge() can tell.
+        self.letters = -2 - np.arange(0x110000, dtype=np.int32)
+        for letter in set("".join(self.ids)):
+            self.letters[ord(letter)] = self.ids.get(letter, -1)
+        self.byte_ids = np.array([self.bytes.get(byte, 0) for byte in range(256)], np.int32)
         merges = {self.ids[p[:at]] * size + self.ids[p[at:]]: i for p, i in usual for at in range(1, len(p))
                   if p[:at] in self.ids and p[at:] in self.ids}
         self.size, self.pairs = size, np.array(sorted(merges), np.int64)
         self.merged = np.array([merges[k] for k in self.pairs.tolist()], np.int32)
-        self.ranks = np.array([self.order.get(p.decode(errors="replace"), math.inf) for p in self.texts])
+        named_ids = set(self.ids.values())
+        orders = np.array([self.order[p.decode()] if i in named_ids else 0 for i, p in enumerate(self.texts)])
+        self.ranks = (np.unique(orders, return_inverse=True)[1] * PLACES).astype(np.int32)
 
-    def joined(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What neighbouring ids merge to, and the merge's order; infinite if they don't merge or one is -1."""
+    def joined(self, left: np.ndarray, right: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What neighbouring ids merge to, and the merge's order with its place; NO_MERGE if they don't merge."""
         keys = left.astype(np.int64) * self.size + right
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         merged = self.merged[at]
-        return merged, np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.ranks[merged], math.inf)
+        return merged, np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.ranks[merged] + places, NO_MERGE)
+
+    def spelled(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Runs of ids, and their sizes, with bytes for letters that no piece has."""
+        odd = ids < 0
+        if not odd.any():
+            return ids, sizes
+        letters = -2 - ids[odd]
+        lengths = np.ones(len(ids), np.int64)
+        lengths[odd] += (letters >= 0x80).astype(np.int64) + (letters >= 0x800) + (letters >= 0x10000)
+        found, from_letter = np.repeat(ids, lengths), np.repeat(odd, lengths)
+        found[from_letter] = self.byte_ids[np.frombuffer("".join(map(chr, letters.tolist())).encode(), np.uint8)]
+        return found, np.diff(np.concatenate([[0], np.cumsum(lengths)])[np.cumsum(sizes)], prepend=0)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text whose encoding gave the ids; the space put before the first word is taken off again."""
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode(errors="replace").removeprefix(" ")
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 @lru_cache(maxsize=2)
 def pieces_of(path: str) -> Pieces:
     return Pieces(path)
@@ -173,16 +198,58 @@ def split_words(text: str) -> list[str]:
     return found[:-1]
 
 
+class Ways:
+    """The remembered ways to cut words.
+
+    A way follows from a word and the candidates skipped in it. Each knows how many
+    candidates it takes, and which way it becomes if one more of them is skipped. Way 0
+    stands for one that isn't known.
+    """
+
+    def __init__(self) -> None:
+        self.words: dict[str, int] = {}  # to the way without skips
+        self.count, self.used, self.next_used = 1, 0, 0
+        self.taken, self.starts, self.sizes, self.doors = (np.zeros(1 << 10, np.int64) for _ in range(4))
+        # next has the way for each further candidate skipped; that for candidate i of a way lies i places behind its door.
+        self.ids, self.next = np.zeros(1 << 12, np.int32), np.zeros(1 << 12, np.int32)
+
+    def hold(self, ids: np.ndarray) -> int:
+        """Put ids behind the remembered ones and return where. The next call overwrites those that no way was added for."""
+        self.ids = _with_room(self.ids, self.used + len(ids))
+        self.ids[self.used:self.used + len(ids)] = ids
+        return self.used
+
+    def add(self, taken: np.ndarray, sizes: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """Remember ways with the ids held first; last is the last candidate each skips, or -1. Returns their numbers."""
+        numbers = np.arange(self.count, self.count + len(taken))
+        self.count += len(taken)
+        self.taken, self.starts, self.sizes, self.doors = (
+            _with_room(x, self.count) for x in (self.taken, self.starts, self.sizes, self.doors))
+        more = np.maximum(taken - last - 1, 0)
+        self.taken[numbers], self.sizes[numbers] = taken, sizes
+        self.starts[numbers] = self.used + np.cumsum(sizes) - sizes
+        self.doors[numbers] = self.next_used + np.cumsum(more) - more - last - 1
+        self.used += int(sizes.sum())
+        self.next_used += int(more.sum())
+        self.next = _with_room(self.next, self.next_used)
+        return numbers
+
+
+def _with_room(array: np.ndarray, size: int) -> np.ndarray:
+    return array if size <= len(array) else np.concatenate([array, np.zeros(max(size - len(array), len(array) // 2), array.dtype)])
+
+
 class Encoder:
     def __init__(self, path: str, dropout: float, seed: int):
         self.pieces = pieces_of(path)
         self.dropout, self.seed = dropout, seed
-        self.whole: dict[str, bytes] = {}
-        # By word and first candidate skipped: how many candidates it takes if no other is skipped, and its ids then.
-        self.once: dict[tuple[str, int], tuple[int, bytes]] = {}
+        self.ways = Ways()
+        self.once = 0  # how many remembered ways skip a candidate
 
     def _kept(self, keys: np.ndarray, words: np.ndarray, turns: np.ndarray) -> np.ndarray:
         """How many candidates are kept before the next is skipped, drawn by hash for each text, word's position and turn."""
+        if not self.dropout:
+            return np.full(len(words), NEVER)
         mixed = words.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + turns.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         mixed += keys
         for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
@@ -198,52 +265,56 @@ class Encoder:
                 last += kept + 1
                 yield last
 
-    def _cut(self, letters: np.ndarray, keys: np.ndarray, words: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The piece ids of words given as rows of letter ids with -1 behind them.
+    def _cut(self, part: np.ndarray, keys: np.ndarray, words: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Cuts words given as columns of letter ids with -1 below them.
 
-        ``skipped`` has the number of the first candidate to skip in each. Also
-        how many candidates each word took, or NEVER if more than one was skipped.
+        ``skipped`` has the number of the first candidate to skip in each. Returns the
+        columns with -1 for what merged into the piece above, and how many candidates
+        each word took and skipped.
+        """
+        out, all_taken, all_turns = np.empty_like(part), np.zeros(part.shape[1], np.int64), np.zeros(part.shape[1], np.int64)
+        columns = np.arange(part.shape[1])
+        taken, turn = np.zeros_like(columns), np.zeros_like(columns)
+        # Merges carry their place in the last bits, so that the least one tells where it is.
+        places = np.arange(len(part), dtype=np.int32)[:, None]
+        below, above = np.repeat(places + 1, len(columns), axis=1), np.repeat(places - 1, len(columns), axis=1)
+        merged, agenda = np.full_like(part, -1), np.full_like(part, NO_MERGE)
+        merged[:-1], agenda[:-1] = self.pieces.joined(part[:-1], part[1:], places[:-1])
+        while len(columns):
+            best = agenda.min(axis=0)
+            live = np.flatnonzero(best < NO_MERGE)
+            if len(live) <= 0.8 * len(columns):
+                ended = np.flatnonzero(best == NO_MERGE)
+                out[:, columns[ended]], all_taken[columns[ended]], all_turns[columns[ended]] = part[:, ended], taken[ended], turn[ended]
+                part, below, above, merged, agenda = (x[:, live] for x in (part, below, above, merged, agenda))
+                columns, taken, turn, keys, words, skipped, best = (x[live] for x in (columns, taken, turn, keys, words, skipped, best))
+                live = np.arange(len(columns))
+            at = best[live] % PLACES
+            skip = taken[live] == skipped[live]
+            taken[live] += 1
+            if skip.any():
+                here = live[skip]
+                agenda[at[skip], here] = NO_MERGE
+                turn[here] += 1
+                skipped[here] += 1 + self._kept(keys[here], words[here], turn[here])
+                live, at = live[~skip], at[~skip]
+            gone = below[at, live]
+            after, before = below[gone, live], above[at, live]  # before the first piece lies the last row, which is empty
+            piece = merged[at, live]
+            part[at, live], part[gone, live], agenda[gone, live] = piece, -1, NO_MERGE
+            below[at, live], above[after, live] = after, at
+            upper, both = np.concatenate([before, at]), np.concatenate([live, live])
+            merged[upper, both], agenda[upper, both] = self.pieces.joined(
+                np.concatenate([part[before, live], piece]), np.concatenate([piece, part[after, live]]), upper)
+        return out, all_taken, all_turns
+
+    def _cut_words(self, words: list[str], keys: np.ndarray, places: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The ids of all words in one row, where each word's start, how many they are, and candidates taken and skipped.
+
+        Words cut one by one count as skipping NEVER candidates.
         """
-        out, rows, all_taken = np.full_like(letters, -1), np.arange(len(letters)), np.zeros(len(letters), np.int64)
-        part, taken, turn = letters, np.zeros(len(letters), np.int64), np.ones(len(letters), np.int64)
-        merged, agenda = self.pieces.joined(part[:, :-1], part[:, 1:])
-        while len(rows):
-            at = agenda.argmin(axis=1)
-            every = np.arange(len(rows))
-            ended = agenda[every, at] == math.inf
-            if ended.any():
-                out[rows[ended], :part.shape[1]] = part[ended]
-                all_taken[rows[ended]] = np.where(turn[ended] <= 2, taken[ended], NEVER)
-                left = ~ended
-                rows, part, taken, turn, merged, agenda, at, keys, words, skipped = (
-                    x[left] for x in (rows, part, taken, turn, merged, agenda, at, keys, words, skipped))
-                every = np.arange(len(rows))
-            skip = taken == skipped
-            taken = taken + 1
-            agenda[every[skip], at[skip]] = math.inf
-            skipped[skip] += 1 + self._kept(keys[skip], words[skip], turn[skip])
-            turn[skip] += 1
-            go, i = every[~skip], at[~skip]
-            if not len(go):
-                continue
-            # Close the gap that a merged piece leaves.
-            part[go, i] = merged[go, i]
-            columns = np.arange(part.shape[1] - 1)
-            for table, first in ((part, i + 1), (merged, i), (agenda, i)):
-                width = table.shape[1] - 1
-                from_next = columns[:width] >= first[:, None]
-                table[go, :width] = np.where(from_next, table[go, 1:], table[go, :width])
-            part[go, -1] = -1
-            agenda[go, -1] = math.inf
-            for near, ok in ((i - 1, i > 0), (i, i < agenda.shape[1])):
-                where, here = go[ok], near[ok]
-                merged[where, here], agenda[where, here] = self.pieces.joined(part[where, here], part[where, here + 1])
-        return out, all_taken
-
-    def _cut_words(self, words: list[str], keys: np.ndarray, places: np.ndarray, skipped: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """As _cut, with each word's ids as bytes. Words cut one by one count as NEVER."""
-        found: list[bytes] = [b""] * len(words)
-        taken = np.full(len(words), NEVER)
+        found, held = [np.zeros(0, np.int32)], 0
+        starts, sizes, taken, turns = (np.zeros(len(words), np.int64) for _ in range(4))
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         alone = lengths >= LONG
         # Words of similar length are cut together.
@@ -251,53 +322,72 @@ class Encoder:
         for low in range(0, len(order), WORDS_AT_ONCE):
             some = order[low:low + WORDS_AT_ONCE]
             chunks = [w if w.startswith("\n") else " " + w for w in map(words.__getitem__, some.tolist())]
-            sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
-            letters = np.full((len(some), sizes.max() + 1), -1, np.int32)
-            inside = np.arange(letters.shape[1]) < sizes[:, None]
+            n_letters = np.fromiter(map(len, chunks), np.int64, len(chunks))
+            letters = np.full((len(some), n_letters.max() + 1), -1, np.int32)
+            inside = np.arange(letters.shape[1]) < n_letters[:, None]
             letters[inside] = self.pieces.letters[np.frombuffer("".join(chunks).encode("utf-32-le"), np.uint32)]
-            spelled = ((letters < 0) & inside).any(axis=1)  # letters without a piece become bytes
-            alone[some[spelled]] = True
-            some = some[~spelled]
-            ids, taken[some] = self._cut(letters[~spelled], keys[some], places[some], skipped[some])
-            flat, until = ids[ids >= 0].tobytes(), (4 * np.cumsum((ids >= 0).sum(axis=1))).tolist()
-            for i, start, end in zip(some.tolist(), [0, *until], until):
-                found[i] = flat[start:end]
+            odd = ((letters == -1) & inside).any(axis=1)
+            alone[some[odd]] = True
+            some = some[~odd]
+            cut, taken[some], turns[some] = self._cut(np.ascontiguousarray(letters[~odd].T), keys[some], places[some], skipped[some])
+            ids, sizes[some] = self.pieces.spelled(cut.T[cut.T != -1], (cut != -1).sum(axis=0))
+            starts[some] = held + np.cumsum(sizes[some]) - sizes[some]
+            found.append(ids)
+            held += len(ids)
         for i in np.flatnonzero(alone).tolist():
-            drops = self._drops(keys[i], places[i]) if skipped[i] < NEVER else iter((math.inf,))
-            found[i] = merge(words[i], self.pieces, drops)[1]
-        return found, taken
+            drops = self._drops(keys[i], places[i]) if self.dropout else iter((math.inf,))
+            found.append(np.frombuffer(merge(words[i], self.pieces, drops)[1], np.int32))
+            starts[i], sizes[i], turns[i] = held, len(found[-1]), NEVER
+            held += len(found[-1])
+        return np.concatenate(found), starts, sizes, taken, turns
 
     def encode_all(self, texts: list[str | None], names: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; its name, such as a document's id, and a word's position say which candidates it skips."""
         split = [split_words(t) if t else [] for t in texts]
-        words = list(itertools.chain.from_iterable(split))
-        new = [w for w in dict.fromkeys(words) if w not in self.whole]
-        none = np.zeros(len(new), np.uint64)
-        known = dict(zip(new, self._cut_words(new, none, none, np.full(len(new), NEVER))[0]))
-        found = [self.whole.get(w) or known[w] for w in words]
-        if len(self.whole) < REMEMBERED:
-            self.whole.update((w, ids) for w, ids in known.items() if len(w) < LONG)
+        words, ways = list(itertools.chain.from_iterable(split)), self.ways
         ends = np.cumsum([0, *map(len, split)])
-        if self.dropout and words:
-            keys = np.repeat(np.array([xxhash.xxh64_intdigest(n, self.seed) for n in names], np.uint64), np.diff(ends))
-            places = np.arange(len(words)) - np.repeat(ends[:-1], np.diff(ends))
-            skipped = self._kept(keys, places, np.zeros(1))
-            # A word has no more merges than letters.
-            cut = np.flatnonzero(skipped < np.fromiter(map(len, words), np.int64, len(words)))
-            seconds = skipped[cut] + 1 + self._kept(keys[cut], places[cut], np.ones(1))
-            anew = []
-            for i, first, second in zip(cut.tolist(), skipped[cut].tolist(), seconds.tolist()):
-                taken, ids = self.once.get((words[i], first), (NEVER, b""))
-                if second < taken:
-                    anew.append(i)
-                else:
-                    found[i] = ids
-            some = [words[i] for i in anew]
-            for i, word, ids, taken in zip(anew, some, *self._cut_words(some, keys[anew], places[anew], skipped[anew])):
-                found[i] = ids
-                if taken < NEVER and word not in known and len(self.once) < REMEMBERED:  # most new words don't come again
-                    self.once[word, int(skipped[i])] = int(taken), ids
-        return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in itertools.pairwise(ends.tolist())]
+        keys = np.repeat(np.array([xxhash.xxh64_intdigest(n, self.seed) for n in names], np.uint64), np.diff(ends))
+        places = np.arange(len(words)) - np.repeat(ends[:-1], np.diff(ends))
+        firsts = self._kept(keys, places, np.zeros(1))
+        way = np.fromiter(map(ways.words.get, words, itertools.repeat(0)), np.int64, len(words))
+        # Go from way to way, one skipped candidate after the other, as far as they are known.
+        depth, last, door = np.zeros(len(words), np.int64), np.full(len(words), -1), np.zeros(len(words), np.int64)
+        on = np.flatnonzero((way > 0) & (firsts < ways.taken[way]))
+        following = firsts[on]
+        while len(on):
+            depth[on] += 1
+            last[on], door[on] = following, ways.doors[way[on]] + following
+            way[on] = ways.next[door[on]]
+            known = way[on] > 0
+            on = on[known]
+            following = following[known] + 1 + self._kept(keys[on], places[on], depth[on])
+            more = following < ways.taken[way[on]]
+            on, following = on[more], following[more]
+        starts, sizes = ways.starts[way], ways.sizes[way]
+        anew = np.flatnonzero(way == 0)
+        if len(anew):
+            some = [words[i] for i in anew.tolist()]
+            ids, at, sizes[anew], taken, turns = self._cut_words(some, keys[anew], places[anew], firsts[anew])
+            new = self._new_ways(some, depth[anew], door[anew], turns)
+            # What is remembered comes first.
+            kept = ids[_runs(at[new], sizes[anew[new]])]
+            starts[anew] = ways.hold(np.concatenate([kept, ids])) + len(kept) + at
+            numbers = ways.add(taken[new], sizes[anew[new]], last[anew[new]])
+            whole = depth[anew[new]] == 0
+            ways.words.update(zip([some[i] for i in new[whole].tolist()], numbers[whole].tolist()))
+            ways.next[door[anew[new[~whole]]]] = numbers[~whole]
+            self.once += int((~whole).sum())
+        until = np.cumsum(np.concatenate([[0], sizes]))[ends]
+        found = ways.ids[_runs(starts, sizes)]
+        return [found[a:b] for a, b in itertools.pairwise(until.tolist())]
+
+    def _new_ways(self, words: list[str], depth: np.ndarray, door: np.ndarray, turns: np.ndarray) -> np.ndarray:
+        """Which of the words just cut to remember: one of each way that skips no more than was looked up."""
+        fit = np.flatnonzero(turns == depth)
+        whole = fit[depth[fit] == 0].tolist() if len(self.ways.words) < REMEMBERED else []
+        further = fit[depth[fit] > 0] if self.once < REMEMBERED_SKIPS else fit[:0]
+        return np.concatenate([np.array(list({words[i]: i for i in whole}.values()), np.int64),
+                               further[np.unique(door[further], return_index=True)[1]]])
 
     def encode(self, text: str | None, name: str) -> np.ndarray:
         return self.encode_all([text], [name])[0]
