@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -231,6 +232,30 @@ def test_every_frequent_word_gets_its_own_class(spark, monkeypatch):
     assert sum(r.score - r.base_score for r in rows) > 0.2 * sum(r.n_tokens for r in rows)
 
 
+def test_rare_words_are_counted_with_their_group(spark, monkeypatch):
+    # Made-up language: 300 words occur often, thousands of others once.
+    made = spark.range(1000).select(F.array_join(F.transform(F.sequence(F.lit(1), F.lit(40)), lambda i: F.when(
+        i % 4 == 0, F.concat(F.lit("x"), F.col("id") * 100 + i)).otherwise(F.concat(F.lit("w"), F.pmod(F.xxhash64("id", i), F.lit(300))))),
+        " ").alias("text"))
+    monkeypatch.setattr(class_model, "KNOWN_WORDS", 100)
+    known, _, others = class_model.known_words(class_model.word_counts(made).cache())
+    assert others.count() == 10_200
+    around = class_model.neighbours(made, known)
+    assert 200 <= around.where(F.col("type") >= class_model.OWN).count() < 210
+    n = sum(class_model.unpacked(rows.column(2), np.int64)[0].sum() for rows in around.toArrow().cast(pa.schema(
+        [("type", pa.int64()), ("near", pa.binary()), ("n", pa.binary())])).to_batches())
+    assert n == 2 * 41_000
+
+
+def test_workers_take_few_neighbours_at_once(monkeypatch):
+    monkeypatch.setattr(class_model, "HELD_PAIRS", 100)
+    types = np.repeat(np.arange(50), 30)
+    rows = class_model.by_type(types, np.tile(np.arange(30), 50), np.ones(1500, np.int64))
+    parts = list(class_model.in_parts(rows))
+    assert max(len(class_model.pairs_of(part)[0]) for part in parts) <= 130
+    assert np.concatenate([class_model.pairs_of(part)[0] for part in parts]).tolist() == types.tolist()
+
+
 def test_fingerprints_add_up_and_measure_likeness(spark, docs):
     mark = lambda text: fingerprints.to_string(fingerprints.text_vector(text))
     assert mark("a b\nc d e\n\nf") == mark("f\nc d e\n\na b") != mark("a b\nc d e\nf")

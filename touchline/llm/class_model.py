@@ -15,11 +15,13 @@ types at once against the counts between classes, a small table.
 The ``KNOWN_WORDS`` most frequent words have a number, and tasks know their classes.
 So what stands around each type is counted and brought together once; a round
 only reads it. The number of other words with a class of their own grows with the
-corpus. Theirs are rows of a table, found from the known words around them.
+corpus. Theirs are rows of a table, found from the known words around them. Tasks
+tell most of them from rare words by a Bloom filter of a fixed size.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +30,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +62,12 @@ HELD_PAIRS = 1 << 19
 HELD_WORDS = 400_000
 ROWS_AT_ONCE = 256
 
+# Types that a worker looks at side by side, if they have no more than HELD_PAIRS neighbours in all.
+TYPES_AT_ONCE = 2048
+
+# Bits that mark which words without a number have a class of their own. A few rare words share theirs.
+OWN_MARKS = 1 << 24
+
 # From OWN on: hashes of words without a number that may have a class of their own, with their group in the last bits.
 OWN = 1 << 62
 HASH_SEED = 42  # as in Spark's xxhash64
@@ -78,11 +87,18 @@ def own_type(word: bytes) -> int:
 
 @dataclass(frozen=True)
 class Known:
-    """The most frequent words, with spaces between. The first n_own have a type of their own; more_own: others may too."""
+    """The most frequent words, with spaces between. The first n_own have a type of their own.
+
+    own_marks has a bit for each other word that has one, too; it is empty if none does.
+    """
 
     words: bytes
     n_own: int
-    more_own: bool
+    own_marks: bytes
+
+    @property
+    def more_own(self) -> bool:
+        return bool(self.own_marks)
 
 
 class Codes(dict):
@@ -94,13 +110,17 @@ class Codes(dict):
     def __init__(self, known: Known):
         words = known.words.split()
         super().__init__(zip(words, range(len(words))))
-        self.n_known, self.more_own = len(words), known.more_own
+        self.n_known, self.own_marks = len(words), known.own_marks
         self.end = self.n_known + SPELLING_GROUPS
         self.types = np.arange(self.end + 1)
         self.types[known.n_own:self.n_known] = [self.n_known + spelling_group(w) for w in words[known.n_own:]]
 
     def __missing__(self, word: bytes) -> int:
-        code = own_type(word) if self.more_own else self.n_known + spelling_group(word)
+        code = self.n_known + spelling_group(word)
+        if self.own_marks:
+            own = own_type(word)
+            mark = own // SPELLING_GROUPS % OWN_MARKS
+            code = own if self.own_marks[mark >> 3] >> (mark & 7) & 1 else code
         if len(self) < self.n_known + HELD_WORDS:
             self[word] = code
         return code
@@ -151,6 +171,15 @@ def unpacked(runs: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data.tobytes(), kind), np.diff(offsets) // np.dtype(kind).itemsize
 
 
+def in_parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch (type, near, n), some at a time, so that a worker holds about HELD_PAIRS neighbours at most."""
+    if batch.num_rows:
+        part = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // (4 * HELD_PAIRS)
+        edges = {0, batch.num_rows, *range(0, batch.num_rows, TYPES_AT_ONCE), *(np.flatnonzero(np.diff(part)) + 1).tolist()}
+        for low, high in itertools.pairwise(sorted(edges)):
+            yield batch.slice(low, high - low)
+
+
 def by_type(types: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
     """(type, near, n) with one row per type, in order of appearance; equal pairs are added up."""
     places, found = pd.factorize(types)
@@ -170,6 +199,31 @@ def pairs_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.repeat(rows.column(0).to_numpy(), lengths), near, unpacked(rows.column(2), np.int64)[0]
 
 
+def own_type_of(word: Column) -> Column:
+    """own_type as a column."""
+    return F.xxhash64(word).bitwiseAND(F.lit(OWN - SPELLING_GROUPS)) + F.lit(OWN) + spelling_group_of(word)
+
+
+def spelling_group_of(word: Column) -> Column:
+    return F.xxhash64(F.substring(word.cast("binary"), -3, 3)).bitwiseAND(F.lit(SPELLING_GROUPS - 1))
+
+
+def known_words(counts: DataFrame) -> tuple[Known, np.ndarray, DataFrame]:
+    """The most frequent words, how often each occurs, and the rows of counts with all others."""
+    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
+    last_n, last_word = (int(top["n"].iloc[-1]), top["word"].iloc[-1]) if len(top) else (0, "")
+    others = counts.where((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word)))
+    n_own, marks = int((top["n"] >= OWN_CLASS_COUNT).sum()), b""
+    if n_own == KNOWN_WORDS:
+        mark = F.shiftright(own_type_of(F.col("word")), SPELLING_GROUPS.bit_length() - 1).bitwiseAND(F.lit(OWN_MARKS - 1))
+        found = others.where(F.col("n") >= OWN_CLASS_COUNT).select(mark.alias("mark")).groupBy(
+            F.shiftright("mark", 3).alias("at")).agg(F.bit_or(F.expr("shiftleft(1, cast(mark & 7 as int))")).alias("bits")).toPandas()
+        table = np.zeros(OWN_MARKS // 8, np.uint8)
+        table[found["at"].to_numpy(np.int64)] = found["bits"]
+        marks = table.tobytes()
+    return Known(" ".join(top["word"]).encode(), n_own, marks), top["n"].to_numpy(float), others
+
+
 def neighbours(training: DataFrame, known: Known) -> DataFrame:
     """(type, near, n): for each type the codes before and after it and how often they stand there.
 
@@ -202,8 +256,8 @@ def neighbours(training: DataFrame, known: Known) -> DataFrame:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the type that the next rows may go on with
         for batch in batches:
-            for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-                parts = [pairs_of(rows) for rows in (last, batch.slice(low, ROWS_AT_ONCE)) if rows]
+            for some in in_parts(batch):
+                parts = [pairs_of(rows) for rows in (last, some) if rows]
                 rows = by_type(*map(np.concatenate, zip(*parts)))
                 yield rows.slice(0, rows.num_rows - 1)
                 last = rows.slice(rows.num_rows - 1)
@@ -329,8 +383,8 @@ class Around:
 
 def arounds(batches: Iterator[pa.RecordBatch], classes: np.ndarray) -> Iterator[Around]:
     for batch in batches:
-        for low in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield Around(batch.slice(low, ROWS_AT_ONCE), classes)
+        for some in in_parts(batch):
+            yield Around(some, classes)
 
 
 def class_table(around: DataFrame, classes: np.ndarray) -> np.ndarray:
@@ -343,11 +397,12 @@ def class_table(around: DataFrame, classes: np.ndarray) -> np.ndarray:
             after = of.slots < size
             table += np.bincount(of.old[of.rows[after]] * size + of.slots[after], of.counts[after], size * size)
         filled = np.flatnonzero(table)
-        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(table[filled])], ["at", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array(table[filled])], ["at", "n"])
 
     table = np.zeros(size * size)
-    summed = around.mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
-    table[summed["at"].to_numpy(np.int64)] = summed["n"]
+    # As Arrow, the driver holds a few bytes for each of over a million counts.
+    for rows in around.mapInArrow(count, "at int, n double").groupBy("at").agg(F.sum("n").alias("n")).toArrow().to_batches():
+        table[rows.column(0).to_numpy()] = rows.column(1).to_numpy()
     return table.reshape(size, size)
 
 
@@ -430,22 +485,17 @@ class ClassModel:
 
 def train(spark: SparkSession, counts: DataFrame, training: DataFrame, n_texts: int) -> tuple[ClassModel, DataFrame]:
     """The model and the (type, class) of words without a number. counts is word_counts(training), written or cached."""
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    n_own = int((top["n"] >= OWN_CLASS_COUNT).sum())
-    known = Known(" ".join(top["word"]).encode(), n_own, n_own == KNOWN_WORDS)
+    known, known_counts, others = known_words(counts)
     codes = codes_of(known)
     total = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
     around = staged(spark, neighbours(training, known), "neighbours")
-    classes, table = refined_classes(around, first_classes(around, codes, min(CORE_WORDS, n_own)))
+    classes, table = refined_classes(around, first_classes(around, codes, min(CORE_WORDS, known.n_own)))
     classes = classes[codes.types]
 
     # Words in each class, with how often they occur: by number, by group, and those that have a class as a row.
-    n_words, occur = (np.bincount(classes[:codes.n_known], w, CLASSES) for w in (None, top["n"].to_numpy(float)))
+    n_words, occur = (np.bincount(classes[:codes.n_known], w, CLASSES) for w in (None, known_counts))
     of_groups = classes[codes.n_known:codes.end]
-    last_n, last_word = (int(top["n"].iloc[-1]), top["word"].iloc[-1]) if len(top) else (0, "")
-    others = counts.where((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word)))
-    group = F.xxhash64(F.substring(F.col("word").cast("binary"), -3, 3)).bitwiseAND(F.lit(SPELLING_GROUPS - 1))
-    own = F.xxhash64("word").bitwiseAND(F.lit(OWN - SPELLING_GROUPS)) + F.lit(OWN) + group
+    group, own = spelling_group_of(F.col("word")), own_type_of(F.col("word"))
     rare = others.where(F.col("n") >= OWN_CLASS_COUNT).select(own.alias("type")).distinct()
     moved = best_classes(around.join(rare, "type", "left_semi"), classes, table, F.lit(True))
     rows = staged(spark, moved, "word_classes")
@@ -459,7 +509,7 @@ def train(spark: SparkSession, counts: DataFrame, training: DataFrame, n_texts:
     shares = (table.sum(axis=0) + 1) / (table.sum() + CLASSES)
     steps = (table + CLASS_SMOOTHING * shares) / (table.sum(axis=1, keepdims=True) + CLASS_SMOOTHING)
     words_in = occur + WORD_SMOOTHING * (n_words + 1)
-    return ClassModel(known, np.log10(top["n"].to_numpy(float) + WORD_SMOOTHING), classes, np.log10(steps) - np.log10(words_in),
+    return ClassModel(known, np.log10(known_counts + WORD_SMOOTHING), classes, np.log10(steps) - np.log10(words_in),
                       int(total["n"] or 0) + n_texts, int(total["words"]) + (n_texts > 0), n_texts), rows
 
 
