@@ -112,11 +112,12 @@ class Codes(dict):
         super().__init__(zip(words, range(len(words))))
         self.n_known, self.own_marks = len(words), known.own_marks
         self.end = self.n_known + SPELLING_GROUPS
+        self.groups = list(range(self.n_known, self.end))  # the same numbers for all words save memory
         self.types = np.arange(self.end + 1)
         self.types[known.n_own:self.n_known] = [self.n_known + spelling_group(w) for w in words[known.n_own:]]
 
     def __missing__(self, word: bytes) -> int:
-        code = self.n_known + spelling_group(word)
+        code = self.groups[spelling_group(word)]
         if self.own_marks:
             own = own_type(word)
             mark = own // SPELLING_GROUPS % OWN_MARKS
@@ -252,6 +253,7 @@ def neighbours(training: DataFrame, known: Known) -> DataFrame:
                     held, n_held = [], 0
         if held:
             yield combined()
+        codes_of.cache_clear()  # workers live on, and the rounds that follow look up no words
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the type that the next rows may go on with
