@@ -256,6 +256,22 @@ def test_workers_take_few_neighbours_at_once(monkeypatch):
     assert np.concatenate([class_model.pairs_of(part)[0] for part in parts]).tolist() == types.tolist()
 
 
+@pytest.mark.parametrize("marks", [b"", bytes([255]) * (class_model.OWN_MARKS // 8)])
+def test_workers_hold_known_words_only(marks):
+    codes = class_model.Codes(class_model.Known(b"a b c", 3, marks))
+    words = [b"%d" % i for i in range(1000)]
+    assert [codes[w] for w in words] == [class_model.own_type(w) if marks else 3 + class_model.spelling_group(w) for w in words]
+    assert list(codes) == [b"a", b"b", b"c"]
+
+
+def test_words_around_each_type_are_its_pairs():
+    rng = np.random.default_rng(1)
+    types, seen = rng.integers(0, 9, 500) * (class_model.OWN // 8), rng.integers(0, 20, 500)
+    pairs = class_model.by_type(np.concatenate([types[:-1], types[1:]]), np.concatenate([2 * seen[1:], 2 * seen[:-1] + 1]),
+                                np.ones(998, np.int64))
+    assert class_model.around_each(types, seen).equals(pairs)
+
+
 def test_fingerprints_add_up_and_measure_likeness(spark, docs):
     mark = lambda text: fingerprints.to_string(fingerprints.text_vector(text))
     assert mark("a b\nc d e\n\nf") == mark("f\nc d e\n\na b") != mark("a b\nc d e\nf")

@@ -58,7 +58,7 @@ TURNS, MOST_TURNS = 2, 64
 # Pairs of neighbours that a worker combines at once.
 HELD_PAIRS = 1 << 19
 
-# Partial counts, and looked up words, that a worker holds at once.
+# Partial counts that a worker holds at once.
 HELD_WORDS = 400_000
 ROWS_AT_ONCE = 256
 
@@ -112,19 +112,16 @@ class Codes(dict):
         super().__init__(zip(words, range(len(words))))
         self.n_known, self.own_marks = len(words), known.own_marks
         self.end = self.n_known + SPELLING_GROUPS
-        self.groups = list(range(self.n_known, self.end))  # the same numbers for all words save memory
         self.types = np.arange(self.end + 1)
         self.types[known.n_own:self.n_known] = [self.n_known + spelling_group(w) for w in words[known.n_own:]]
 
     def __missing__(self, word: bytes) -> int:
-        code = self.groups[spelling_group(word)]
+        # Such words seldom come again soon. To hold them would take more memory than the known words, and no less time.
         if self.own_marks:
-            own = own_type(word)
-            mark = own // SPELLING_GROUPS % OWN_MARKS
-            code = own if self.own_marks[mark >> 3] >> (mark & 7) & 1 else code
-        if len(self) < self.n_known + HELD_WORDS:
-            self[word] = code
-        return code
+            mark = xxhash.xxh64_intdigest(word, HASH_SEED) // SPELLING_GROUPS % OWN_MARKS
+            if self.own_marks[mark >> 3] >> (mark & 7) & 1:
+                return own_type(word)
+        return self.n_known + spelling_group(word)
 
     def seen(self, coded: np.ndarray) -> np.ndarray:
         """The codes with words without a number in their group."""
@@ -188,7 +185,25 @@ def by_type(types: np.ndarray, near: np.ndarray, n: np.ndarray) -> pa.RecordBatc
     order = np.argsort(keys)
     keys = keys[order]
     firsts = np.flatnonzero(np.diff(keys, prepend=-1))
-    sums, keys = np.add.reduceat(n[order], firsts), keys[firsts]
+    return packed_types(found, keys[firsts], np.add.reduceat(n[order], firsts))
+
+
+def around_each(types: np.ndarray, seen: np.ndarray) -> pa.RecordBatch:
+    """As by_type, for a row of words: their types, and the codes as which their neighbours see them."""
+    places, found = pd.factorize(types)
+    keys = np.empty(2 * len(types) - 2, np.int64)
+    after, before = np.split(keys, 2)
+    after[:], before[:] = places[:-1], places[1:]
+    keys <<= 32
+    after |= 2 * seen[1:]
+    before |= 2 * seen[:-1] + 1
+    keys.sort()  # in place, as this is most of what a worker holds
+    firsts = np.concatenate([[0], np.flatnonzero(keys[1:] != keys[:-1]) + 1])
+    return packed_types(found, keys[firsts], np.diff(firsts, append=len(keys)))
+
+
+def packed_types(found: np.ndarray, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """(type, near, n) from ascending keys: the place of the type in found, then 32 bits for near."""
     edges = np.searchsorted(keys >> 32, np.arange(len(found) + 1))
     return pa.RecordBatch.from_arrays([pa.array(found), packed((keys & 0xFFFFFFFF).astype(np.int32), edges), packed(sums, edges)],
                                       ["type", "near", "n"])
@@ -239,8 +254,7 @@ def neighbours(training: DataFrame, known: Known) -> DataFrame:
             coded = np.concatenate([[codes.end], *held])
             seen = codes.types[codes.seen(coded)]
             own = np.where(coded < OWN, codes.types[np.minimum(coded, codes.end)], coded)
-            types = np.concatenate([own[:-1], own[1:]])
-            return by_type(types, np.concatenate([2 * seen[1:], 2 * seen[:-1] + 1]), np.ones(len(types), np.int64))
+            return around_each(own, seen)
 
         for batch in batches:
             for text in batch.column(0):
